@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from yardstar.schemas import COMPANY, EXTRACTED
 
 
-def current_versions(df: DataFrame, key: str) -> DataFrame:
+def current_versions(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per (key, empresa_id): the one with the greatest extraido_em."""
-    others = [c for c in df.columns if c not in (key, COMPANY)]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c != COMPANY]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(EXTRACTED)).alias("_v")
-    return (df.groupBy(key, COMPANY).agg(latest)
-            .select(*[F.col(key) if c == key else F.col(COMPANY) if c == COMPANY
-                      else F.col(f"_v.{c}").alias(c) for c in df.columns]))
+    return (df.groupBy(*keys, COMPANY).agg(latest)
+            .select(*[F.col(c) if c in keys or c == COMPANY else F.col(f"_v.{c}").alias(c)
+                      for c in df.columns]))
 
 
 def current_rows(snapshot: DataFrame, key: str) -> DataFrame:

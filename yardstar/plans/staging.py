@@ -14,20 +14,41 @@ from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.operators.snapshot import current_versions
+from yardstar.sources.conform import apply_defaults, conform_text
 from yardstar.sources.feeds import read_feed
 from yardstar.warehouse import STAGING, Warehouse
 
 
 def snapshot(df: DataFrame, table: str) -> DataFrame:
     """Current version per (id, company) of a feed DataFrame."""
-    return current_versions(df, schemas.key_of(table))
+    return current_versions(df, schemas.identity_of(table))
 
 
-def stage_table(wh: Warehouse, table: str, feed: DataFrame | None = None) -> DataFrame:
-    """Write the snapshot of one feed as its staging table and read it back."""
+def stage_table(wh: Warehouse, table: str, feed: DataFrame | None = None,
+                name: str | None = None) -> DataFrame:
+    """Write the snapshot of one feed as a staging table (by default named
+    after the feed) and read it back."""
     if feed is None:
         feed = read_feed(wh.spark, wh.source_dir, table)
-    return wh.publish(snapshot(feed, table), STAGING, table, partition_by=[schemas.COMPANY])
+    return wh.publish(snapshot(feed, table), STAGING, name or table,
+                      partition_by=[schemas.COMPANY])
+
+
+def stage_partner_feed(wh: Warehouse, table: str, feed: DataFrame, name: str,
+                       as_of=None) -> DataFrame:
+    """Stage a partner feed that omits columns: omitted columns take their
+    schema defaults, delivered NULLs stay NULL."""
+    filled = apply_defaults(feed, table, as_of or wh.settings.as_of)
+    return stage_table(wh, table, filled, name=name)
+
+
+def stage_text_feed(wh: Warehouse, table: str, feed: DataFrame, name: str) -> DataFrame:
+    """Stage a partner feed delivered as text: values are cast to the
+    declared types, and values that do not parse become NULL and are written
+    to a quarantine table ``<name>_quarentena`` with their column."""
+    typed, quarantine = conform_text(feed, table)
+    wh.publish(quarantine, STAGING, f"{name}_quarentena")
+    return stage_table(wh, table, typed, name=name)
 
 
 def stage_union(wh: Warehouse, table: str, feeds: dict[str, DataFrame]) -> DataFrame:

@@ -82,6 +82,14 @@ def key_of(table: str) -> str:
     return schema.fields[0].name
 
 
+def identity_of(table: str) -> list[str]:
+    """Columns identifying an entity of a feed (with the company): the
+    natural id, or both columns of the vehicle-accessory link."""
+    if table == "veiculos_acessorios":
+        return ["veiculo_id", "acessorio_id"]
+    return [key_of(table)]
+
+
 def columns_of(table: str) -> list[str]:
     schema = FEEDS.get(table) or EXTRA_FEEDS[table]
     return [f.name for f in schema.fields]

@@ -41,7 +41,8 @@ class Warehouse:
     def publish(self, df: DataFrame, layer: str, name: str,
                 partition_by: list[str] | None = None) -> DataFrame:
         store.publish(df, self.path(layer, name), partition_by)
-        return self.read(layer, name)
+        # Partition columns come back last; restore the written order.
+        return self.read(layer, name).select(*df.columns)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return store.read(self.spark, self.path(layer, name))
