@@ -59,3 +59,20 @@ def percent_of(part, total) -> Column:
 def mean_6(c) -> Column:
     """Mean of decimals, rounded half away from zero to 6 places."""
     return F.round(F.avg(as_col(c)), 6).cast("decimal(14,6)")
+
+
+# Exact rounding in reference SQL (DuckDB divides decimals as doubles), as
+# integer arithmetic on hundredths.
+def days_sql(start: str, end: str) -> str:
+    us = f"(epoch_us({end}) - epoch_us({start}))"
+    return (f"CAST(CAST(sign({us}) * ((abs({us}) + 432000000) // 864000000) AS DECIMAL(18,0))"
+            f" / 100 AS DECIMAL(10,2))")
+
+
+def percent_sql(part: str, total: str) -> str:
+    return (f"CAST(CAST((20000 * ({part}) + ({total})) // (2 * ({total})) AS DECIMAL(18,0))"
+            f" / 100 AS DECIMAL(10,2))")
+
+
+def date_key_sql(ts: str) -> str:
+    return f"CAST(strftime(CAST({ts} AS DATE), '%Y%m%d') AS BIGINT)"

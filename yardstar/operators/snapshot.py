@@ -42,3 +42,16 @@ def current_rows(snapshot: DataFrame, key: str) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows delivered more than once without change count once."""
     return df.dropDuplicates()
+
+
+# Reference SQL of the two reductions (DuckDB dialect), used to test jobs.
+def snapshot_sql(table: str, key: str) -> str:
+    """SQL of a feed's current versions per (key, empresa_id)."""
+    return (f"(SELECT * FROM {table} QUALIFY row_number() OVER "
+            f"(PARTITION BY {key}, empresa_id ORDER BY extraido_em DESC) = 1)")
+
+
+def current_rows_sql(table: str, key: str) -> str:
+    """SQL of the current row per key among a feed's current versions."""
+    return (f"(SELECT * FROM {snapshot_sql(table, key)} QUALIFY row_number() OVER "
+            f"(PARTITION BY {key} ORDER BY extraido_em DESC, empresa_id) = 1)")

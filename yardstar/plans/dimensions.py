@@ -20,7 +20,7 @@ from yardstar.functions import calendar as cal
 from yardstar.functions.address import yard_city, yard_state
 from yardstar.functions.temporal import date_key
 from yardstar.operators.merge import upsert_scd1
-from yardstar.operators.snapshot import current_rows
+from yardstar.operators.snapshot import current_rows, current_rows_sql, snapshot_sql
 
 CUSTOMER_COLS = ["sk_cliente", "cliente_id_oltp", "nome_completo", "cpf_cnpj", "tipo_pessoa",
                  "email", "telefone", "cidade_cliente", "estado_cliente", "data_cadastro"]
@@ -176,3 +176,49 @@ def dim_vehicle(stg_veiculos: DataFrame, stg_grupos: DataFrame, existing: DataFr
 
 def calendar_bounds(settings: LoadSettings) -> tuple[dt.date, dt.date]:
     return settings.calendar_start, settings.calendar_end
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+# Surrogate keys follow natural-key order, ascending with NULLs first, as the
+# range-partitioned numbering does.
+
+DIM_CUSTOMER_SQL = f"""
+SELECT row_number() OVER (ORDER BY cliente_id NULLS FIRST, tipo_pessoa NULLS FIRST) AS sk_cliente,
+       cliente_id AS cliente_id_oltp, nome_completo, cpf_cnpj, tipo_pessoa, email, telefone,
+       endereco_cidade AS cidade_cliente, endereco_estado AS estado_cliente, data_cadastro
+FROM (SELECT * FROM {snapshot_sql('clientes', 'cliente_id')}
+      QUALIFY row_number() OVER (PARTITION BY cliente_id, tipo_pessoa
+                                 ORDER BY extraido_em DESC, empresa_id) = 1)
+"""
+
+DIM_DRIVER_SQL = f"""
+WITH cust AS ({DIM_CUSTOMER_SQL}),
+owners AS (SELECT cliente_id_oltp, max(sk_cliente) AS sk FROM cust GROUP BY cliente_id_oltp)
+SELECT row_number() OVER (ORDER BY m.motorista_id) AS sk_motorista,
+       m.motorista_id AS motorista_id_oltp, o.sk AS sk_cliente_responsavel,
+       m.nome_completo AS nome_completo_motorista, m.cnh, m.cnh_categoria, m.cnh_validade
+FROM {current_rows_sql('motoristas', 'motorista_id')} m
+JOIN owners o ON m.cliente_id = o.cliente_id_oltp
+"""
+
+DIM_YARD_SQL = f"""
+SELECT row_number() OVER (ORDER BY patio_id) AS sk_patio, patio_id AS patio_id_oltp,
+       nome AS nome_patio, endereco AS endereco_patio,
+       CASE WHEN endereco LIKE '%, % - %'
+            THEN left(split_part(split_part(endereco, ',', 2), '-', 1), 100) END AS cidade_patio,
+       CASE WHEN endereco LIKE '%, % - %'
+            THEN left(split_part(endereco, '-', 2), 50) END AS estado_patio
+FROM {current_rows_sql('patios', 'patio_id')}
+"""
+
+DIM_VEHICLE_SQL = f"""
+SELECT row_number() OVER (ORDER BY v.veiculo_id) AS sk_veiculo, v.veiculo_id AS veiculo_id_oltp,
+       v.placa, v.chassi, v.marca, v.modelo, v.cor, v.ano_fabricacao, v.cambio, v.possui_ar_cond,
+       v.situacao AS situacao_atual_oltp, g.nome_grupo AS nome_grupo_veiculo,
+       g.descricao_grupo AS descricao_grupo_veiculo, g.tarifa_diaria_base AS tarifa_diaria_base_grupo,
+       CASE WHEN v.empresa_id = '{DEFAULT_SETTINGS.home_company}' THEN '{FLEET_OWN}'
+            ELSE '{FLEET_PARTNER}' END AS origem_frota
+FROM {current_rows_sql('veiculos', 'veiculo_id')} v
+JOIN {snapshot_sql('grupos_veiculos', 'grupo_id')} g
+  ON v.grupo_id = g.grupo_id AND v.empresa_id = g.empresa_id
+"""

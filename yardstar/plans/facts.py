@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.config import DEFAULT_SETTINGS, LoadSettings
-from yardstar.functions.temporal import date_key, days_between, ts_literal
+from yardstar.functions.temporal import (date_key, date_key_sql, days_between, days_sql,
+                                         ts_literal)
 from yardstar.operators.keys import assign_surrogate_keys
-from yardstar.operators.snapshot import current_rows
-from yardstar.plans.dimensions import customer_key_by_id
+from yardstar.operators.snapshot import current_rows, current_rows_sql, snapshot_sql
+from yardstar.plans.dimensions import (DIM_CUSTOMER_SQL, DIM_DRIVER_SQL, DIM_VEHICLE_SQL,
+                                       DIM_YARD_SQL, customer_key_by_id)
 
 RENTAL_COLS = ["sk_locacao", "sk_tempo_retirada", "sk_tempo_devolucao_prevista",
                "sk_tempo_devolucao_real", "sk_cliente", "sk_motorista", "sk_veiculo",
@@ -213,3 +215,119 @@ def rentals_current(stg_locacoes: DataFrame) -> DataFrame:
 
 def reservations_current(stg_reservas: DataFrame) -> DataFrame:
     return current_rows(stg_reservas, "reserva_id")
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+
+def _in_calendar_sql(ts: str) -> str:
+    s = DEFAULT_SETTINGS
+    return (f"CASE WHEN CAST({ts} AS DATE) BETWEEN DATE '{s.calendar_start}' "
+            f"AND DATE '{s.calendar_end}' THEN {date_key_sql(ts)} END")
+
+
+_AS_OF_SQL = f"TIMESTAMP '{DEFAULT_SETTINGS.as_of}'"
+
+DIMENSIONS_SQL = f"""
+cust AS ({DIM_CUSTOMER_SQL}),
+cust_id AS (SELECT cliente_id_oltp, max(sk_cliente) AS sk_cliente FROM cust GROUP BY 1),
+drv AS ({DIM_DRIVER_SQL}),
+yrd AS ({DIM_YARD_SQL}),
+veh AS ({DIM_VEHICLE_SQL})
+"""
+
+RENTAL_CANDIDATES_SQL = f"""
+WITH {DIMENSIONS_SQL},
+r AS (SELECT * FROM {current_rows_sql('locacoes', 'locacao_id')}),
+c AS (
+  SELECT r.*, {_in_calendar_sql('r.retirada_real')} AS sk_tempo_retirada,
+         {_in_calendar_sql('r.devolucao_prevista')} AS sk_tempo_devolucao_prevista,
+         {_in_calendar_sql('r.devolucao_real')} AS sk_tempo_devolucao_real,
+         ci.sk_cliente, d.sk_motorista, v.sk_veiculo, y1.sk_patio AS sk_patio_retirada,
+         y2.sk_patio AS sk_patio_devolucao
+  FROM r LEFT JOIN cust_id ci ON r.cliente_id = ci.cliente_id_oltp
+  LEFT JOIN drv d ON r.motorista_id = d.motorista_id_oltp
+  LEFT JOIN veh v ON r.veiculo_id = v.veiculo_id_oltp
+  LEFT JOIN yrd y1 ON r.patio_retirada_id = y1.patio_id_oltp
+  LEFT JOIN yrd y2 ON r.patio_devolucao_id = y2.patio_id_oltp)
+SELECT *, CASE WHEN sk_tempo_retirada IS NULL OR sk_tempo_devolucao_prevista IS NULL
+                 THEN '{OUT_OF_CALENDAR}'
+               WHEN sk_cliente IS NULL THEN 'cliente' WHEN sk_motorista IS NULL THEN 'motorista'
+               WHEN sk_veiculo IS NULL THEN 'veiculo' WHEN sk_patio_retirada IS NULL THEN 'patio'
+          END AS motivo
+FROM c
+"""
+
+FACT_RENTAL_SQL = f"""
+SELECT row_number() OVER (ORDER BY locacao_id) AS sk_locacao, sk_tempo_retirada,
+       sk_tempo_devolucao_prevista, sk_tempo_devolucao_real, sk_cliente, sk_motorista, sk_veiculo,
+       sk_patio_retirada, sk_patio_devolucao, locacao_id AS locacao_id_oltp,
+       reserva_id AS reserva_id_oltp, valor_previsto, valor_final,
+       {days_sql('retirada_real', 'devolucao_prevista')} AS duracao_em_dias_prevista,
+       {days_sql('retirada_real', 'devolucao_real')} AS duracao_em_dias_real,
+       CASE WHEN devolucao_real IS NULL THEN {days_sql(_AS_OF_SQL, 'devolucao_prevista')} END
+         AS dias_restantes_para_devolucao
+FROM ({RENTAL_CANDIDATES_SQL}) WHERE motivo IS NULL
+"""
+
+RESERVATION_CANDIDATES_SQL = f"""
+WITH {DIMENSIONS_SQL},
+r AS (SELECT * FROM {current_rows_sql('reservas', 'reserva_id')}),
+g AS (SELECT * FROM {snapshot_sql('grupos_veiculos', 'grupo_id')}),
+per_name AS (SELECT nome_grupo_veiculo, arg_min(sk_veiculo, veiculo_id_oltp) AS sk_veiculo_grupo
+             FROM veh GROUP BY 1),
+c AS (
+  SELECT r.*, {_in_calendar_sql('r.criado_em')} AS sk_tempo_criacao_reserva,
+         {_in_calendar_sql('r.retirada_prevista')} AS sk_tempo_retirada_prevista,
+         {_in_calendar_sql('r.devolucao_prevista')} AS sk_tempo_devolucao_prevista,
+         ci.sk_cliente, y.sk_patio AS sk_patio_retirada, pn.sk_veiculo_grupo
+  FROM r LEFT JOIN cust_id ci ON r.cliente_id = ci.cliente_id_oltp
+  LEFT JOIN yrd y ON r.patio_retirada_id = y.patio_id_oltp
+  LEFT JOIN g ON r.grupo_id = g.grupo_id AND r.empresa_id = g.empresa_id
+  LEFT JOIN per_name pn ON g.nome_grupo = pn.nome_grupo_veiculo)
+SELECT *, CASE WHEN sk_tempo_criacao_reserva IS NULL OR sk_tempo_retirada_prevista IS NULL
+                    OR sk_tempo_devolucao_prevista IS NULL THEN '{OUT_OF_CALENDAR}'
+               WHEN sk_cliente IS NULL THEN 'cliente' WHEN sk_patio_retirada IS NULL THEN 'patio'
+               WHEN sk_veiculo_grupo IS NULL THEN 'grupo' END AS motivo
+FROM c
+"""
+
+FACT_RESERVATION_SQL = f"""
+SELECT row_number() OVER (ORDER BY reserva_id) AS sk_reserva, sk_tempo_criacao_reserva,
+       sk_tempo_retirada_prevista, sk_tempo_devolucao_prevista, sk_cliente, sk_veiculo_grupo,
+       sk_patio_retirada, reserva_id AS reserva_id_oltp, situacao_reserva AS situacao_reserva_oltp,
+       1 AS quantidade_reservas,
+       {days_sql('retirada_prevista', 'devolucao_prevista')} AS duracao_em_dias_prevista,
+       {days_sql(_AS_OF_SQL, 'retirada_prevista')} AS dias_ate_retirada_prevista
+FROM ({RESERVATION_CANDIDATES_SQL}) WHERE motivo IS NULL
+"""
+
+MOVEMENT_CANDIDATES_SQL = f"""
+WITH {DIMENSIONS_SQL},
+r AS (SELECT * FROM {current_rows_sql('locacoes', 'locacao_id')}
+      WHERE devolucao_real IS NOT NULL AND patio_devolucao_id IS NOT NULL),
+c AS (
+  SELECT r.*, {_in_calendar_sql('r.devolucao_real')} AS sk_tempo_devolucao, v.sk_veiculo,
+         y1.sk_patio AS sk_patio_origem, y2.sk_patio AS sk_patio_destino
+  FROM r LEFT JOIN veh v ON r.veiculo_id = v.veiculo_id_oltp
+  LEFT JOIN yrd y1 ON r.patio_retirada_id = y1.patio_id_oltp
+  LEFT JOIN yrd y2 ON r.patio_devolucao_id = y2.patio_id_oltp)
+SELECT *, CASE WHEN sk_tempo_devolucao IS NULL THEN '{OUT_OF_CALENDAR}'
+               WHEN sk_veiculo IS NULL THEN 'veiculo'
+               WHEN sk_patio_origem IS NULL OR sk_patio_destino IS NULL THEN 'patio' END AS motivo
+FROM c
+"""
+
+FACT_YARD_MOVEMENT_SQL = f"""
+SELECT row_number() OVER (ORDER BY locacao_id) AS sk_movimentacao_patio, sk_tempo_devolucao,
+       sk_veiculo, sk_patio_origem, sk_patio_destino, locacao_id AS locacao_id_oltp,
+       1 AS quantidade_movimentos
+FROM ({MOVEMENT_CANDIDATES_SQL}) WHERE motivo IS NULL
+"""
+
+FACT_LOAD_REJECTS_SQL = f"""
+SELECT 'locacao' AS fato, locacao_id AS id, motivo FROM ({RENTAL_CANDIDATES_SQL}) WHERE motivo IS NOT NULL
+UNION ALL
+SELECT 'reserva', reserva_id, motivo FROM ({RESERVATION_CANDIDATES_SQL}) WHERE motivo IS NOT NULL
+UNION ALL
+SELECT 'movimentacao', locacao_id, motivo FROM ({MOVEMENT_CANDIDATES_SQL}) WHERE motivo IS NOT NULL
+"""

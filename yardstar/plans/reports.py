@@ -109,3 +109,73 @@ def yard_transition_matrix(fact_movement: DataFrame, dim_yard: DataFrame) -> Dat
                           "total_movimentos_origem", "percentual_movimento")
             .orderBy(F.col("patio_origem").asc(), F.col("percentual_movimento").desc(),
                      F.col("patio_destino").asc()))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+
+def _report_sql(body: str) -> str:
+    from yardstar.plans.facts import (DIMENSIONS_SQL, FACT_RENTAL_SQL, FACT_RESERVATION_SQL,
+                                      FACT_YARD_MOVEMENT_SQL)
+    return (f"WITH {DIMENSIONS_SQL}, fr AS ({FACT_RENTAL_SQL}), fres AS ({FACT_RESERVATION_SQL}),"
+            f" fm AS ({FACT_YARD_MOVEMENT_SQL}) {body}")
+
+
+def _mean6_sql(col: str) -> str:
+    # Exact mean of two-place decimals, rounded half away from zero to 6
+    # places: sum of hundredths * 10^4 over the count, in integers.
+    s = f"CAST(sum(CAST({col} * 100 AS BIGINT)) AS HUGEINT)"
+    n = f"count({col})"
+    return (f"CASE WHEN {n} > 0 THEN CAST(CAST(sign({s}) * ((abs({s}) * 20000 + {n}) // (2 * {n}))"
+            f" AS DECIMAL(28,0)) / 1000000 AS DECIMAL(14,6)) END")
+
+
+def report_yard_control_sql() -> str:
+    return _report_sql(f"""
+SELECT y.nome_patio, v.nome_grupo_veiculo AS grupo_veiculo, v.marca, v.modelo,
+       v.cambio AS tipo_mecanizacao, v.origem_frota, count(*) AS quantidade_veiculos_no_patio
+FROM fr JOIN veh v ON fr.sk_veiculo = v.sk_veiculo JOIN yrd y ON fr.sk_patio_devolucao = y.sk_patio
+WHERE fr.sk_tempo_devolucao_real IS NOT NULL AND fr.dias_restantes_para_devolucao IS NULL
+  AND v.situacao_atual_oltp = '{AVAILABLE}'
+GROUP BY ALL ORDER BY nome_patio, quantidade_veiculos_no_patio DESC""")
+
+
+def report_active_rentals_sql() -> str:
+    return _report_sql(f"""
+SELECT v.nome_grupo_veiculo AS grupo_veiculo, count(*) AS total_alugueis_ativos,
+       {_mean6_sql('fr.duracao_em_dias_prevista')} AS duracao_media_prevista_dias,
+       {_mean6_sql('fr.duracao_em_dias_real')} AS duracao_media_real_dias,
+       {_mean6_sql('fr.dias_restantes_para_devolucao')} AS media_dias_restantes_devolucao
+FROM fr JOIN veh v ON fr.sk_veiculo = v.sk_veiculo WHERE fr.valor_final IS NULL
+GROUP BY 1 ORDER BY total_alugueis_ativos DESC""")
+
+
+def report_reservations_sql() -> str:
+    return _report_sql(f"""
+SELECT v.nome_grupo_veiculo AS grupo_veiculo, y.nome_patio AS patio_retirada, c.cidade_cliente,
+       f.dias_ate_retirada_prevista, f.duracao_em_dias_prevista, count(*) AS total_reservas
+FROM fres f JOIN veh v ON f.sk_veiculo_grupo = v.sk_veiculo
+JOIN yrd y ON f.sk_patio_retirada = y.sk_patio JOIN cust c ON f.sk_cliente = c.sk_cliente
+WHERE f.situacao_reserva_oltp = '{ACTIVE_RESERVATION}'
+GROUP BY ALL ORDER BY dias_ate_retirada_prevista, total_reservas DESC""")
+
+
+def report_class_popularity_sql() -> str:
+    return _report_sql("""
+SELECT v.nome_grupo_veiculo AS grupo_veiculo, c.cidade_cliente, count(*) AS quantidade_alugueis
+FROM fr JOIN veh v ON fr.sk_veiculo = v.sk_veiculo JOIN cust c ON fr.sk_cliente = c.sk_cliente
+GROUP BY ALL ORDER BY quantidade_alugueis DESC""")
+
+
+def yard_transition_matrix_sql() -> str:
+    from yardstar.functions.temporal import percent_sql
+    return _report_sql(f"""
+, pairs AS (
+  SELECT o.nome_patio AS patio_origem, d.nome_patio AS patio_destino, count(*) AS quantidade_movimentos
+  FROM fm JOIN yrd o ON fm.sk_patio_origem = o.sk_patio JOIN yrd d ON fm.sk_patio_destino = d.sk_patio
+  GROUP BY ALL),
+tot AS (SELECT *, sum(quantidade_movimentos) OVER (PARTITION BY patio_origem) AS total_movimentos_origem
+        FROM pairs)
+SELECT patio_origem, patio_destino, quantidade_movimentos,
+       CAST(total_movimentos_origem AS BIGINT) AS total_movimentos_origem,
+       {percent_sql('quantidade_movimentos', 'total_movimentos_origem')} AS percentual_movimento
+FROM tot ORDER BY patio_origem, percentual_movimento DESC""").replace(") , pairs AS", "), pairs AS")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstar import schemas
-from yardstar.operators.snapshot import current_versions
+from yardstar.operators.snapshot import current_versions, snapshot_sql
 from yardstar.sources.conform import apply_defaults, conform_text
 from yardstar.sources.feeds import read_feed
 from yardstar.warehouse import STAGING, Warehouse
@@ -106,3 +106,15 @@ def stage_all(wh: Warehouse) -> DataFrame:
 def stage_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage all eleven company feeds in one run, with counts per table and company."""
     return stage_all(Warehouse(spark, source_dir))
+
+
+# Reference SQL (DuckDB) of a staged table and of the staging counts.
+def staged_table_sql(table: str) -> str:
+    cols = ", ".join(schemas.columns_of(table))
+    return f"SELECT {cols} FROM {snapshot_sql(table, schemas.key_of(table))}"
+
+
+STAGE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, empresa_id, count(*) AS linhas_lidas, "
+    f"count(DISTINCT {schemas.key_of(t)}) AS linhas_staged FROM {t} GROUP BY empresa_id"
+    for t in schemas.FEED_ORDER)
