@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.config import DEFAULT_SETTINGS
-from yardstar.functions.temporal import days_between, month_start, ts_literal
-from yardstar.plans.fleet import current, vehicle_class
+from yardstar.functions.temporal import days_between, days_sql, month_start, ts_literal
+from yardstar.operators.snapshot import current_rows_sql
+from yardstar.plans.fleet import _VEHICLE_CLASS_SQL, current, vehicle_class
 
 C = schemas.COMPANY
 MONEY_SUM = "decimal(20,2)"
@@ -111,3 +112,70 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.sum("valor_final").cast(MONEY_SUM).alias("valor"))
             .select("cliente_id", days_between(F.col("_last"), as_of).alias("recencia_dias"),
                     "frequencia", "valor"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+_R = current_rows_sql("locacoes", "locacao_id")
+_CLOSED = f"(SELECT * FROM {_R} WHERE devolucao_real IS NOT NULL AND valor_final IS NOT NULL)"
+_AS_OF_SQL = f"TIMESTAMP '{DEFAULT_SETTINGS.as_of}'"
+
+
+def _cents_mean(total: str, n: str) -> str:
+    s = f"CAST({total} * 100 AS HUGEINT)"
+    return (f"CAST(CAST(sign({s}) * ((abs({s}) * 2 + {n}) // (2 * {n})) AS DECIMAL(28,0)) / 100"
+            f" AS DECIMAL(20,2))")
+
+
+REVENUE_BY_MONTH_COMPANY_CLASS_SQL = f"""
+SELECT CAST(date_trunc('month', r.devolucao_real) AS DATE) AS mes, r.empresa_id, vc.grupo_veiculo,
+       count(*) AS locacoes, CAST(sum(r.valor_final) AS DECIMAL(20,2)) AS receita,
+       {_cents_mean('sum(r.valor_final)', 'count(*)')} AS ticket_medio
+FROM {_CLOSED} r LEFT JOIN {_VEHICLE_CLASS_SQL} vc ON r.veiculo_id = vc.veiculo_id GROUP BY 1, 2, 3
+"""
+
+INVOICE_RECONCILIATION_SQL = f"""
+WITH i AS (SELECT locacao_id, sum(valor) AS v, count(*) AS n
+           FROM {current_rows_sql('cobrancas', 'cobranca_id')} GROUP BY 1)
+SELECT r.locacao_id, r.valor_final, CAST(coalesce(i.v, 0) AS DECIMAL(20,2)) AS valor_faturado,
+       coalesce(i.n, 0) AS n_cobrancas,
+       CAST(coalesce(i.v, 0) - r.valor_final AS DECIMAL(20,2)) AS diferenca
+FROM {_R} r LEFT JOIN i ON r.locacao_id = i.locacao_id
+WHERE r.valor_final IS NOT NULL AND coalesce(i.v, 0) <> r.valor_final
+"""
+
+RECEIVABLES_AGING_SQL = f"""
+SELECT empresa_id,
+  CASE WHEN vencimento IS NULL THEN 'sem_vencimento'
+       WHEN vencimento >= DATE '{DEFAULT_SETTINGS.as_of.date()}' THEN 'a_vencer'
+       WHEN DATE '{DEFAULT_SETTINGS.as_of.date()}' - vencimento <= 30 THEN '001-030'
+       WHEN DATE '{DEFAULT_SETTINGS.as_of.date()}' - vencimento <= 60 THEN '031-060'
+       WHEN DATE '{DEFAULT_SETTINGS.as_of.date()}' - vencimento <= 90 THEN '061-090'
+       ELSE '091+' END AS faixa,
+  count(*) AS cobrancas, CAST(sum(valor) AS DECIMAL(20,2)) AS valor_total
+FROM {current_rows_sql('cobrancas', 'cobranca_id')} WHERE pago_em IS NULL GROUP BY 1, 2
+"""
+
+MAINTENANCE_COST_BY_CLASS_SQL = f"""
+SELECT vc.grupo_veiculo, m.tipo_evento, count(*) AS eventos,
+       count(*) FILTER (WHERE m.custo_evento IS NULL) AS sem_custo,
+       CAST(sum(m.custo_evento) AS DECIMAL(20,2)) AS custo_total
+FROM {current_rows_sql('prontuarios_veiculos', 'prontuario_id')} m
+LEFT JOIN {_VEHICLE_CLASS_SQL} vc ON m.veiculo_id = vc.veiculo_id GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+SELECT empresa_id, CAST(row_number() OVER (PARTITION BY empresa_id
+                        ORDER BY receita DESC, cliente_id) AS INTEGER) AS posicao,
+       cliente_id, receita, locacoes
+FROM (SELECT empresa_id, cliente_id, CAST(sum(valor_final) AS DECIMAL(20,2)) AS receita,
+             count(*) AS locacoes
+      FROM {_R} WHERE cliente_id IS NOT NULL AND valor_final IS NOT NULL GROUP BY 1, 2)
+QUALIFY posicao <= {TOP_N}
+"""
+
+CUSTOMER_RFM_SQL = f"""
+SELECT cliente_id, {days_sql('max(devolucao_real)', _AS_OF_SQL)} AS recencia_dias,
+       count(*) AS frequencia, CAST(sum(valor_final) AS DECIMAL(20,2)) AS valor
+FROM {_CLOSED} WHERE cliente_id IS NOT NULL GROUP BY 1
+"""

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.config import AS_OF, DEFAULT_SETTINGS
-from yardstar.functions.temporal import (days_between, days_between_double, mean_6,
-                                         month_start, percent_of, ts_literal)
-from yardstar.operators.snapshot import current_rows
+from yardstar.functions.temporal import (days_between, days_between_double, days_sql, mean_6,
+                                         month_start, percent_sql, ts_literal)
+from yardstar.operators.snapshot import current_rows, current_rows_sql, snapshot_sql
 from yardstar.plans.reports import transition_shares
 from yardstar.plans.staging import snapshot
 from yardstar.sources.feeds import read_feed
@@ -357,3 +357,167 @@ def photo_coverage_of_rentals(spark: SparkSession, source_dir: str) -> DataFrame
         F.count(F.when(F.col("com_e"), F.lit(1))).alias("com_entrega"),
         F.count(F.when(F.col("com_d"), F.lit(1))).alias("com_devolucao"),
         F.count(F.when(F.col("com_e") & F.col("com_d"), F.lit(1))).alias("com_ambas"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+_R = current_rows_sql("locacoes", "locacao_id")
+_AS_OF_SQL = f"TIMESTAMP '{DEFAULT_SETTINGS.as_of}'"
+_VEHICLE_CLASS_SQL = (
+    f"(SELECT v.veiculo_id, g.nome_grupo AS grupo_veiculo "
+    f"FROM {current_rows_sql('veiculos', 'veiculo_id')} v "
+    f"LEFT JOIN {snapshot_sql('grupos_veiculos', 'grupo_id')} g "
+    f"ON v.grupo_id = g.grupo_id AND v.empresa_id = g.empresa_id)")
+
+TRANSITION_MATRIX_BY_MONTH_SQL = f"""
+WITH p AS (SELECT CAST(date_trunc('month', devolucao_real) AS DATE) AS mes,
+                  patio_retirada_id AS patio_origem, patio_devolucao_id AS patio_destino,
+                  count(*) AS movimentos
+           FROM {_R} WHERE devolucao_real IS NOT NULL AND patio_devolucao_id IS NOT NULL
+           GROUP BY ALL),
+t AS (SELECT *, sum(movimentos) OVER (PARTITION BY mes, patio_origem) AS total_origem FROM p)
+SELECT mes, patio_origem, patio_destino, movimentos, CAST(total_origem AS BIGINT) AS total_origem,
+       {percent_sql('movimentos', 'total_origem')} AS percentual FROM t
+"""
+
+YARD_NET_FLOW_DAILY_SQL = f"""
+WITH e AS (SELECT CAST(retirada_real AS DATE) AS dia, patio_retirada_id AS patio_id, 1 AS s, 0 AS c FROM {_R}
+           UNION ALL
+           SELECT CAST(devolucao_real AS DATE), patio_devolucao_id, 0, 1 FROM {_R}
+           WHERE devolucao_real IS NOT NULL AND patio_devolucao_id IS NOT NULL)
+SELECT dia, patio_id, CAST(sum(s) AS BIGINT) AS saidas, CAST(sum(c) AS BIGINT) AS chegadas,
+       CAST(sum(c) - sum(s) AS BIGINT) AS saldo FROM e GROUP BY ALL
+"""
+
+YARD_COMPANY_SHARE_SQL = f"""
+SELECT *, locacoes / sum(locacoes) OVER (PARTITION BY patio_retirada_id) AS participacao
+FROM (SELECT patio_retirada_id, empresa_id, count(*) AS locacoes FROM {_R} GROUP BY 1, 2)
+"""
+
+CURRENT_YARD_OCCUPANCY_SQL = f"""
+WITH s AS (SELECT * FROM {current_rows_sql('vagas', 'vaga_id')}),
+v AS (SELECT * FROM {current_rows_sql('veiculos', 'veiculo_id')}),
+a AS (SELECT s.patio_id, count(*) AS n, count(*) FILTER (WHERE v.situacao = '{AVAILABLE}') AS d
+      FROM v JOIN s ON v.vaga_atual_id = s.vaga_id GROUP BY 1)
+SELECT s.patio_id, count(*) AS total_vagas, count(*) FILTER (WHERE s.ocupada) AS vagas_ocupadas,
+       coalesce(any_value(a.n), 0) AS veiculos_alocados, coalesce(any_value(a.d), 0) AS disponiveis
+FROM s LEFT JOIN a ON s.patio_id IS NOT DISTINCT FROM a.patio_id GROUP BY s.patio_id
+"""
+
+_SEQUENCE_SQL = f"""
+SELECT veiculo_id, locacao_id, retirada_real, devolucao_real, patio_retirada_id, patio_devolucao_id,
+  lead(locacao_id) OVER w AS next_id, lead(retirada_real) OVER w AS next_pickup,
+  lead(patio_retirada_id) OVER w AS next_yard
+FROM {_R} WHERE veiculo_id IS NOT NULL
+WINDOW w AS (PARTITION BY veiculo_id ORDER BY retirada_real NULLS FIRST, locacao_id)
+"""
+
+UNRECORDED_VEHICLE_TRANSFERS_SQL = f"""
+SELECT veiculo_id, locacao_id AS locacao_anterior, next_id AS locacao_seguinte,
+       patio_devolucao_id AS patio_devolucao_anterior, next_yard AS patio_retirada_seguinte,
+       {days_sql('devolucao_real', 'next_pickup')} AS intervalo_dias
+FROM ({_SEQUENCE_SQL}) WHERE next_id IS NOT NULL AND patio_devolucao_id IS NOT NULL
+  AND next_yard IS DISTINCT FROM patio_devolucao_id
+"""
+
+VEHICLE_IDLE_GAPS_SQL = f"""
+WITH g AS (SELECT veiculo_id, CASE WHEN next_id IS NOT NULL AND devolucao_real IS NOT NULL
+                                   THEN {days_sql('devolucao_real', 'next_pickup')} END AS gap
+           FROM ({_SEQUENCE_SQL}))
+SELECT veiculo_id, count(*) AS locacoes, count(gap) AS lacunas,
+       CASE WHEN count(gap) > 0 THEN CAST(CAST(sign(sum(CAST(gap * 100 AS BIGINT)))
+         * ((abs(sum(CAST(gap * 100 AS BIGINT))) * 20000 + count(gap)) // (2 * count(gap)))
+         AS DECIMAL(28,0)) / 1000000 AS DECIMAL(14,6)) END AS media_lacuna_dias,
+       max(gap) AS max_lacuna_dias
+FROM g GROUP BY 1
+"""
+
+OVERLAPPING_VEHICLE_RENTALS_SQL = f"""
+WITH p AS (SELECT veiculo_id, locacao_id, retirada_real AS inicio,
+                  coalesce(devolucao_real, {_AS_OF_SQL}) AS fim
+           FROM {_R} WHERE veiculo_id IS NOT NULL
+             AND coalesce(devolucao_real, {_AS_OF_SQL}) > retirada_real)
+SELECT a.veiculo_id, a.locacao_id AS locacao_a, b.locacao_id AS locacao_b,
+       greatest(a.inicio, b.inicio) AS inicio, least(a.fim, b.fim) AS fim
+FROM p a JOIN p b ON a.veiculo_id = b.veiculo_id AND a.locacao_id < b.locacao_id
+WHERE a.inicio < b.fim AND b.inicio < a.fim
+"""
+
+OVERDUE_OPEN_RENTALS_SQL = f"""
+SELECT locacao_id, empresa_id, cliente_id, veiculo_id, patio_retirada_id, devolucao_prevista,
+       {days_sql('devolucao_prevista', _AS_OF_SQL)} AS dias_atraso
+FROM {_R} WHERE devolucao_real IS NULL AND devolucao_prevista < {_AS_OF_SQL}
+"""
+
+LATE_RETURN_RATE_BY_CLASS_SQL = f"""
+SELECT vc.grupo_veiculo, r.patio_retirada_id, count(*) AS devolvidas,
+       count(*) FILTER (WHERE r.devolucao_real > r.devolucao_prevista + INTERVAL 1 HOUR) AS atrasadas,
+       atrasadas / devolvidas AS taxa_atraso
+FROM {_R} r LEFT JOIN {_VEHICLE_CLASS_SQL} vc ON r.veiculo_id = vc.veiculo_id
+WHERE r.devolucao_real IS NOT NULL GROUP BY 1, 2
+"""
+
+EXPIRED_LICENSE_RENTALS_SQL = f"""
+SELECT r.locacao_id, r.motorista_id, m.cnh_validade, r.retirada_real
+FROM {_R} r JOIN {current_rows_sql('motoristas', 'motorista_id')} m ON r.motorista_id = m.motorista_id
+WHERE m.cnh_validade < CAST(r.retirada_real AS DATE)
+"""
+
+RESERVATION_CONVERSION_SQL = f"""
+WITH used AS (SELECT DISTINCT reserva_id FROM {_R} WHERE reserva_id IS NOT NULL)
+SELECT s.patio_retirada_id, CAST(date_trunc('month', s.retirada_prevista) AS DATE) AS mes,
+       count(*) AS reservas, count(u.reserva_id) AS convertidas,
+       count(*) FILTER (WHERE s.situacao_reserva = '{CANCELLED}') AS canceladas,
+       convertidas / reservas AS taxa_conversao
+FROM {current_rows_sql('reservas', 'reserva_id')} s LEFT JOIN used u ON s.reserva_id = u.reserva_id
+WHERE s.retirada_prevista < {_AS_OF_SQL} GROUP BY 1, 2
+"""
+
+DAMAGE_ATTRIBUTION_SQL = f"""
+WITH d AS (SELECT * FROM {current_rows_sql('prontuarios_veiculos', 'prontuario_id')}
+           WHERE tipo_evento = '{DAMAGE}'),
+m AS (SELECT d.prontuario_id, r.locacao_id, r.cliente_id, r.devolucao_real
+      FROM d JOIN {_R} r ON r.veiculo_id = d.veiculo_id
+       AND r.retirada_real < CAST(d.data_evento + INTERVAL 1 DAY AS TIMESTAMP)
+      QUALIFY row_number() OVER (PARTITION BY d.prontuario_id
+                                 ORDER BY r.retirada_real DESC, r.locacao_id DESC) = 1)
+SELECT d.prontuario_id, d.veiculo_id, d.data_evento, m.locacao_id, m.cliente_id,
+       {days_sql('m.devolucao_real', 'CAST(d.data_evento AS TIMESTAMP)')} AS dias_apos_devolucao
+FROM d LEFT JOIN m ON d.prontuario_id = m.prontuario_id
+"""
+
+PHOTO_COVERAGE_OF_RENTALS_SQL = f"""
+WITH r AS (SELECT * FROM {_R} WHERE devolucao_real IS NOT NULL),
+f AS (SELECT * FROM {current_rows_sql('fotos_veiculos', 'foto_id')} WHERE enviado_em IS NOT NULL),
+flags AS (
+  SELECT r.locacao_id, r.empresa_id,
+    EXISTS (SELECT 1 FROM f WHERE f.veiculo_id = r.veiculo_id AND f.finalidade = '{DELIVERY}'
+            AND f.enviado_em BETWEEN r.retirada_real - INTERVAL 24 HOUR
+                                 AND r.retirada_real + INTERVAL 24 HOUR) AS e,
+    EXISTS (SELECT 1 FROM f WHERE f.veiculo_id = r.veiculo_id AND f.finalidade = '{RETURN}'
+            AND f.enviado_em BETWEEN r.devolucao_real - INTERVAL 24 HOUR
+                                 AND r.devolucao_real + INTERVAL 24 HOUR) AS d
+  FROM r)
+SELECT empresa_id, count(*) AS locacoes, count(*) FILTER (WHERE e) AS com_entrega,
+       count(*) FILTER (WHERE d) AS com_devolucao, count(*) FILTER (WHERE e AND d) AS com_ambas
+FROM flags GROUP BY 1
+"""
+
+FLEET_UTILIZATION_MONTHLY_SQL = f"""
+WITH v AS (SELECT veiculo_id, empresa_id FROM {current_rows_sql('veiculos', 'veiculo_id')}),
+p AS (SELECT v.empresa_id, r.retirada_real AS ini, coalesce(r.devolucao_real, {_AS_OF_SQL}) AS fim
+      FROM {_R} r JOIN v ON r.veiculo_id = v.veiculo_id
+      WHERE coalesce(r.devolucao_real, {_AS_OF_SQL}) > r.retirada_real),
+months AS (SELECT CAST(m AS DATE) AS mes FROM generate_series(DATE '{UTILISATION_FIRST_MONTH}',
+           DATE '{UTILISATION_LAST_MONTH}', INTERVAL 1 MONTH) t(m)),
+fleet AS (SELECT empresa_id, count(*) AS frota FROM v GROUP BY 1),
+used AS (SELECT months.mes, p.empresa_id,
+           sum((epoch_us(least(p.fim, CAST(months.mes + INTERVAL 1 MONTH AS TIMESTAMP)))
+              - epoch_us(greatest(p.ini, CAST(months.mes AS TIMESTAMP)))) / 86400000000.0) AS d
+         FROM p JOIN months ON p.ini < CAST(months.mes + INTERVAL 1 MONTH AS TIMESTAMP)
+                          AND p.fim > CAST(months.mes AS TIMESTAMP)
+         GROUP BY 1, 2)
+SELECT m.mes, f.empresa_id, coalesce(u.d, 0.0) AS dias_alugados, f.frota,
+       coalesce(u.d, 0.0) / (f.frota * datediff('day', m.mes, m.mes + INTERVAL 1 MONTH)) AS utilizacao
+FROM fleet f CROSS JOIN months m LEFT JOIN used u ON u.mes = m.mes AND u.empresa_id = f.empresa_id
+"""
