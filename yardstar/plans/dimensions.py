@@ -107,6 +107,14 @@ def dim_customer(stg_clientes: DataFrame, existing: DataFrame | None = None) ->
                   "sk_cliente", CUSTOMER_COLS, keep=("cpf_cnpj",))
 
 
+def customer_natural_key():
+    """Text key of (cliente_id_oltp, tipo_pessoa) that orders, within an id,
+    like the numbered keys (a NULL type first, then types in binary order)."""
+    tipo = F.col("tipo_pessoa")
+    return F.concat_ws("|", F.col("cliente_id_oltp").cast("string"),
+                       F.when(tipo.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), tipo)))
+
+
 def customer_key_by_id(dim_cust: DataFrame) -> DataFrame:
     """Highest customer surrogate key per customer id (an id whose person
     type changed has several rows)."""

@@ -33,6 +33,15 @@ def _existing(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read(DW, t) for t in WAREHOUSE_TABLES if t != "Dim_Tempo" and wh.has(DW, t)}
 
 
+def _counts(parts: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames in one Spark job."""
+    union = None
+    for name, df in parts.items():
+        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        union = part if union is None else union.unionByName(part)
+    return {r.t: int(r.n) for r in union.collect()}
+
+
 def _candidate_counts(wh: Warehouse) -> dict[str, int]:
     """Distinct natural keys each warehouse table could hold."""
     s = lambda t: wh.read(STAGING, t)
@@ -40,15 +49,15 @@ def _candidate_counts(wh: Warehouse) -> dict[str, int]:
     movements = (current_rows(rentals, "locacao_id")
                  .filter(F.col("devolucao_real").isNotNull()
                          & F.col("patio_devolucao_id").isNotNull()))
-    return {
-        "Dim_Cliente": s("clientes").select("cliente_id", "tipo_pessoa").distinct().count(),
-        "Dim_Motorista": s("motoristas").select("motorista_id").distinct().count(),
-        "Dim_Patio": s("patios").select("patio_id").distinct().count(),
-        "Dim_Veiculo": s("veiculos").select("veiculo_id").distinct().count(),
-        "Fato_Locacao": rentals.select("locacao_id").distinct().count(),
-        "Fato_Reserva": s("reservas").select("reserva_id").distinct().count(),
-        "Fato_Movimentacao_Patio": movements.count(),
-    }
+    return _counts({
+        "Dim_Cliente": s("clientes").select("cliente_id", "tipo_pessoa").distinct(),
+        "Dim_Motorista": s("motoristas").select("motorista_id").distinct(),
+        "Dim_Patio": s("patios").select("patio_id").distinct(),
+        "Dim_Veiculo": s("veiculos").select("veiculo_id").distinct(),
+        "Fato_Locacao": rentals.select("locacao_id").distinct(),
+        "Fato_Reserva": s("reservas").select("reserva_id").distinct(),
+        "Fato_Movimentacao_Patio": movements,
+    })
 
 
 def _dimension_rejects(b: StarBuild) -> DataFrame:
@@ -88,10 +97,10 @@ def full_load(wh: Warehouse) -> DataFrame:
                .unionByName(_dimension_rejects(b2)))
     wh.publish(rejects, REJECTS, "load_rejects")
     candidates = _candidate_counts(wh)
-    rows = [("Dim_Tempo", wh.read(DW, "Dim_Tempo").count(), 0)]
+    loaded = _counts({"Dim_Tempo": wh.read(DW, "Dim_Tempo"), **published})
+    rows = [("Dim_Tempo", loaded["Dim_Tempo"], 0)]
     for name in WAREHOUSE_TABLES[1:]:
-        n = published[name].count()
-        rows.append((name, n, candidates[name] - n))
+        rows.append((name, loaded[name], candidates[name] - loaded[name]))
     return wh.spark.createDataFrame(rows, LOAD_SUMMARY)
 
 
@@ -125,11 +134,10 @@ def publish_all_reports(wh: Warehouse) -> DataFrame:
     The global sort range-partitions the rows; the written part files keep
     that order, so reading the parts in name order gives the sorted report.
     """
-    rows = []
-    for name, df in reports_of(wh).items():
-        out = wh.publish(df, REPORTS, name)
-        rows.append((name, out.count()))
-    return wh.spark.createDataFrame(rows, "relatorio string, linhas bigint")
+    written = {name: wh.publish(df, REPORTS, name) for name, df in reports_of(wh).items()}
+    sizes = _counts(written)
+    return wh.spark.createDataFrame([(n, sizes[n]) for n in written],
+                                    "relatorio string, linhas bigint")
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardstar.config import DEFAULT_SETTINGS, LoadSettings
 from yardstar.operators.merge import insert_if_absent
@@ -24,13 +25,22 @@ FACT_TABLES = ["Fato_Locacao", "Fato_Reserva", "Fato_Movimentacao_Patio"]
 
 
 class StarBuild:
-    """Lazily built staging snapshots, dimensions and facts."""
+    """Lazily built staging snapshots, dimensions and facts.
+
+    With ``keyed=False`` the dimensions skip surrogate-key numbering: each
+    ``sk_*`` column is the natural key itself (for customers, a text key of
+    id and person type that orders like the numbered keys), so joins and
+    "highest key per id" lookups give the same rows without the shuffle,
+    checkpoint and counting that numbering costs. Reports computed straight
+    from the feeds use this; warehouse loads use real keys.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
                  settings: LoadSettings = DEFAULT_SETTINGS,
                  staged: dict[str, DataFrame] | None = None,
-                 existing: dict[str, DataFrame] | None = None):
+                 existing: dict[str, DataFrame] | None = None, keyed: bool = True):
         self.spark = spark
+        self.keyed = keyed
         self.existing = dict(existing or {})
         self.source_dir = source_dir
         self.settings = settings
@@ -50,19 +60,35 @@ class StarBuild:
 
     @cached_property
     def customer(self) -> DataFrame:
+        if not self.keyed:
+            rows = dims_.customer_rows(self.staged("clientes"))
+            return rows.withColumn("sk_cliente", dims_.customer_natural_key()) \
+                .select(*dims_.CUSTOMER_COLS)
         return dims_.dim_customer(self.staged("clientes"), self.existing.get("Dim_Cliente"))
 
     @cached_property
     def driver(self) -> DataFrame:
+        if not self.keyed:
+            rows = dims_.driver_rows(self.staged("motoristas"), self.customer)
+            return rows.withColumn("sk_motorista", F.col("motorista_id_oltp")) \
+                .select(*dims_.DRIVER_COLS)
         return dims_.dim_driver(self.staged("motoristas"), self.customer,
                                 self.existing.get("Dim_Motorista"))
 
     @cached_property
     def yard(self) -> DataFrame:
+        if not self.keyed:
+            return dims_.yard_rows(self.staged("patios")) \
+                .withColumn("sk_patio", F.col("patio_id_oltp")).select(*dims_.YARD_COLS)
         return dims_.dim_yard(self.staged("patios"), self.existing.get("Dim_Patio"))
 
     @cached_property
     def vehicle(self) -> DataFrame:
+        if not self.keyed:
+            rows = dims_.vehicle_rows(self.staged("veiculos"), self.staged("grupos_veiculos"),
+                                      self.settings.home_company)
+            return rows.withColumn("sk_veiculo", F.col("veiculo_id_oltp")) \
+                .select(*dims_.VEHICLE_COLS)
         return dims_.dim_vehicle(self.staged("veiculos"), self.staged("grupos_veiculos"),
                                  self.existing.get("Dim_Veiculo"),
                                  home_company=self.settings.home_company)

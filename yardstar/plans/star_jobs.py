@@ -51,32 +51,32 @@ def build_fact_yard_movement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every candidate a fact load drops, with the first failed lookup."""
-    return StarBuild(spark, source_dir).rejects
+    return StarBuild(spark, source_dir, keyed=False).rejects
 
 
 def yard_control(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = StarBuild(spark, source_dir)
+    b = StarBuild(spark, source_dir, keyed=False)
     return rep.report_yard_control(b.rental_rows, b.vehicle, b.yard)
 
 
 def active_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = StarBuild(spark, source_dir)
+    b = StarBuild(spark, source_dir, keyed=False)
     return rep.report_active_rentals(b.rental_rows, b.vehicle)
 
 
 def active_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = StarBuild(spark, source_dir)
+    b = StarBuild(spark, source_dir, keyed=False)
     return rep.report_reservations(b.reservation_rows, b.vehicle, b.yard, b.customer)
 
 
 def class_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = StarBuild(spark, source_dir)
+    b = StarBuild(spark, source_dir, keyed=False)
     return rep.report_class_popularity(b.rental_rows, b.vehicle, b.customer)
 
 
 def transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Markov transition matrix of fleet movement between yards."""
-    b = StarBuild(spark, source_dir)
+    b = StarBuild(spark, source_dir, keyed=False)
     return rep.yard_transition_matrix(b.movement_rows, b.yard)
 
 
