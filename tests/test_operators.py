@@ -112,3 +112,20 @@ def test_overlapping_pairs_match_brute_force(spark):
             lo, hi = sorted([a[1], b[1]])
             want.append((lo, hi, max(a[2], b[2]), min(a[3], b[3])))
     assert got == sorted(want)
+
+
+def test_with_next_matches_window_on_a_hot_key(spark):
+    from pyspark.sql import Window
+    from yardstar.operators.sequence import with_next
+    # Made-up sequence: key 1 holds most rows across many days; some rows
+    # have no timestamp and sort first.
+    base = dt.datetime(2024, 1, 1)
+    rows = [(1, i, base + dt.timedelta(hours=7 * i)) for i in range(300)]
+    rows += [(1, 1000 + i, None) for i in range(3)]
+    rows += [(2, 2000 + i, base + dt.timedelta(days=i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "k long, id long, t timestamp_ntz")
+    got = with_next(df, "k", ["t", "id"], F.col("t").cast("date"), ["id"])
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id")
+    want = df.withColumn("next_id", F.lead("id").over(w))
+    assert sorted(tuple(r) for r in got.select("k", "id", "next_id").collect()) == \
+        sorted(tuple(r) for r in want.select("k", "id", "next_id").collect())

@@ -16,6 +16,7 @@ from yardstar import schemas
 from yardstar.config import AS_OF, DEFAULT_SETTINGS
 from yardstar.functions.temporal import (days_between, days_between_double, days_sql, mean_6,
                                          month_start, percent_sql, ts_literal)
+from yardstar.operators.sequence import with_next
 from yardstar.operators.snapshot import current_rows, current_rows_sql, snapshot_sql
 from yardstar.plans.reports import transition_shares
 from yardstar.plans.staging import snapshot
@@ -104,15 +105,19 @@ def current_yard_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- vehicle sequences -----------------------------------------------------------
 
 def _vehicle_sequence(rentals: DataFrame) -> DataFrame:
-    """Rentals of each vehicle in pickup order with the next rental's fields."""
-    w = Window.partitionBy("veiculo_id").orderBy(F.col("retirada_real").asc_nulls_first(),
-                                                 F.col("locacao_id").asc())
-    return (rentals.filter(F.col("veiculo_id").isNotNull())
+    """Rentals of each vehicle in pickup order with the next rental's fields.
+
+    The sequence is split by pickup day (see ``operators.sequence``), so a
+    vehicle with a huge number of rentals is still spread over many tasks."""
+    rows = (rentals.filter(F.col("veiculo_id").isNotNull())
             .select("veiculo_id", "locacao_id", "retirada_real", "devolucao_real",
-                    "patio_retirada_id", "patio_devolucao_id")
-            .withColumn("next_id", F.lead("locacao_id").over(w))
-            .withColumn("next_pickup", F.lead("retirada_real").over(w))
-            .withColumn("next_yard", F.lead("patio_retirada_id").over(w)))
+                    "patio_retirada_id", "patio_devolucao_id"))
+    seq = with_next(rows, "veiculo_id", ["retirada_real", "locacao_id"],
+                    F.col("retirada_real").cast("date"),
+                    ["locacao_id", "retirada_real", "patio_retirada_id"])
+    return (seq.withColumnRenamed("next_locacao_id", "next_id")
+            .withColumnRenamed("next_retirada_real", "next_pickup")
+            .withColumnRenamed("next_patio_retirada_id", "next_yard"))
 
 
 def unrecorded_vehicle_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,37 +288,43 @@ DAMAGE = "Avaria"
 
 def damage_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each damage record to the vehicle's latest rental that began
-    on or before the damage date (an as-of join per vehicle)."""
+    on or before the damage date (an as-of join per vehicle).
+
+    Rentals are first reduced to the last one per (vehicle, pickup day), a
+    partial aggregation; the as-of step then runs per vehicle over at most
+    one row per day, so no vehicle's full history is gathered in one task."""
     dmg = (current(spark, source_dir, "prontuarios_veiculos")
            .filter(F.col("tipo_evento") == DAMAGE)
            .select("prontuario_id", "veiculo_id", "data_evento"))
     rentals = current(spark, source_dir, "locacoes").filter(
         F.col("veiculo_id").isNotNull() & F.col("retirada_real").isNotNull())
-    # Merge both streams per vehicle in time order. A damage record sorts at
-    # the next midnight, before any rental starting at that same instant.
-    events = (dmg.select("veiculo_id", F.date_add("data_evento", 1).cast("timestamp_ntz").alias("t"),
-                         F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("lid"),
-                         "prontuario_id", "data_evento",
-                         F.lit(None).cast("struct<locacao_id:bigint,cliente_id:bigint,"
-                                          "devolucao_real:timestamp_ntz>").alias("rental"))
-              .unionByName(rentals.select(
-                  "veiculo_id", F.col("retirada_real").alias("t"), F.lit(1).alias("kind"),
-                  F.col("locacao_id").alias("lid"),
-                  F.lit(None).cast("bigint").alias("prontuario_id"),
-                  F.lit(None).cast("date").alias("data_evento"),
-                  F.struct("locacao_id", "cliente_id", "devolucao_real").alias("rental"))))
-    w = (Window.partitionBy("veiculo_id").orderBy("t", "kind", "lid")
+    rental_type = "struct<locacao_id:bigint,cliente_id:bigint,devolucao_real:timestamp_ntz>"
+    daily = (rentals.groupBy("veiculo_id", F.col("retirada_real").cast("date").alias("dia"))
+             .agg(F.max_by(F.struct("locacao_id", "cliente_id", "devolucao_real"),
+                           F.struct("retirada_real", "locacao_id")).alias("rental")))
+    # On one day, the day's last rental comes before that day's damage.
+    events = (daily.select("veiculo_id", "dia", F.lit(0).alias("kind"),
+                           F.lit(None).cast("bigint").alias("prontuario_id"), "rental")
+              .unionByName(dmg.select("veiculo_id", F.col("data_evento").alias("dia"),
+                                      F.lit(1).alias("kind"), "prontuario_id",
+                                      F.lit(None).cast(rental_type).alias("rental"))))
+    w = (Window.partitionBy("veiculo_id").orderBy(F.col("dia").asc_nulls_first(), "kind",
+                                                  "prontuario_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (events.withColumn("last", F.last("rental", ignorenulls=True).over(w))
-               .filter(F.col("kind") == 0))
-    # Records whose vehicle is NULL never meet a rental (rentals need one).
-    return (matched
-        .select("prontuario_id", "veiculo_id", "data_evento",
-                F.col("last.locacao_id").alias("locacao_id"),
-                F.col("last.cliente_id").alias("cliente_id"),
-                days_between(F.col("last.devolucao_real"),
-                             F.col("data_evento").cast("timestamp_ntz"))
-                .alias("dias_apos_devolucao")))
+               .filter(F.col("kind") == 1)
+               .select("prontuario_id", F.col("last")))
+    # Records whose vehicle or date is NULL never meet a rental.
+    return (dmg.join(matched, "prontuario_id", "left")
+            .select("prontuario_id", "veiculo_id", "data_evento",
+                    F.when(F.col("data_evento").isNotNull() & F.col("veiculo_id").isNotNull(),
+                           F.col("last")).alias("last"))
+            .select("prontuario_id", "veiculo_id", "data_evento",
+                    F.col("last.locacao_id").alias("locacao_id"),
+                    F.col("last.cliente_id").alias("cliente_id"),
+                    days_between(F.col("last.devolucao_real"),
+                                 F.col("data_evento").cast("timestamp_ntz"))
+                    .alias("dias_apos_devolucao")))
 
 
 DELIVERY = "Entrega"
