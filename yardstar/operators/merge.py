@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from yardstar.operators.keys import assign_surrogate_keys, max_key
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition on ``keys`` where NULL matches NULL: a key part that
+    is NULL (a customer without person type) is still a key."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 class DuplicateKeyError(ValueError):
     """A merge batch holds a key more than once."""
 
@@ -43,18 +53,18 @@ def upsert_scd1(existing: DataFrame | None, batch: DataFrame, keys: list[str],
     base = max_key(existing, sk_col)
     e = existing.withColumn("_in_e", F.lit(True))
     b = batch.withColumn("_in_b", F.lit(True))
-    joined = e.alias("e").join(b.alias("b"), list(keys), "full_outer")
+    joined = e.alias("e").join(b.alias("b"), _null_safe(e, b, keys), "full_outer")
     in_e = F.col("_in_e").isNotNull()
     in_b = F.col("_in_b").isNotNull()
     attrs = [c for c in out_cols if c not in keys and c != sk_col]
-    merged_cols = [F.col(f"e.{sk_col}").alias(sk_col)] + [F.col(k) for k in keys]
+    merged_cols = [F.col(f"e.{sk_col}").alias(sk_col)] + [F.col(f"e.{k}").alias(k) for k in keys]
     for c in attrs:
         if c in update_cols:
             merged_cols.append(F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"e.{c}")).alias(c))
         else:
             merged_cols.append(F.col(f"e.{c}").alias(c))
     kept = joined.filter(in_e).select(*merged_cols)
-    fresh = joined.filter(~in_e).select(*[F.col(k) for k in keys],
+    fresh = joined.filter(~in_e).select(*[F.col(f"b.{k}").alias(k) for k in keys],
                                         *[F.col(f"b.{c}").alias(c) for c in attrs])
     fresh = assign_surrogate_keys(fresh, sk_col, order_by=list(keys), start_after=base)
     return kept.unionByName(fresh.select(*out_cols))
@@ -73,7 +83,11 @@ def insert_if_absent(existing: DataFrame | None, batch: DataFrame, keys: list[st
     ``batch`` must already hold one row per key. With ``sk_col``, the new
     rows get surrogate keys above the existing maximum.
     """
-    new = batch if existing is None else batch.join(existing.select(*keys), keys, "left_anti")
+    if existing is None:
+        new = batch
+    else:
+        known = existing.select(*keys)
+        new = batch.join(known, _null_safe(batch, known, keys), "left_anti")
     if sk_col:
         base = max_key(existing, sk_col) if existing is not None else 0
         new = assign_surrogate_keys(new, sk_col, order_by=list(keys), start_after=base)

@@ -157,7 +157,7 @@ def holding_periods(rentals: DataFrame, as_of=AS_OF) -> DataFrame:
             .filter(F.col("fim") > F.col("inicio")))
 
 
-BUCKET_DAYS = 7
+BUCKET_DAYS = 1
 
 
 def _bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:

@@ -75,3 +75,82 @@ def surrogate_key_stability(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("veiculo_id_oltp",
                     F.when(F.col("_first"), F.lit(1)).otherwise(F.lit(2)).alias("lote"),
                     "sk_veiculo"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+_ATTRS = ", ".join(CUSTOMER_ATTRS)
+_CHANGED = " OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in CUSTOMER_ATTRS)
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+WITH per AS (SELECT * FROM clientes QUALIFY row_number() OVER
+             (PARTITION BY cliente_id, extraido_em ORDER BY empresa_id) = 1),
+marked AS (SELECT *, (lag(extraido_em) OVER w IS NULL) OR {_CHANGED} AS novo FROM per
+           WINDOW w AS (PARTITION BY cliente_id ORDER BY extraido_em)),
+starts AS (SELECT * FROM marked WHERE novo)
+SELECT cliente_id, extraido_em AS valido_de,
+       lead(extraido_em) OVER (PARTITION BY cliente_id ORDER BY extraido_em) AS valido_ate,
+       lead(extraido_em) OVER (PARTITION BY cliente_id ORDER BY extraido_em) IS NULL AS atual,
+       {_ATTRS}
+FROM starts
+"""
+
+
+def _pairs_sql(where: str) -> str:
+    return f"""
+SELECT cliente_id, tipo_pessoa, nome_completo, cpf_cnpj, email, telefone,
+       endereco_cidade, endereco_estado, data_cadastro
+FROM (SELECT * FROM clientes {where}
+      QUALIFY row_number() OVER (PARTITION BY cliente_id, empresa_id ORDER BY extraido_em DESC) = 1)
+QUALIFY row_number() OVER (PARTITION BY cliente_id, tipo_pessoa
+                           ORDER BY extraido_em DESC, empresa_id) = 1"""
+
+
+UPSERT_CUSTOMER_DIMENSION_SQL = f"""
+WITH b1 AS ({_pairs_sql(f"WHERE extraido_em < TIMESTAMP '{FIRST_BATCH_CUTOFF}'")}),
+b2 AS ({_pairs_sql("")}),
+k1 AS (SELECT cliente_id, tipo_pessoa,
+              row_number() OVER (ORDER BY cliente_id NULLS FIRST, tipo_pessoa NULLS FIRST) AS sk
+       FROM b1),
+n1 AS (SELECT count(*) AS n FROM b1),
+k2 AS (SELECT b2.cliente_id, b2.tipo_pessoa, (SELECT n FROM n1) + row_number() OVER
+              (ORDER BY b2.cliente_id NULLS FIRST, b2.tipo_pessoa NULLS FIRST) AS sk
+       FROM b2 ANTI JOIN b1 ON b1.cliente_id = b2.cliente_id
+            AND b1.tipo_pessoa IS NOT DISTINCT FROM b2.tipo_pessoa),
+keys AS (SELECT * FROM k1 UNION ALL SELECT * FROM k2)
+SELECT k.sk AS sk_cliente, k.cliente_id AS cliente_id_oltp,
+       CASE WHEN b2.cliente_id IS NOT NULL THEN b2.nome_completo ELSE b1.nome_completo END AS nome_completo,
+       CASE WHEN b1.cliente_id IS NOT NULL THEN b1.cpf_cnpj ELSE b2.cpf_cnpj END AS cpf_cnpj,
+       k.tipo_pessoa,
+       CASE WHEN b2.cliente_id IS NOT NULL THEN b2.email ELSE b1.email END AS email,
+       CASE WHEN b2.cliente_id IS NOT NULL THEN b2.telefone ELSE b1.telefone END AS telefone,
+       CASE WHEN b2.cliente_id IS NOT NULL THEN b2.endereco_cidade ELSE b1.endereco_cidade END AS cidade_cliente,
+       CASE WHEN b2.cliente_id IS NOT NULL THEN b2.endereco_estado ELSE b1.endereco_estado END AS estado_cliente,
+       CASE WHEN b2.cliente_id IS NOT NULL THEN b2.data_cadastro ELSE b1.data_cadastro END AS data_cadastro
+FROM keys k
+LEFT JOIN b1 ON b1.cliente_id = k.cliente_id AND b1.tipo_pessoa IS NOT DISTINCT FROM k.tipo_pessoa
+LEFT JOIN b2 ON b2.cliente_id = k.cliente_id AND b2.tipo_pessoa IS NOT DISTINCT FROM k.tipo_pessoa
+"""
+
+
+def _vehicles_sql(where: str) -> str:
+    return f"""
+SELECT v.veiculo_id FROM
+  (SELECT * FROM (SELECT * FROM veiculos {where}
+                  QUALIFY row_number() OVER (PARTITION BY veiculo_id, empresa_id
+                                             ORDER BY extraido_em DESC) = 1)
+   QUALIFY row_number() OVER (PARTITION BY veiculo_id ORDER BY extraido_em DESC, empresa_id) = 1) v
+JOIN (SELECT DISTINCT grupo_id, empresa_id FROM grupos_veiculos {where}) g
+  ON v.grupo_id = g.grupo_id AND v.empresa_id = g.empresa_id"""
+
+
+SURROGATE_KEY_STABILITY_SQL = f"""
+WITH b1 AS ({_vehicles_sql(f"WHERE extraido_em < TIMESTAMP '{FIRST_BATCH_CUTOFF}'")}),
+b2 AS ({_vehicles_sql("")}),
+k1 AS (SELECT veiculo_id, 1 AS lote, row_number() OVER (ORDER BY veiculo_id) AS sk FROM b1),
+k2 AS (SELECT veiculo_id, 2 AS lote,
+              (SELECT count(*) FROM b1) + row_number() OVER (ORDER BY veiculo_id) AS sk
+       FROM b2 WHERE veiculo_id NOT IN (SELECT veiculo_id FROM b1))
+SELECT veiculo_id AS veiculo_id_oltp, lote, sk AS sk_veiculo FROM k1
+UNION ALL SELECT veiculo_id, lote, sk FROM k2
+"""

@@ -162,3 +162,34 @@ def rerun_unchanged_load(spark: SparkSession, source_dir: str) -> DataFrame:
         rows.append((t, before[t].count(), after.count(), changed))
     return spark.createDataFrame(
         rows, "tabela string, linhas_antes bigint, linhas_depois bigint, linhas_alteradas bigint")
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+def _warehouse_full_load_sql() -> str:
+    from yardstar.operators.snapshot import current_rows_sql, snapshot_sql
+    from yardstar.plans import dimensions as d
+    from yardstar.plans import facts as f
+    s = lambda t, k: snapshot_sql(t, k)
+    moves = (f"(SELECT * FROM {current_rows_sql('locacoes', 'locacao_id')} "
+             f"WHERE devolucao_real IS NOT NULL AND patio_devolucao_id IS NOT NULL)")
+    parts = [
+        ("Dim_Cliente", d.DIM_CUSTOMER_SQL,
+         f"SELECT DISTINCT cliente_id, tipo_pessoa FROM {s('clientes', 'cliente_id')}"),
+        ("Dim_Motorista", d.DIM_DRIVER_SQL, f"SELECT DISTINCT motorista_id FROM motoristas"),
+        ("Dim_Patio", d.DIM_YARD_SQL, "SELECT DISTINCT patio_id FROM patios"),
+        ("Dim_Veiculo", d.DIM_VEHICLE_SQL, "SELECT DISTINCT veiculo_id FROM veiculos"),
+        ("Fato_Locacao", f.FACT_RENTAL_SQL, "SELECT DISTINCT locacao_id FROM locacoes"),
+        ("Fato_Reserva", f.FACT_RESERVATION_SQL, "SELECT DISTINCT reserva_id FROM reservas"),
+        ("Fato_Movimentacao_Patio", f.FACT_YARD_MOVEMENT_SQL, f"SELECT locacao_id FROM {moves}"),
+    ]
+    first = ("SELECT 'Dim_Tempo' AS tabela, "
+             f"CAST(DATE '{DEFAULT_SETTINGS.calendar_end}' - DATE '{DEFAULT_SETTINGS.calendar_start}'"
+             " + 1 AS BIGINT) AS linhas, CAST(0 AS BIGINT) AS rejeitadas")
+    rest = [f"SELECT '{name}', (SELECT count(*) FROM ({table})), "
+            f"(SELECT count(*) FROM ({cand})) - (SELECT count(*) FROM ({table}))"
+            for name, table, cand in parts]
+    return "\nUNION ALL\n".join([first] + rest)
+
+
+WAREHOUSE_FULL_LOAD_SQL = _warehouse_full_load_sql()
