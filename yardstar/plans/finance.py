@@ -20,7 +20,8 @@ MONEY_SUM = "decimal(20,2)"
 
 
 def _closed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current(spark, source_dir, "locacoes").filter(
+    return current(spark, source_dir, "locacoes",
+                   ["devolucao_real", "valor_final", "veiculo_id", "cliente_id"]).filter(
         F.col("devolucao_real").isNotNull() & F.col("valor_final").isNotNull())
 
 
@@ -36,9 +37,9 @@ def revenue_by_month_company_class(spark: SparkSession, source_dir: str) -> Data
 
 def invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed rentals whose invoices do not add up to the final amount."""
-    rentals = current(spark, source_dir, "locacoes").filter(F.col("valor_final").isNotNull()) \
-        .select("locacao_id", "valor_final")
-    invoices = (current(spark, source_dir, "cobrancas")
+    rentals = current(spark, source_dir, "locacoes", ["valor_final"]) \
+        .filter(F.col("valor_final").isNotNull()).select("locacao_id", "valor_final")
+    invoices = (current(spark, source_dir, "cobrancas", ["locacao_id", "valor"])
                 .groupBy("locacao_id")
                 .agg(F.sum("valor").cast(MONEY_SUM).alias("valor_faturado"),
                      F.count(F.lit(1)).alias("n_cobrancas")))
@@ -56,7 +57,8 @@ AGING_BUCKETS = [(30, "001-030"), (60, "031-060"), (90, "061-090")]
 def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unpaid invoices per company, bucketed by days past due at as_of."""
     as_of_date = F.lit(DEFAULT_SETTINGS.as_of.date())
-    inv = current(spark, source_dir, "cobrancas").filter(F.col("pago_em").isNull())
+    inv = current(spark, source_dir, "cobrancas", ["pago_em", "vencimento", "valor"]) \
+        .filter(F.col("pago_em").isNull())
     due = F.col("vencimento")
     late = F.datediff(as_of_date, due)
     faixa = F.when(due.isNull(), F.lit("sem_vencimento")).when(due >= as_of_date, F.lit("a_vencer"))
@@ -70,7 +72,8 @@ def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def maintenance_cost_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintenance events and their cost per class name and event type."""
-    m = current(spark, source_dir, "prontuarios_veiculos").join(
+    m = current(spark, source_dir, "prontuarios_veiculos",
+                ["veiculo_id", "tipo_evento", "custo_evento"]).join(
         vehicle_class(spark, source_dir), "veiculo_id", "left")
     return (m.groupBy("grupo_veiculo", "tipo_evento")
             .agg(F.count(F.lit(1)).alias("eventos"),
@@ -89,7 +92,7 @@ def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     not ranked in one task: first within (company, hash bucket of the
     customer), keeping ten per bucket, then within the company over at most
     ``TOP_SALT * 10`` candidates."""
-    r = current(spark, source_dir, "locacoes").filter(
+    r = current(spark, source_dir, "locacoes", ["cliente_id", "valor_final"]).filter(
         F.col("cliente_id").isNotNull() & F.col("valor_final").isNotNull())
     per = r.groupBy(C, "cliente_id").agg(F.sum("valor_final").cast(MONEY_SUM).alias("receita"),
                                          F.count(F.lit(1)).alias("locacoes"))

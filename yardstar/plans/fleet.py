@@ -26,10 +26,25 @@ C = schemas.COMPANY
 AVAILABLE = "Disponível"
 
 
-def current(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Current row of every id of a feed."""
-    snap = snapshot(read_feed(spark, source_dir, table), table)
-    return current_rows(snap, schemas.key_of(table))
+def current(spark: SparkSession, source_dir: str, table: str,
+            cols: list[str] | None = None) -> DataFrame:
+    """Current row of every id of a feed, with only ``cols`` (plus the id,
+    company and extract time) read from storage when given. Choosing the
+    latest version depends on those three columns only, so projecting first
+    is exact and keeps long text columns out of the scan."""
+    feed = read_feed(spark, source_dir, table)
+    if cols is not None:
+        keep = [schemas.key_of(table), C, schemas.EXTRACTED]
+        feed = feed.select(*keep, *[c for c in cols if c not in keep])
+    return current_rows(snapshot(feed, table), schemas.key_of(table))
+
+
+def class_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every vehicle class per company: (grupo_id,
+    empresa_id, nome_grupo)."""
+    feed = read_feed(spark, source_dir, "grupos_veiculos").select(
+        "grupo_id", C, schemas.EXTRACTED, "nome_grupo")
+    return snapshot(feed, "grupos_veiculos")
 
 
 def returned_moves(rentals: DataFrame) -> DataFrame:
@@ -40,8 +55,8 @@ def returned_moves(rentals: DataFrame) -> DataFrame:
 def vehicle_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """(veiculo_id, grupo_veiculo): the class name of each vehicle's current
     row, matched within the vehicle's company."""
-    veh = current(spark, source_dir, "veiculos").select("veiculo_id", "grupo_id", C)
-    classes = snapshot(read_feed(spark, source_dir, "grupos_veiculos"), "grupos_veiculos") \
+    veh = current(spark, source_dir, "veiculos", ["grupo_id"]).select("veiculo_id", "grupo_id", C)
+    classes = class_versions(spark, source_dir) \
         .select("grupo_id", C, F.col("nome_grupo").alias("grupo_veiculo"))
     return veh.join(classes, ["grupo_id", C], "left").select("veiculo_id", "grupo_veiculo")
 
@@ -50,7 +65,7 @@ def vehicle_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transition_matrix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yard-to-yard transition shares per month of return."""
-    moves = returned_moves(current(spark, source_dir, "locacoes"))
+    moves = returned_moves(current(spark, source_dir, "locacoes", ["patio_retirada_id", "patio_devolucao_id", "devolucao_real"]))
     pairs = (moves.groupBy(month_start("devolucao_real").alias("mes"),
                            F.col("patio_retirada_id").alias("patio_origem"),
                            F.col("patio_devolucao_id").alias("patio_destino"))
@@ -62,21 +77,27 @@ def transition_matrix_by_month(spark: SparkSession, source_dir: str) -> DataFram
 
 def yard_net_flow_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily pickups, returns and net balance per yard."""
-    r = current(spark, source_dir, "locacoes")
-    out = r.select(F.col("retirada_real").cast("date").alias("dia"),
-                   F.col("patio_retirada_id").alias("patio_id"),
-                   F.lit(1).alias("s"), F.lit(0).alias("c"))
-    back = returned_moves(r).select(F.col("devolucao_real").cast("date").alias("dia"),
-                                    F.col("patio_devolucao_id").alias("patio_id"),
-                                    F.lit(0).alias("s"), F.lit(1).alias("c"))
-    return (out.unionByName(back).groupBy("dia", "patio_id")
+    r = current(spark, source_dir, "locacoes",
+                ["retirada_real", "patio_retirada_id", "devolucao_real", "patio_devolucao_id"])
+    # One pass: every rental yields its pickup and, when returned to a
+    # known yard, its return.
+    pickup = F.struct(F.col("retirada_real").cast("date").alias("dia"),
+                      F.col("patio_retirada_id").alias("patio_id"),
+                      F.lit(1).alias("s"), F.lit(0).alias("c"))
+    back = F.when(F.col("devolucao_real").isNotNull() & F.col("patio_devolucao_id").isNotNull(),
+                  F.struct(F.col("devolucao_real").cast("date").alias("dia"),
+                           F.col("patio_devolucao_id").alias("patio_id"),
+                           F.lit(0).alias("s"), F.lit(1).alias("c")))
+    events = r.select(F.explode(F.filter(F.array(pickup, back), lambda x: x.isNotNull()))
+                      .alias("e")).select("e.*")
+    return (events.groupBy("dia", "patio_id")
             .agg(F.sum("s").cast("bigint").alias("saidas"), F.sum("c").cast("bigint").alias("chegadas"))
             .withColumn("saldo", F.col("chegadas") - F.col("saidas")))
 
 
 def yard_company_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the companies sharing a yard split its pickups."""
-    r = current(spark, source_dir, "locacoes")
+    r = current(spark, source_dir, "locacoes", ["patio_retirada_id"])
     per = r.groupBy("patio_retirada_id", C).agg(F.count(F.lit(1)).alias("locacoes"))
     total = F.sum("locacoes").over(Window.partitionBy("patio_retirada_id"))
     return per.withColumn("participacao", F.col("locacoes") / total)
@@ -84,8 +105,10 @@ def yard_company_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_yard_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spaces, occupied spaces and vehicles assigned to a space, per yard."""
-    spaces = current(spark, source_dir, "vagas").select("vaga_id", "patio_id", "ocupada")
-    veh = current(spark, source_dir, "veiculos").select("vaga_atual_id", "situacao")
+    spaces = current(spark, source_dir, "vagas", ["patio_id", "ocupada"]) \
+        .select("vaga_id", "patio_id", "ocupada")
+    veh = current(spark, source_dir, "veiculos", ["vaga_atual_id", "situacao"]) \
+        .select("vaga_atual_id", "situacao")
     per_yard = spaces.groupBy("patio_id").agg(
         F.count(F.lit(1)).alias("total_vagas"),
         F.count(F.when(F.col("ocupada"), F.lit(1))).alias("vagas_ocupadas"))
@@ -123,7 +146,7 @@ def _vehicle_sequence(rentals: DataFrame) -> DataFrame:
 def unrecorded_vehicle_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicles picked up at a yard other than where the previous rental
     returned them."""
-    seq = _vehicle_sequence(current(spark, source_dir, "locacoes"))
+    seq = _vehicle_sequence(current(spark, source_dir, "locacoes", ["veiculo_id", "retirada_real", "devolucao_real", "patio_retirada_id", "patio_devolucao_id"]))
     moved = seq.filter(F.col("next_id").isNotNull() & F.col("patio_devolucao_id").isNotNull()
                        & ~F.col("next_yard").eqNullSafe(F.col("patio_devolucao_id")))
     return moved.select(
@@ -137,7 +160,7 @@ def unrecorded_vehicle_transfers(spark: SparkSession, source_dir: str) -> DataFr
 def vehicle_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vehicle: rentals, gaps between a return and the next pickup,
     their mean and maximum in days."""
-    seq = _vehicle_sequence(current(spark, source_dir, "locacoes"))
+    seq = _vehicle_sequence(current(spark, source_dir, "locacoes", ["veiculo_id", "retirada_real", "devolucao_real", "patio_retirada_id", "patio_devolucao_id"]))
     gap = F.when(F.col("next_id").isNotNull() & F.col("devolucao_real").isNotNull(),
                  days_between("devolucao_real", "next_pickup"))
     return (seq.withColumn("gap", gap).groupBy("veiculo_id").agg(
@@ -192,7 +215,9 @@ def overlapping_pairs(periods: DataFrame, bucket_days: int = BUCKET_DAYS) -> Dat
 
 def overlapping_vehicle_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Double bookings: pairs of rentals holding the same vehicle at once."""
-    periods = holding_periods(current(spark, source_dir, "locacoes"), DEFAULT_SETTINGS.as_of)
+    periods = holding_periods(current(spark, source_dir, "locacoes",
+                                      ["veiculo_id", "retirada_real", "devolucao_real"]),
+                              DEFAULT_SETTINGS.as_of)
     return overlapping_pairs(periods)
 
 
@@ -202,8 +227,9 @@ UTILISATION_LAST_MONTH = "2025-06-01"
 
 def fleet_utilization_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly share of vehicle-days each company's fleet spends rented."""
-    veh = current(spark, source_dir, "veiculos").select("veiculo_id", C)
-    rentals = current(spark, source_dir, "locacoes").drop(C)
+    veh = current(spark, source_dir, "veiculos", []).select("veiculo_id", C)
+    rentals = current(spark, source_dir, "locacoes",
+                      ["veiculo_id", "retirada_real", "devolucao_real"]).drop(C)
     periods = holding_periods(rentals.join(veh, "veiculo_id"), DEFAULT_SETTINGS.as_of)
     first = F.to_date(F.lit(UTILISATION_FIRST_MONTH))
     last = F.to_date(F.lit(UTILISATION_LAST_MONTH))
@@ -231,7 +257,8 @@ def fleet_utilization_monthly(spark: SparkSession, source_dir: str) -> DataFrame
 def overdue_open_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals still open after their due time, with days overdue."""
     as_of = ts_literal(DEFAULT_SETTINGS.as_of)
-    r = current(spark, source_dir, "locacoes")
+    r = current(spark, source_dir, "locacoes", ["cliente_id", "veiculo_id", "patio_retirada_id",
+                                                "devolucao_prevista", "devolucao_real"])
     return (r.filter(F.col("devolucao_real").isNull() & (F.col("devolucao_prevista") < as_of))
             .select("locacao_id", C, "cliente_id", "veiculo_id", "patio_retirada_id",
                     "devolucao_prevista",
@@ -244,7 +271,9 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 def late_return_rate_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of returned rentals brought back more than an hour late, per
     class name and pickup yard."""
-    r = current(spark, source_dir, "locacoes").filter(F.col("devolucao_real").isNotNull())
+    r = current(spark, source_dir, "locacoes", ["veiculo_id", "patio_retirada_id",
+                                                "devolucao_real", "devolucao_prevista"]) \
+        .filter(F.col("devolucao_real").isNotNull())
     late = F.col("devolucao_real") > F.col("devolucao_prevista") + F.expr(LATE_AFTER)
     joined = r.join(vehicle_class(spark, source_dir), "veiculo_id", "left")
     return (joined.groupBy("grupo_veiculo", "patio_retirada_id")
@@ -255,9 +284,10 @@ def late_return_rate_by_class(spark: SparkSession, source_dir: str) -> DataFrame
 
 def expired_license_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals whose driver's licence had expired before the pickup date."""
-    r = current(spark, source_dir, "locacoes").select("locacao_id", "motorista_id",
-                                                      "retirada_real")
-    d = current(spark, source_dir, "motoristas").select("motorista_id", "cnh_validade")
+    r = current(spark, source_dir, "locacoes", ["motorista_id", "retirada_real"]) \
+        .select("locacao_id", "motorista_id", "retirada_real")
+    d = current(spark, source_dir, "motoristas", ["cnh_validade"]) \
+        .select("motorista_id", "cnh_validade")
     return (r.join(d, "motorista_id")
             .filter(F.col("cnh_validade") < F.col("retirada_real").cast("date"))
             .select("locacao_id", "motorista_id", "cnh_validade", "retirada_real"))
@@ -269,8 +299,10 @@ CANCELLED = "Cancelada"
 def reservation_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup yard and month: reservations, converted and cancelled."""
     as_of = ts_literal(DEFAULT_SETTINGS.as_of)
-    res = current(spark, source_dir, "reservas").filter(F.col("retirada_prevista") < as_of)
-    used = (current(spark, source_dir, "locacoes").filter(F.col("reserva_id").isNotNull())
+    res = current(spark, source_dir, "reservas",
+                  ["patio_retirada_id", "retirada_prevista", "situacao_reserva"]) \
+        .filter(F.col("retirada_prevista") < as_of)
+    used = (current(spark, source_dir, "locacoes", ["reserva_id"]).filter(F.col("reserva_id").isNotNull())
             .select("reserva_id").distinct().withColumn("_conv", F.lit(1)))
     joined = res.join(used, "reserva_id", "left")
     return (joined.groupBy("patio_retirada_id", month_start("retirada_prevista").alias("mes"))
@@ -293,10 +325,12 @@ def damage_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     Rentals are first reduced to the last one per (vehicle, pickup day), a
     partial aggregation; the as-of step then runs per vehicle over at most
     one row per day, so no vehicle's full history is gathered in one task."""
-    dmg = (current(spark, source_dir, "prontuarios_veiculos")
+    dmg = (current(spark, source_dir, "prontuarios_veiculos",
+                   ["veiculo_id", "data_evento", "tipo_evento"])
            .filter(F.col("tipo_evento") == DAMAGE)
            .select("prontuario_id", "veiculo_id", "data_evento"))
-    rentals = current(spark, source_dir, "locacoes").filter(
+    rentals = current(spark, source_dir, "locacoes",
+                      ["veiculo_id", "retirada_real", "cliente_id", "devolucao_real"]).filter(
         F.col("veiculo_id").isNotNull() & F.col("retirada_real").isNotNull())
     rental_type = "struct<locacao_id:bigint,cliente_id:bigint,devolucao_real:timestamp_ntz>"
     daily = (rentals.groupBy("veiculo_id", F.col("retirada_real").cast("date").alias("dia"))
@@ -354,10 +388,12 @@ def _has_photo(rentals: DataFrame, photos: DataFrame, ts_col: str, flag: str) ->
 def photo_coverage_of_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per company: closed rentals with a delivery photo near pickup and a
     return photo near return."""
-    rentals = (current(spark, source_dir, "locacoes")
+    rentals = (current(spark, source_dir, "locacoes",
+                       ["veiculo_id", "retirada_real", "devolucao_real"])
                .filter(F.col("devolucao_real").isNotNull())
                .select("locacao_id", "veiculo_id", C, "retirada_real", "devolucao_real"))
-    photos = current(spark, source_dir, "fotos_veiculos").filter(
+    photos = current(spark, source_dir, "fotos_veiculos",
+                     ["veiculo_id", "finalidade", "enviado_em"]).filter(
         F.col("enviado_em").isNotNull() & F.col("veiculo_id").isNotNull())
     flagged = _has_photo(rentals, photos.filter(F.col("finalidade") == DELIVERY),
                          "retirada_real", "com_e")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from yardstar.plans.fleet import current, returned_moves
 
+MOVE_COLS = ["patio_retirada_id", "patio_devolucao_id", "devolucao_real"]
 STEPS = 10
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 10_000
@@ -106,9 +107,9 @@ def stationary(rentals: DataFrame, tol: float = TOLERANCE,
 
 def multi_step_yard_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the fleet drifts: yard distribution after k = 0..10 steps."""
-    return multi_step(current(spark, source_dir, "locacoes"))
+    return multi_step(current(spark, source_dir, "locacoes", MOVE_COLS))
 
 
 def stationary_yard_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long-run share of the fleet at each yard."""
-    return stationary(current(spark, source_dir, "locacoes"))
+    return stationary(current(spark, source_dir, "locacoes", MOVE_COLS))

@@ -32,8 +32,10 @@ def _split_ts(value: dt.datetime):
 def pickup_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals with what is known at pickup: company, yard, class, customer
     type, planned duration, price and pickup calendar position."""
-    r = current(spark, source_dir, "locacoes")
-    cust = current(spark, source_dir, "clientes").select(
+    r = current(spark, source_dir, "locacoes",
+                ["patio_retirada_id", "retirada_real", "devolucao_prevista", "devolucao_real",
+                 "patio_devolucao_id", "cliente_id", "veiculo_id", "valor_previsto", "reserva_id"])
+    cust = current(spark, source_dir, "clientes", ["tipo_pessoa"]).select(
         F.col("cliente_id"), F.col("tipo_pessoa").alias("tipo_cliente"))
     return (r.join(vehicle_class(spark, source_dir), "veiculo_id", "left")
             .join(cust, "cliente_id", "left")
@@ -85,8 +87,9 @@ def return_yard_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict the return yard: the most frequent return yard of the same
     pickup yard and company in rentals picked up before 2025, then of the
     pickup yard alone, else the pickup yard itself."""
-    r = current(spark, source_dir, "locacoes").filter(
-        F.col("devolucao_real").isNotNull() & F.col("patio_devolucao_id").isNotNull())
+    r = current(spark, source_dir, "locacoes",
+                ["devolucao_real", "patio_devolucao_id", "patio_retirada_id", "retirada_real"]) \
+        .filter(F.col("devolucao_real").isNotNull() & F.col("patio_devolucao_id").isNotNull())
     train = r.filter(F.col("retirada_real") < _split_ts(SPLIT))
     test = r.filter(F.col("retirada_real") >= _split_ts(SPLIT))
 
@@ -114,7 +117,7 @@ def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     Each yard's daily pickup rate over the 91 days before June is scaled by
     a seasonal factor pooled over all yards from earlier years: the ratio of
     June's daily rate to the daily rate of the 91 days before it."""
-    r = current(spark, source_dir, "locacoes").filter(
+    r = current(spark, source_dir, "locacoes", ["retirada_real", "patio_retirada_id"]).filter(
         F.col("retirada_real") < F.lit(FORECAST_START).cast("timestamp_ntz"))
     day = F.col("retirada_real").cast("date")
     recent_from = FORECAST_START - dt.timedelta(days=HISTORY_DAYS)
@@ -145,7 +148,9 @@ SEGMENTS = 5
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """K-means segments of customers by rental frequency, spend, mean
     duration and how concentrated they are on their preferred yard."""
-    r = current(spark, source_dir, "locacoes").filter(F.col("cliente_id").isNotNull())
+    r = current(spark, source_dir, "locacoes",
+                ["cliente_id", "patio_retirada_id", "valor_final", "retirada_real",
+                 "devolucao_real"]).filter(F.col("cliente_id").isNotNull())
     per_yard = r.groupBy("cliente_id", "patio_retirada_id").count()
     top = per_yard.groupBy("cliente_id").agg(F.max("count").alias("_top"),
                                              F.sum("count").alias("_n"))

@@ -23,7 +23,8 @@ HEAVY_SHARE = 0.01
 
 def approx_distinct_customers_by_yard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate number of distinct customers who picked up at each yard."""
-    r = current(spark, source_dir, "locacoes").filter(F.col("cliente_id").isNotNull())
+    r = current(spark, source_dir, "locacoes", ["cliente_id", "patio_retirada_id"]) \
+        .filter(F.col("cliente_id").isNotNull())
     return r.groupBy("patio_retirada_id").agg(
         F.approx_count_distinct("cliente_id", DISTINCT_RSD).cast("double").alias("clientes_aprox"))
 
@@ -31,7 +32,8 @@ def approx_distinct_customers_by_yard(spark: SparkSession, source_dir: str) -> D
 def approx_rental_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of rental duration in
     days per pickup yard."""
-    r = current(spark, source_dir, "locacoes").filter(
+    r = current(spark, source_dir, "locacoes",
+                ["retirada_real", "devolucao_real", "patio_retirada_id"]).filter(
         F.col("devolucao_real") > F.col("retirada_real"))
     q = F.percentile_approx(days_between_double("retirada_real", "devolucao_real"),
                             [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
@@ -47,7 +49,8 @@ def approx_top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     map-side partial aggregation already shrinks every task to at most that
     many rows; counting them exactly is cheaper than a sketch and has no
     error, which satisfies any approximation bound."""
-    moves = returned_moves(current(spark, source_dir, "locacoes"))
+    moves = returned_moves(current(spark, source_dir, "locacoes",
+                                   ["patio_retirada_id", "patio_devolucao_id", "devolucao_real"]))
     pairs = moves.groupBy(F.col("patio_retirada_id").alias("patio_origem"),
                           F.col("patio_devolucao_id").alias("patio_destino")) \
         .agg(F.count(F.lit(1)).cast("double").alias("movimentos_aprox"))

@@ -48,9 +48,13 @@ class StarBuild:
         if source_dir is not None:
             ensure_checkpoint_dir(spark, warehouse_root(spark, source_dir))
 
+    # Feed columns no dimension or fact uses; they are not read.
+    UNUSED = {"locacoes": ["protecoes_extras"], "patios": ["criado_em"]}
+
     def staged(self, table: str) -> DataFrame:
         if table not in self._staged:
-            self._staged[table] = snapshot(read_feed(self.spark, self.source_dir, table), table)
+            feed = read_feed(self.spark, self.source_dir, table).drop(*self.UNUSED.get(table, []))
+            self._staged[table] = snapshot(feed, table)
         return self._staged[table]
 
     # dimensions
