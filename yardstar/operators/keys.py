@@ -26,8 +26,11 @@ def assign_surrogate_keys(df: DataFrame, sk_col: str, order_by: list[str] | None
     table; without it the order is arbitrary but still unique and dense.
     """
     if order_by:
-        n = partitions or _partitions(df)
-        shaped = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        # Without an explicit count, adaptive execution sizes the range
+        # partitions from the data (a small dimension becomes one partition).
+        ranged = (df.repartitionByRange(partitions, *order_by) if partitions
+                  else df.repartitionByRange(*order_by))
+        shaped = ranged.sortWithinPartitions(*order_by)
     else:
         shaped = df
     fixed = shaped.checkpoint(eager=True)

@@ -21,7 +21,7 @@ from yardstar.operators.snapshot import current_rows
 from yardstar.plans import reports as rep
 from yardstar.plans.staging import stage_all
 from yardstar.plans.star import DIM_TABLES, FACT_TABLES, StarBuild
-from yardstar.warehouse import DW, REJECTS, REPORTS, STAGING, Warehouse
+from yardstar.warehouse import DW, REJECTS, REPORTS, STAGING, Warehouse, run_together
 
 WAREHOUSE_TABLES = DIM_TABLES + FACT_TABLES
 LOAD_SUMMARY = T.StructType([T.StructField("tabela", T.StringType()),
@@ -78,12 +78,12 @@ def full_load(wh: Warehouse) -> DataFrame:
     stage_all(wh)
     staged = {t: wh.read(STAGING, t) for t in schemas.FEED_ORDER}
     b = StarBuild(wh.spark, settings=wh.settings, staged=staged, existing=_existing(wh))
-    wh.publish(b.calendar, DW, "Dim_Tempo")
     # Dimensions first (drivers need customers), then facts against the
-    # published dimensions.
-    published = {}
-    for name in ["Dim_Cliente", "Dim_Patio", "Dim_Veiculo"]:
-        published[name] = wh.publish(b.table(name), DW, name)
+    # published dimensions; tables of one step are written together.
+    published = run_together({name: (lambda name=name: wh.publish(b.table(name), DW, name))
+                              for name in ["Dim_Tempo", "Dim_Cliente", "Dim_Patio",
+                                           "Dim_Veiculo"]})
+    published.pop("Dim_Tempo")
     b2 = StarBuild(wh.spark, settings=wh.settings, staged=staged,
                    existing=_existing(wh))
     b2.customer = published["Dim_Cliente"]
@@ -91,11 +91,13 @@ def full_load(wh: Warehouse) -> DataFrame:
     b2.vehicle = published["Dim_Veiculo"]
     published["Dim_Motorista"] = wh.publish(b2.driver, DW, "Dim_Motorista")
     b2.driver = published["Dim_Motorista"]
-    for name in FACT_TABLES:
-        published[name] = wh.publish(b2.table(name), DW, name)
     rejects = (b2.rejects.select(F.col("fato").alias("tabela"), "id", "motivo")
                .unionByName(_dimension_rejects(b2)))
-    wh.publish(rejects, REJECTS, "load_rejects")
+    jobs = {name: (lambda name=name: wh.publish(b2.table(name), DW, name))
+            for name in FACT_TABLES}
+    jobs["load_rejects"] = lambda: wh.publish(rejects, REJECTS, "load_rejects")
+    done = run_together(jobs)
+    published.update({name: done[name] for name in FACT_TABLES})
     candidates = _candidate_counts(wh)
     loaded = _counts({"Dim_Tempo": wh.read(DW, "Dim_Tempo"), **published})
     rows = [("Dim_Tempo", loaded["Dim_Tempo"], 0)]
@@ -134,7 +136,8 @@ def publish_all_reports(wh: Warehouse) -> DataFrame:
     The global sort range-partitions the rows; the written part files keep
     that order, so reading the parts in name order gives the sorted report.
     """
-    written = {name: wh.publish(df, REPORTS, name) for name, df in reports_of(wh).items()}
+    written = run_together({name: (lambda name=name, df=df: wh.publish(df, REPORTS, name))
+                            for name, df in reports_of(wh).items()})
     sizes = _counts(written)
     return wh.spark.createDataFrame([(n, sizes[n]) for n in written],
                                     "relatorio string, linhas bigint")

@@ -16,7 +16,7 @@ from yardstar import schemas
 from yardstar.operators.snapshot import current_versions, snapshot_sql
 from yardstar.sources.conform import apply_defaults, conform_text
 from yardstar.sources.feeds import read_feed
-from yardstar.warehouse import STAGING, Warehouse
+from yardstar.warehouse import STAGING, Warehouse, run_together
 
 
 def snapshot(df: DataFrame, table: str) -> DataFrame:
@@ -86,10 +86,12 @@ stage_photos = _stager("fotos_veiculos")
 def stage_all(wh: Warehouse) -> DataFrame:
     """Stage all eleven feeds; one row per (tabela, empresa_id) with rows
     read and rows staged."""
+    feeds = {t: read_feed(wh.spark, wh.source_dir, t) for t in schemas.FEED_ORDER}
+    staged_tables = run_together({t: (lambda t=t: stage_table(wh, t, feeds[t]))
+                                  for t in schemas.FEED_ORDER})
     parts = []
     for table in schemas.FEED_ORDER:
-        feed = read_feed(wh.spark, wh.source_dir, table)
-        staged = stage_table(wh, table, feed)
+        feed, staged = feeds[table], staged_tables[table]
         read_counts = feed.groupBy(schemas.COMPANY).agg(F.count(F.lit(1)).alias("linhas_lidas"))
         staged_counts = staged.groupBy(schemas.COMPANY).agg(
             F.count(F.lit(1)).alias("linhas_staged"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +50,17 @@ class Warehouse:
 
     def has(self, layer: str, name: str) -> bool:
         return store.exists(self.spark, self.path(layer, name))
+
+
+# Independent jobs of one load step (tables that do not read each other)
+# are submitted together, so small tables share the cluster instead of
+# leaving it idle between jobs.
+CONCURRENT_JOBS = 4
+
+
+def run_together(jobs: dict[str, callable], workers: int = CONCURRENT_JOBS) -> dict:
+    """Run independent Spark jobs from a few threads; results by name. An
+    error in any job is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
