@@ -97,6 +97,14 @@ class StarBuild:
                                  self.existing.get("Dim_Veiculo"),
                                  home_company=self.settings.home_company)
 
+    def prepare_dimensions(self) -> None:
+        """Build the dimensions, independent ones together (drivers need
+        customers, so they follow)."""
+        from yardstar.warehouse import run_together
+        run_together({"customer": lambda: self.customer, "yard": lambda: self.yard,
+                      "vehicle": lambda: self.vehicle})
+        self.driver
+
     @property
     def dimensions(self) -> facts_.Dimensions:
         return facts_.Dimensions(self.customer, self.driver, self.yard, self.vehicle)

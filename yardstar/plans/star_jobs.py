@@ -34,19 +34,25 @@ def build_dim_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarBuild(spark, source_dir).vehicle
 
 
+def _keyed(spark: SparkSession, source_dir: str) -> StarBuild:
+    b = StarBuild(spark, source_dir)
+    b.prepare_dimensions()
+    return b
+
+
 def build_fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental fact with planned, actual and remaining days."""
-    return StarBuild(spark, source_dir).rental
+    return _keyed(spark, source_dir).rental
 
 
 def build_fact_reservation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reservation fact linked to one vehicle standing for its class."""
-    return StarBuild(spark, source_dir).reservation
+    return _keyed(spark, source_dir).reservation
 
 
 def build_fact_yard_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yard movement fact: one row per returned rental with a return yard."""
-    return StarBuild(spark, source_dir).movement
+    return _keyed(spark, source_dir).movement
 
 
 def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
