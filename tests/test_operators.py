@@ -33,6 +33,7 @@ def test_percent_of_is_exact(spark):
 
 
 def test_yard_address_fields(spark):
+    # Made-up addresses in the shapes partner feeds use.
     rows = [("Rua A, Vila - RJ",), ("Rua B, 10, Rio - RJ",), ("Av. Beira-Mar, Vila - RJ",),
             ("Rua C, 100",), (None,)]
     df = spark.createDataFrame(rows, "a string")
@@ -55,6 +56,7 @@ def _feed(spark, rows):
 
 
 def test_current_versions_and_rows(spark):
+    # Made-up feed rows of two companies.
     rows = [(1, "a", "B", T0), (1, "a", "B", T0),            # resent copy
             (1, "b", "B", T0 + dt.timedelta(days=1)),          # later version
             (1, "c", "A", T0 + dt.timedelta(days=1)),          # same time, smaller company
@@ -75,6 +77,7 @@ def test_surrogate_keys_unique_dense_ordered(spark):
 
 
 def test_upsert_overwrites_with_nulls_and_keeps_keys(spark):
+    # Made-up dimension rows and batch; "tax" stands for a kept tax id.
     old = spark.createDataFrame([(1, 10, "x", "tax1"), (2, 20, "y", "tax2")],
                                 "sk long, id long, city string, tax string")
     batch = spark.createDataFrame([(20, None, "new"), (30, "z", "tax3")],
