@@ -20,6 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.yardstar.warehouse.dir"
+# Version of the table layout; a change of table schemas takes a new one so
+# merges never meet tables written with another schema.
+LAYOUT_VERSION = "layout-1"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -46,7 +49,7 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     src = source_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", src.split("/")[-1]) or "root"
     digest = hashlib.sha1(src.encode()).hexdigest()[:10]
-    return f"{base.rstrip('/')}/{tag}-{digest}"
+    return f"{base.rstrip('/')}/{LAYOUT_VERSION}/{tag}-{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str) -> str:

@@ -28,7 +28,9 @@ from yardstar.sources.feeds import feed_path
 from yardstar.warehouse import Warehouse
 
 KEY = ["locacao_id", schemas.COMPANY]
-STREAMS = "streams"
+# Checkpointed state belongs to one version of a query plan; a changed plan
+# takes a new version and starts from a fresh checkpoint.
+STREAMS = "streams/plan-1"
 
 
 def rental_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
