@@ -164,3 +164,20 @@ def stream_feed_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     base = dedup_stream(spark, source_dir)
     return spark.read.schema(schemas.FEEDS["locacoes"]).parquet(f"{base}/rows") \
         .select(*schemas.columns_of("locacoes"))
+
+
+# -- reference SQL (DuckDB) of the final results: batch answers over the feed --
+
+_VERSIONS_SQL = ("(SELECT * FROM locacoes QUALIFY row_number() OVER "
+                 "(PARTITION BY locacao_id, empresa_id ORDER BY extraido_em DESC) = 1)")
+
+STREAM_OPEN_RENTALS_BY_YARD_SQL = (
+    f"SELECT patio_retirada_id, count(*) AS abertas FROM {_VERSIONS_SQL} "
+    f"WHERE devolucao_real IS NULL GROUP BY 1")
+
+STREAM_YARD_MOVEMENT_COUNTS_SQL = (
+    f"SELECT patio_retirada_id AS patio_origem, patio_devolucao_id AS patio_destino, "
+    f"count(*) AS movimentos FROM {_VERSIONS_SQL} "
+    f"WHERE devolucao_real IS NOT NULL AND patio_devolucao_id IS NOT NULL GROUP BY 1, 2")
+
+STREAM_FEED_DEDUP_SQL = "SELECT DISTINCT * FROM locacoes"
