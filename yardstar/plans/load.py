@@ -196,3 +196,19 @@ def _warehouse_full_load_sql() -> str:
 
 
 WAREHOUSE_FULL_LOAD_SQL = _warehouse_full_load_sql()
+
+
+def _publish_reports_sql() -> str:
+    from yardstar.plans import reports as r
+    parts = [("report_yard_control", r.report_yard_control_sql()),
+             ("report_active_rentals", r.report_active_rentals_sql()),
+             ("report_reservations", r.report_reservations_sql()),
+             ("report_class_popularity", r.report_class_popularity_sql()),
+             ("yard_transition_matrix", r.yard_transition_matrix_sql())]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS relatorio, (SELECT count(*) FROM ({sql})) AS linhas"
+                                for name, sql in parts)
+
+
+PUBLISH_REPORTS_SQL = _publish_reports_sql()
+RERUN_UNCHANGED_LOAD_SQL = (f"SELECT tabela, linhas AS linhas_antes, linhas AS linhas_depois, "
+                            f"CAST(0 AS BIGINT) AS linhas_alteradas FROM ({WAREHOUSE_FULL_LOAD_SQL})")

@@ -58,3 +58,15 @@ def approx_top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     total = F.sum("movimentos_aprox").over(Window.partitionBy(F.lit(0)))
     return (pairs.withColumn("_n", total)
             .filter(F.col("movimentos_aprox") > F.lit(HEAVY_SHARE) * F.col("_n")).drop("_n"))
+
+
+# Reference SQL (DuckDB): the exact heavy-hitter routes this job returns.
+APPROX_TOP_ROUTES_SQL = """
+WITH m AS (SELECT * FROM (SELECT * FROM locacoes QUALIFY row_number() OVER
+             (PARTITION BY locacao_id, empresa_id ORDER BY extraido_em DESC) = 1)
+           QUALIFY row_number() OVER (PARTITION BY locacao_id ORDER BY extraido_em DESC, empresa_id) = 1),
+r AS (SELECT patio_retirada_id AS patio_origem, patio_devolucao_id AS patio_destino,
+             CAST(count(*) AS DOUBLE) AS movimentos_aprox
+      FROM m WHERE devolucao_real IS NOT NULL AND patio_devolucao_id IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM r WHERE movimentos_aprox > 0.01 * (SELECT sum(movimentos_aprox) FROM r)
+"""
