@@ -132,3 +132,17 @@ def test_with_next_matches_window_on_a_hot_key(spark):
     want = df.withColumn("next_id", F.lead("id").over(w))
     assert sorted(tuple(r) for r in got.select("k", "id", "next_id").collect()) == \
         sorted(tuple(r) for r in want.select("k", "id", "next_id").collect())
+
+
+def test_wall_clock_literals_ignore_session_time_zone(spark):
+    from yardstar.functions.temporal import ts_literal
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        row = spark.range(1).select(ts_literal(dt.datetime(2025, 7, 1)).alias("t"),
+                                    days_between(ts_literal(dt.datetime(2019, 2, 16, 23)),
+                                                 ts_literal(dt.datetime(2019, 2, 17, 23)))
+                                    .alias("d")).first()
+        assert row.t == dt.datetime(2025, 7, 1) and float(row.d) == 1.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

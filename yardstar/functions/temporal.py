@@ -20,8 +20,12 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+def ts_literal(value: dt.datetime | dt.date) -> Column:
+    """A wall-clock timestamp literal. Built from text, so neither the
+    Python process's nor the session's time zone can shift it."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def micros_between(start, end) -> Column:

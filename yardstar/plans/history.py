@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstar import schemas
+from yardstar.functions.temporal import ts_literal
 from yardstar.plans import dimensions as dims
 from yardstar.plans.staging import snapshot
 from yardstar.sources.feeds import read_feed
@@ -26,7 +27,7 @@ CUSTOMER_ATTRS = ["nome_completo", "cpf_cnpj", "tipo_pessoa", "email", "telefone
 
 
 def batch_before(feed: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return feed.filter(F.col(E) < F.lit(cutoff).cast("timestamp_ntz"))
+    return feed.filter(F.col(E) < ts_literal(cutoff))
 
 
 def customer_history(clientes: DataFrame) -> DataFrame:

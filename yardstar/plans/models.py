@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstar import schemas
+from yardstar.functions.temporal import ts_literal
 from yardstar.plans.fleet import current, vehicle_class
 
 C = schemas.COMPANY
@@ -26,7 +27,7 @@ LATE_MARGIN = "INTERVAL 1 HOUR"
 
 
 def _split_ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ts_literal(value)
 
 
 def pickup_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     a seasonal factor pooled over all yards from earlier years: the ratio of
     June's daily rate to the daily rate of the 91 days before it."""
     r = current(spark, source_dir, "locacoes", ["retirada_real", "patio_retirada_id"]).filter(
-        F.col("retirada_real") < F.lit(FORECAST_START).cast("timestamp_ntz"))
+        F.col("retirada_real") < ts_literal(FORECAST_START))
     day = F.col("retirada_real").cast("date")
     recent_from = FORECAST_START - dt.timedelta(days=HISTORY_DAYS)
     recent = r.filter(day >= F.lit(recent_from)).groupBy("patio_retirada_id") \

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.config import AS_OF
+from yardstar.functions.temporal import ts_literal
 
 
 def _schema(table: str):
@@ -32,7 +33,7 @@ def apply_defaults(df: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> Dat
             out.append(F.col(field.name).cast(field.dataType).alias(field.name))
             continue
         value = defaults.get(field.name)
-        lit = F.lit(as_of) if value is schemas.NOW else F.lit(value)
+        lit = ts_literal(as_of) if value is schemas.NOW else F.lit(value)
         out.append(lit.cast(field.dataType).alias(field.name))
     return df.select(*out)
 
