@@ -2,7 +2,8 @@
 
 Each report is a star join, a filter and a grouped count or mean, sorted
 globally. Ties in the sort keys are broken by the group keys so that the
-written order is deterministic.
+written order is deterministic; a NULL name sorts after every name, as in
+the operational database.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ def report_yard_control(fact_rental: DataFrame, dim_vehicle: DataFrame,
                           "marca", "modelo", F.col("cambio").alias("tipo_mecanizacao"),
                           "origem_frota")
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("quantidade_veiculos_no_patio"))
-            .orderBy(F.col("nome_patio").asc(), F.col("quantidade_veiculos_no_patio").desc(),
-                     *[F.col(k).asc() for k in keys[1:]]))
+            .orderBy(F.col("nome_patio").asc_nulls_last(),
+                     F.col("quantidade_veiculos_no_patio").desc(),
+                     *[F.col(k).asc_nulls_last() for k in keys[1:]]))
 
 
 def report_active_rentals(fact_rental: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
@@ -107,8 +109,8 @@ def yard_transition_matrix(fact_movement: DataFrame, dim_yard: DataFrame) -> Dat
                                "total_movimentos_origem", "percentual_movimento")
     return (shares.select("patio_origem", "patio_destino", "quantidade_movimentos",
                           "total_movimentos_origem", "percentual_movimento")
-            .orderBy(F.col("patio_origem").asc(), F.col("percentual_movimento").desc(),
-                     F.col("patio_destino").asc()))
+            .orderBy(F.col("patio_origem").asc_nulls_last(), F.col("percentual_movimento").desc(),
+                     F.col("patio_destino").asc_nulls_last()))
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------
