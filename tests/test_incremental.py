@@ -1,5 +1,8 @@
 """Incremental loads: batch loop, set-based replay, restart and rerun."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -13,8 +16,12 @@ def _feeds(spark, src):
     return {t: read_feed(spark, src, t) for t in schemas.FEED_ORDER}
 
 
-def test_batches_on_top_of_replay_equal_replay(spark):
-    feeds = _feeds(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_batches_on_top_of_replay_equal_replay(spark, scale):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(src):
+        pytest.skip(f"no {scale} tables")
+    feeds = _feeds(spark, src)
     days = inc.batch_dates(feeds)
     k, n = len(days) // 2, 3
     state = {t: v.checkpoint() for t, v in inc.replay(spark, feeds, days[k]).items()
