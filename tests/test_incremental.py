@@ -62,3 +62,20 @@ def test_full_load_counts_add_up(spark):
     rows = {r.tabela: r for r in load.warehouse_full_load(spark, data_dir("sf0.001")).collect()}
     assert rows["Dim_Tempo"].linhas == 2192 and rows["Dim_Tempo"].rejeitadas == 0
     assert all(r.rejeitadas >= 0 for r in rows.values())
+
+
+def test_daily_commits_continue_a_replay(spark):
+    import tempfile
+    src = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loader = inc.IncrementalLoader(spark, src, root=root)
+    days = loader.pending()
+    k = len(days) // 2
+    loader.run_replay(until=days[k])
+    loader.run_batches(limit=2)
+    assert loader.last_commit()["batch"] == days[k + 2].isoformat()
+    replayed = inc.replay(spark, loader.feeds, days[k + 2])
+    for t in ["Fato_Locacao", "Fato_Reserva", "Dim_Veiculo", "Dim_Cliente"]:
+        got = loader.read(t)
+        want = replayed[t].select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, t
