@@ -37,9 +37,10 @@ def test_links_equal_brute_force(spark):
              (1004, [float("nan")] + [1.0] * 15, 1, 0), (1005, rows[0][1], None, 0), (1006, [float("inf")] * 16, 1, 0),
              (1007, [2 * x for x in rows[0][1]], rows[0][2], 0), (1008, rows[0][1][:8], rows[0][2], 0)]
     random.shuffle(rows := [tuple(r) for r in rows])
-    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(
-        spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == expected(rows)
+    for shard_rows in (4096, 60):
+        got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(
+            spark.createDataFrame(rows, SCHEMA), shard_rows=shard_rows).collect()}
+        assert got == expected(rows)
 
 
 def test_graph_search_recalls_links_in_large_groups():

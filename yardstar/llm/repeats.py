@@ -9,13 +9,13 @@ size is bounded whatever the input.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+CODEC = "zstd"
 PROBES = 3
 BITS_PER_KEY = 16
 MIN_BITS = 1 << 20
@@ -68,7 +68,7 @@ def seen_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
         for i in parts:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i // SEGMENT], pa.int32())]
-                + [pa.array([zlib.compress(x[i:i + SEGMENT].tobytes(), 1)], pa.binary())
+                + [pa.array([pa.compress(x[i:i + SEGMENT], CODEC, asbytes=True)], pa.binary())
                    for x in (once, again)], ["segment", "once", "again"])
 
     def merged(batches):
@@ -82,7 +82,8 @@ def seen_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
 
         for batch in batches:
             for row in batch.to_pylist():
-                a, b = (np.frombuffer(zlib.decompress(row[k]), np.uint8) for k in ("once", "again"))
+                a, b = (np.frombuffer(pa.decompress(row[k], SEGMENT, CODEC), np.uint8)
+                        for k in ("once", "again"))
                 if row["segment"] != current:
                     if current is not None:
                         yield done()

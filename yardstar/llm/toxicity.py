@@ -210,6 +210,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         score, "doc_id long, score double, passages array<struct<first: int, end: int, evidence: double>>")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        model = shared.value
+        for batch in batches:
+            evidence = [model.evidence(x, n) for n, x in _segments(model, batch.column("text"))]
+            yield batch.filter(pa.array(model.score(np.array(evidence)) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept apart from training."""
     digest = F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))

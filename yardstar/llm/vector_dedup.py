@@ -191,7 +191,8 @@ def _pack(rows: pd.DataFrame) -> pd.DataFrame:
                          "vectors": [np.stack(rows["embedding"]).astype(np.float32).tobytes()]})
 
 
-def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY,
+                           shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``similarity``.
 
     Takes vec_id, embedding and label; returns vec_id, n_links (other rows linked
@@ -208,7 +209,7 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY) ->
     nodes = written(table.filter(usable).groupBy(group.alias("group"), "embedding")
                     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     counts = nodes.groupBy(F.col("group").alias("of")).agg(
-        F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+        F.ceil(F.count("*") / shard_rows).alias("shards"))
     shards = written(nodes.join(counts, F.col("group") == F.col("of"))
                      .withColumn("shard", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int"))
                      .select("group", "shard", "node", "copies", "embedding").groupBy("group", "shard")
