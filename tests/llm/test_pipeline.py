@@ -8,7 +8,7 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark):
     # Made-up texts with an invented insult, a copied document and a leaked passage.
     rng = random.Random(12)
     text = lambda n: " ".join("".join(rng.choices("abdeiklmorst", k=5)) for _ in range(n))
-    docs = [[i, text(60), f"s{i % 2}", i] for i in range(400)]
+    docs = [[i, text(60), f"s{i % 3}", i] for i in range(400)]
     for i in range(0, 200, 4):
         docs[i][1] += " grobnik" * 3
     docs[201][1] = docs[202][1] + " more"

@@ -47,7 +47,7 @@ class ToxicityModel:
         """How far the best segment exceeds the score expected by chance in a text of
         ``n_words``, plus the scores of the others beyond the same bound."""
         chance = float(np.log1p(self.rate * n_words))
-        return sum(max(0.0, s - chance) for _, _, s in segments) - (0.0 if segments else 1.0)
+        return sum(max(0.0, s - chance) for _, _, s in segments)
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -50, 50)))
