@@ -23,6 +23,7 @@ PERCENT = 80
 BANDS, ROWS = 21, 6
 BATCH = 18
 MISS_PROBABILITY = 1e-4
+LEADERS = 8
 WORD_BYTES = ~byte_set(SPACES)
 HASH = RollingHash(seed=23, fold=True)
 _RANDOM = np.random.default_rng(29)
@@ -138,8 +139,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     An empty table gives an empty result; further columns are ignored.
 
     Equal sets are compared once. In a bucket of equal bands every document is first
-    compared with the smallest one; only documents that this leaves in different
-    groups are compared with each other, so a bucket of copies costs one pair each."""
+    compared with the smallest one, then with a few drawn by hash. Only documents that
+    this leaves in different groups are compared with each other, so a bucket of copies
+    costs a few pairs each and no link between groups is missed."""
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs, shingle_words)
     linkable = signed.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -159,18 +161,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
     links = verified(placed.filter(F.col("doc_id") != F.col("leader"))
                      .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
-    # Rows of one doc_id are one document even where their texts differ.
     groups = connected_components(links)
-    rest = (placed.filter(F.col("doc_id") != F.col("leader"))
-            .join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-    mixed = rest.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y")
-    rest = written(rest.join(mixed.select("bucket"), "bucket"), "open-buckets")
-    across = verified(rest.alias("l").join(rest.alias("r"), (F.col("l.bucket") == F.col("r.bucket"))
-                                           & (F.col("l.group") < F.col("r.group")))
-                      .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
-    if across.take(1):
-        groups = connected_components(links.union(across))
+    for leaders in (LEADERS, None):
+        group = F.coalesce("component", "doc_id").alias("group")
+        rest = (placed.filter(F.col("doc_id") != F.col("leader"))
+                .join(groups, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", group))
+        apart = (rest.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"),
+                                            F.count("*").alias("n"))
+                 .filter("x < y").filter(F.col("n") > (0 if leaders else LEADERS)).select("bucket", "n"))
+        rest = written(rest.join(apart, "bucket"), "open-buckets")
+        lot = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(1 << 20)) * F.col("n") / (1 << 20)
+        # A bucket of at most LEADERS documents is compared in full at once.
+        chosen = rest.filter((lot < leaders) | (F.col("n") <= leaders)) if leaders else rest
+        order = F.col("l.group") != F.col("r.group") if leaders else F.col("l.group") < F.col("r.group")
+        across = verified(chosen.alias("l").join(rest.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & order)
+                          .select(F.least("l.doc_id", "r.doc_id").alias("a"),
+                                  F.greatest("l.doc_id", "r.doc_id").alias("b")))
+        if across.take(1):
+            links = links.union(across)
+            groups = connected_components(links)
     node_groups = sets.join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
     found = F.coalesce("component", "node", "doc_id")
     return (signed.join(node_groups, (F.col("set_key") == F.col("of")) & (F.col("n_shingles") > 0)
