@@ -225,12 +225,14 @@ def remove_repeated_passages(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) ->
                      pa.array(ids[row + runs.row]), pa.array(runs.sample - runs.start, pa.int32()),
                      pa.array(texts, pa.binary())], ["gram", "text", "doc", "before", "bytes"])
 
-    runs = written(docs.select("text", "doc").mapInArrow(
+    runs = docs.select("text", "doc").mapInArrow(
         read_runs, "gram long, text long, doc long, before int, bytes binary")
-        .groupBy("gram", "text", "before", "bytes").agg(F.min("doc").alias("doc")), "run-texts")
     large = differing.filter(F.col("n") > bucket_rows).select("gram").distinct()
-    masks = _masks_of_buckets(runs.join(large, "gram", "left_anti")).union(
-        _masks_of_strings(runs.join(large, "gram", "left_semi")))
+    if large.take(1):
+        masks = _masks_of_buckets(runs.join(large, "gram", "left_anti")).union(
+            _masks_of_strings(runs.join(large, "gram", "left_semi")))
+    else:
+        masks = _masks_of_buckets(runs)
     told = (firsts.select("doc", "text", F.lit(0).cast("long").alias("mask")).union(masks)
             .groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("text", "mask")).alias("firsts")))
 

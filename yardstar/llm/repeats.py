@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 CODEC = "zstd"
-PROBES = 3
+PROBES = 2
 BITS_PER_KEY = 16
 MIN_BITS = 1 << 20
 MAX_BITS = 1 << 29
