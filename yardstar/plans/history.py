@@ -155,3 +155,36 @@ k2 AS (SELECT veiculo_id, 2 AS lote,
 SELECT veiculo_id AS veiculo_id_oltp, lote, sk AS sk_veiculo FROM k1
 UNION ALL SELECT veiculo_id, lote, sk FROM k2
 """
+
+
+def class_rate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily base rate of each company's vehicle classes over time, to price a
+    rental at the rate valid on its pickup date. A version starts at the class's
+    first row and whenever the rate differs from the day before it; each date from
+    the first on lies in exactly one version."""
+    rows = read_feed(spark, source_dir, "grupos_veiculos")
+    of_class = Window.partitionBy("empresa_id", "grupo_id").orderBy("valido_de")
+    days = (rows.groupBy("empresa_id", "grupo_id", F.col("extraido_em").cast("date").alias("valido_de"))
+            .agg(F.max_by(F.struct("nome_grupo", "tarifa_diaria_base"), "extraido_em").alias("v"))
+            .select("empresa_id", "grupo_id", "valido_de", "v.*"))
+    starts = (F.row_number().over(of_class) == 1) | ~F.col("tarifa_diaria_base").eqNullSafe(
+        F.lag("tarifa_diaria_base").over(of_class))
+    until = F.lead("valido_de").over(of_class)
+    return (days.withColumn("_starts", starts).filter("_starts").withColumn("valido_ate", until)
+            .select("empresa_id", "grupo_id", "valido_de", "valido_ate",
+                    F.col("valido_ate").isNull().alias("atual"), "nome_grupo", "tarifa_diaria_base"))
+
+
+CLASS_RATE_HISTORY_SQL = """
+WITH days AS (
+  SELECT *, CAST(extraido_em AS DATE) AS valido_de FROM grupos_veiculos
+  QUALIFY row_number() OVER (PARTITION BY empresa_id, grupo_id, CAST(extraido_em AS DATE)
+                             ORDER BY extraido_em DESC) = 1
+), versions AS (
+  SELECT * FROM days WINDOW w AS (PARTITION BY empresa_id, grupo_id ORDER BY valido_de)
+  QUALIFY row_number() OVER w = 1 OR tarifa_diaria_base IS DISTINCT FROM lag(tarifa_diaria_base) OVER w
+)
+SELECT empresa_id, grupo_id, valido_de, lead(valido_de) OVER v AS valido_ate,
+       lead(valido_de) OVER v IS NULL AS atual, nome_grupo, tarifa_diaria_base
+FROM versions WINDOW v AS (PARTITION BY empresa_id, grupo_id ORDER BY valido_de)
+"""

@@ -1,10 +1,10 @@
 """Warehouse loads: staging, then dimensions, then facts, then reports.
 
-A load merges into whatever the warehouse already holds: dimensions are
-upserted (surrogate keys kept, attributes overwritten) and facts are
-insert-only, so running a load twice on unchanged feeds changes nothing.
-Each table is published as a new version only once it is completely
-written; a failed load leaves the previous warehouse readable.
+A full load starts from an empty warehouse of its own, which becomes the
+current one only when all of its tables are written: readers see the previous
+load until then, and a failed load changes nothing. Loading again into the same
+warehouse (:func:`full_load`) merges instead: dimensions are upserted, with their
+surrogate keys kept, and facts are insert-only.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardstar import schemas
+from yardstar import schemas, store
 from yardstar.config import DEFAULT_SETTINGS, LoadSettings
 from yardstar.operators.snapshot import current_rows
 from yardstar.plans import reports as rep
@@ -106,9 +106,27 @@ def full_load(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, LOAD_SUMMARY)
 
 
+def fresh_load(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
+    """Load an empty warehouse and make it the current one of ``source_dir``."""
+    base = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, root=f"{base.root}/loads/{uuid.uuid4().hex}")
+    summary = full_load(wh)
+    store.commit_record(spark, f"{base.root}/loads", {"root": wh.root})
+    return wh, summary
+
+
+def current_load(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse of the last complete load of ``source_dir``."""
+    loads = f"{Warehouse(spark, source_dir).root}/loads"
+    record = store.current_version(spark, loads)
+    if record is None:
+        raise FileNotFoundError(f"no complete load in {loads}")
+    return Warehouse(spark, source_dir, root=record["root"])
+
+
 def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the feeds and load the warehouse; rows loaded and rejected per table."""
-    return full_load(Warehouse(spark, source_dir))
+    """Load an empty warehouse from the feeds; rows loaded and rejected per table."""
+    return fresh_load(spark, source_dir)[1]
 
 
 REPORT_ORDER = ["report_yard_control", "report_active_rentals", "report_reservations",
@@ -145,9 +163,7 @@ def publish_all_reports(wh: Warehouse) -> DataFrame:
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, then compute and write the five reports."""
-    wh = Warehouse(spark, source_dir)
-    full_load(wh)
-    return publish_all_reports(wh)
+    return publish_all_reports(fresh_load(spark, source_dir)[0])
 
 
 def rerun_unchanged_load(spark: SparkSession, source_dir: str) -> DataFrame:

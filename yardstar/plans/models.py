@@ -73,12 +73,14 @@ def _classifier(label: str) -> Pipeline:
 def late_return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that a rental returns more than an hour late, learned from
     pickups before 2025 and scored for pickups from 2025 on."""
-    feats = pickup_features(spark, source_dir).filter(
-        (F.col("devolucao_real") > F.col("retirada_real")) & F.col("horas_previstas").isNotNull())
+    feats = pickup_features(spark, source_dir).filter(F.col("devolucao_real") > F.col("retirada_real"))
     feats = feats.withColumn("atraso", (F.col("devolucao_real") > F.col("devolucao_prevista")
                                         + F.expr(LATE_MARGIN)).cast("double"))
-    train = feats.filter(F.col("retirada_real") < _split_ts(SPLIT))
-    score = feats.filter(F.col("retirada_real") >= _split_ts(SPLIT))
+    # A rental without a due time has no label to learn from, but gets a score
+    # for the usual planned duration.
+    train = feats.filter((F.col("retirada_real") < _split_ts(SPLIT)) & F.col("horas_previstas").isNotNull())
+    usual = train.agg(F.avg("horas_previstas")).first()[0] or 0.0
+    score = feats.filter(F.col("retirada_real") >= _split_ts(SPLIT)).fillna({"horas_previstas": usual})
     model = _classifier("atraso").fit(train)
     return model.transform(score).select(
         "locacao_id", vector_to_array("probability")[1].alias("prob_atraso"))

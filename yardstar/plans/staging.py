@@ -9,7 +9,7 @@ partitioned by ``empresa_id`` so per-company reads prune.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstar import schemas
@@ -81,6 +81,17 @@ stage_rentals = _stager("locacoes")
 stage_invoices = _stager("cobrancas")
 stage_maintenance = _stager("prontuarios_veiculos")
 stage_photos = _stager("fotos_veiculos")
+stage_accessories = _stager("acessorios")
+
+
+def stage_vehicle_accessories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage each vehicle's current accessories: the links of the latest extract
+    that names the vehicle, copies counted once. Links it no longer lists go."""
+    wh = Warehouse(spark, source_dir)
+    latest = Window.partitionBy("veiculo_id", schemas.COMPANY).orderBy(F.col(schemas.EXTRACTED).desc())
+    links = (read_feed(spark, source_dir, "veiculos_acessorios").distinct()
+             .withColumn("_rank", F.rank().over(latest)).filter("_rank = 1").drop("_rank"))
+    return wh.publish(links, STAGING, "veiculos_acessorios", partition_by=[schemas.COMPANY])
 
 
 def stage_all(wh: Warehouse) -> DataFrame:
@@ -116,6 +127,11 @@ def staged_table_sql(table: str) -> str:
     return f"SELECT {cols} FROM {snapshot_sql(table, schemas.key_of(table))}"
 
 
+VEHICLE_ACCESSORIES_SQL = """
+SELECT DISTINCT veiculo_id, acessorio_id, empresa_id, extraido_em FROM veiculos_acessorios
+QUALIFY extraido_em = max(extraido_em) OVER (PARTITION BY veiculo_id, empresa_id)
+"""
+
 STAGE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS tabela, empresa_id, count(*) AS linhas_lidas, "
     f"count(DISTINCT {schemas.key_of(t)}) AS linhas_staged FROM {t} GROUP BY empresa_id"

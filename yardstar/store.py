@@ -18,11 +18,12 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.yardstar.warehouse.dir"
 # Version of the table layout; a change of table schemas takes a new one so
 # merges never meet tables written with another schema.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -95,13 +96,20 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that must not exist yet; its content appears at close."""
-    fs, jpath = _jvm_fs(spark, path)
+    """Create a file that must not exist yet. It is written under another name
+    and renamed when complete, so a stopped writer leaves nothing that readers see."""
+    partial = f"{path}.{uuid.uuid4().hex}.partial"
+    fs, jpath = _jvm_fs(spark, partial)
     out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    target = fs.makeQualified(hadoop.Path(path))
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(jpath), target, options)
 
 
 def exists(spark: SparkSession, table_path: str) -> bool:
@@ -125,12 +133,11 @@ def publish(df: DataFrame, table_path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    commits = _commits(spark, table_path)
-    seq = commits[-1][0] + 1 if commits else 1
-    record = {"version": version, "path": target, "partition_by": partition_by or []}
+    record = {"version": version, "path": target, "partition_by": partition_by or [],
+              "schema": df.schema.json()}
     if meta:
         record.update(meta)
-    _create_text(spark, f"{table_path.rstrip('/')}/_commits/{seq:012d}", json.dumps(record))
+    commit_record(spark, table_path, record)
     return target
 
 
@@ -139,7 +146,16 @@ def read(spark: SparkSession, table_path: str) -> DataFrame:
     info = current_version(spark, table_path)
     if info is None:
         raise FileNotFoundError(f"no committed version of table {table_path}")
-    return spark.read.parquet(info["path"])
+    # The stored schema keeps partition values such as "123" text.
+    schema = StructType.fromJson(json.loads(info["schema"]))
+    return spark.read.schema(schema).parquet(info["path"])
+
+
+def commit_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Make ``record`` the current one of ``path`` (see :func:`current_version`)."""
+    commits = _commits(spark, path)
+    seq = commits[-1][0] + 1 if commits else 1
+    _create_text(spark, f"{path.rstrip('/')}/_commits/{seq:012d}", json.dumps(record))
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
