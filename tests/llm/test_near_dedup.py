@@ -58,6 +58,28 @@ def test_groups_equal_brute_force(spark):
         assert run(spark, docs, size) == expected(docs, size)
 
 
+def test_large_family_with_links_only_between_outer_copies(spark):
+    """Copies near one text, and outer ones that link to a few copies or to none."""
+    rng = random.Random(5)
+    base, docs = [f"w{i}" for i in range(100)], []
+
+    def edited(words, n, tag):
+        words = list(words)
+        for i in rng.sample(range(len(words)), n):
+            words[i] = f"{tag}{rng.randrange(10**6)}"
+        return words
+
+    for family in range(40):
+        near = edited(base, rng.randint(3, 5), "n")
+        docs += [near, edited(near, rng.randint(5, 8), "o")]
+    docs += [edited(base, rng.randint(8, 14), "far") for _ in range(30)]
+    rng.shuffle(docs)
+    docs = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    want = expected(docs, 2)
+    assert len({c for _, c in want.values()}) > 10
+    assert run(spark, docs, 2) == want
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b c", 0), (2, "a b c", 0), (2, "a b c", 0), (5, "A b  c", 0)], SCHEMA)
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicate_groups(df, 2).collect())

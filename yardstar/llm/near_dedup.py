@@ -12,7 +12,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from yardstar.llm.common import (SPACES, RollingHash, byte_set, mix64, ngram_hashes, text_blocks,
                                  word_spans, written)
@@ -23,7 +23,7 @@ PERCENT = 80
 BANDS, ROWS = 21, 6
 BATCH = 18
 MISS_PROBABILITY = 1e-4
-LEADERS = 8
+DRAWN = 8
 WORD_BYTES = ~byte_set(SPACES)
 HASH = RollingHash(seed=23, fold=True)
 _RANDOM = np.random.default_rng(29)
@@ -127,6 +127,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             .select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long"))
 
 
+def _across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of documents of different groups that may be similar enough, among those
+    that share a leader (columns leader, doc_id, group).
+
+    At most one of the two is similar enough to the leader. If x is not, then x and y
+    can only be similar enough if both deviate from the leader in the same shingles,
+    extra or lacking. With c shingles lacking and d extra in y, they share more than
+    (c + s * d) / (1 + s) deviations at a least similarity of s. So one of y's first
+    deviations, all but that many, is among those of x."""
+
+    def deviate(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part, every, first = batch.slice(at, 200), [], []
+                for x, y in zip(shingle_sets(part.column("left"), size), shingle_sets(part.column("right"), size)):
+                    extra, lacking = (np.setdiff1d(*p, assume_unique=True) for p in ((y, x), (x, y)))
+                    own = np.concatenate([extra, lacking]).view(np.int64)
+                    weight = 100 * len(lacking) + percent * len(extra)
+                    every.append(own if weight > (100 - percent) * len(x) else own[:0])
+                    first.append(own[:len(own) - weight // (100 + percent)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("leader", "doc_id", "group")),
+                     pa.array(every, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
+                    ["leader", "doc_id", "group", "every", "first"])
+
+    side = lambda key, name: texts.select(F.col("doc_id").alias(key), F.col("text").alias(name))
+    found = written(members.join(side("leader", "left"), "leader").join(side("doc_id", "right"), "doc_id")
+                    .select("leader", "doc_id", "group", "left", "right")
+                    .mapInArrow(deviate, "leader long, doc_id long, group long, every array<long>, first array<long>"),
+                    "deviations")
+    each = lambda name: found.select("leader", "doc_id", "group", F.explode(name).alias("shingle")).alias(name)
+    return each("every").join(each("first"), (F.col("every.leader") == F.col("first.leader"))
+                              & (F.col("every.shingle") == F.col("first.shingle"))
+                              & (F.col("every.group") != F.col("first.group"))).select(
+        *_ordered("every.doc_id", "first.doc_id"))
+
+
+def _ordered(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
                           miss: float = MISS_PROBABILITY) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of
@@ -139,9 +180,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     An empty table gives an empty result; further columns are ignored.
 
     Equal sets are compared once. In a bucket of equal bands every document is first
-    compared with the smallest one, then with a few drawn by hash. Only documents that
-    this leaves in different groups are compared with each other, so a bucket of copies
-    costs a few pairs each and no link between groups is missed."""
+    compared with a leader, the one that shares most buckets with others, then with a
+    few drawn by hash. Documents that this leaves in different groups are compared if
+    they deviate from the leader alike; no others can be similar enough. So a bucket of
+    copies costs a few pairs each and no link between groups is missed."""
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs, shingle_words)
     linkable = signed.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -149,9 +191,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     nodes = written(linkable.join(sets, (F.col("set_key") == F.col("of")) & (F.col("doc_id") == F.col("node")))
                     .select("doc_id", "set_key", "bands", "print").dropDuplicates(["doc_id", "set_key"]), "nodes")
     placed = nodes.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = (placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-              .filter(F.col("leader") < F.col("last")).select("bucket", "leader"))
-    placed = written(placed.join(shared, "bucket"), "buckets")
+    sizes = placed.groupBy(F.col("bucket").alias("at")).agg(F.count("*").alias("n")).filter("n > 1")
+    placed = written(placed.join(sizes, F.col("bucket") == F.col("at")).select("bucket", "doc_id", "n"), "buckets")
+    central = placed.groupBy("doc_id").agg(F.sum("n").alias("shared"))
+    leaders = placed.join(central, "doc_id").groupBy("bucket").agg(
+        F.max_by("doc_id", F.struct("shared", F.bitwise_not("doc_id"))).alias("leader"))
+    placed = written(placed.join(leaders, "bucket").select("bucket", "doc_id", "leader"), "led-buckets")
     texts = written(docs.join(placed.select(F.col("doc_id").alias("near")).distinct(),
                               F.col("doc_id") == F.col("near")).select("doc_id", "text"), "near-texts")
 
@@ -159,27 +204,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
         likely = _likely(pairs.distinct(), nodes, percent / 100, miss)
         return written(_confirmed(written(likely, "likely-pairs"), texts, shingle_words, percent), "links")
 
-    links = verified(placed.filter(F.col("doc_id") != F.col("leader"))
-                     .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+    others = placed.filter(F.col("doc_id") != F.col("leader"))
+    links = verified(others.select(*_ordered("leader", "doc_id")))
     groups = connected_components(links)
-    for leaders in (LEADERS, None):
-        group = F.coalesce("component", "doc_id").alias("group")
-        rest = (placed.filter(F.col("doc_id") != F.col("leader"))
-                .join(groups, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", group))
+
+    def open_buckets(least: int) -> DataFrame:
+        """Buckets of more than ``least`` documents that the links leave in several groups."""
+        rest = (others.join(groups, F.col("doc_id") == F.col("node"), "left")
+                .select("bucket", "leader", "doc_id", F.coalesce("component", "doc_id").alias("group")))
         apart = (rest.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"),
                                             F.count("*").alias("n"))
-                 .filter("x < y").filter(F.col("n") > (0 if leaders else LEADERS)).select("bucket", "n"))
-        rest = written(rest.join(apart, "bucket"), "open-buckets")
-        lot = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(1 << 20)) * F.col("n") / (1 << 20)
-        # A bucket of at most LEADERS documents is compared in full at once.
-        chosen = rest.filter((lot < leaders) | (F.col("n") <= leaders)) if leaders else rest
-        order = F.col("l.group") != F.col("r.group") if leaders else F.col("l.group") < F.col("r.group")
-        across = verified(chosen.alias("l").join(rest.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & order)
-                          .select(F.least("l.doc_id", "r.doc_id").alias("a"),
-                                  F.greatest("l.doc_id", "r.doc_id").alias("b")))
-        if across.take(1):
-            links = links.union(across)
-            groups = connected_components(links)
+                 .filter((F.col("x") < F.col("y")) & (F.col("n") > least)).select("bucket", "n"))
+        return written(rest.join(apart, "bucket"), "open-buckets")
+
+    rest = open_buckets(0)
+    lot = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(1 << 20)) * F.col("n") / (1 << 20)
+    # A bucket of at most DRAWN documents is compared in full at once.
+    drawn = rest.filter((lot < DRAWN) | (F.col("n") <= DRAWN))
+    found = verified(drawn.alias("l").join(rest.alias("r"), (F.col("l.bucket") == F.col("r.bucket"))
+                                           & (F.col("l.group") != F.col("r.group")))
+                     .select(*_ordered("l.doc_id", "r.doc_id")))
+    if found.take(1):
+        links = links.union(found)
+        groups = connected_components(links)
+    members = open_buckets(DRAWN).select("leader", "doc_id", "group").distinct()
+    found = verified(_across(members, texts, shingle_words, percent))
+    if found.take(1):
+        groups = connected_components(links.union(found))
     node_groups = sets.join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
     found = F.coalesce("component", "node", "doc_id")
     return (signed.join(node_groups, (F.col("set_key") == F.col("of")) & (F.col("n_shingles") > 0)
