@@ -180,8 +180,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     An empty table gives an empty result; further columns are ignored.
 
     Equal sets are compared once. In a bucket of equal bands every document is first
-    compared with a leader, the one that shares most buckets with others, then with a
-    few drawn by hash. Documents that this leaves in different groups are compared if
+    compared with a leader, the one that shares most buckets with others, and those that
+    it leaves out with a few of their own, drawn by hash. Documents that this leaves in different groups are compared if
     they deviate from the leader alike; no others can be similar enough. So a bucket of
     copies costs a few pairs each and no link between groups is missed."""
     docs = docs.select("doc_id", "text")
@@ -210,17 +210,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
     def open_buckets(least: int) -> DataFrame:
         """Buckets of more than ``least`` documents that the links leave in several groups."""
-        rest = (others.join(groups, F.col("doc_id") == F.col("node"), "left")
+        rest = (placed.join(groups, F.col("doc_id") == F.col("node"), "left")
                 .select("bucket", "leader", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-        apart = (rest.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"),
-                                            F.count("*").alias("n"))
-                 .filter((F.col("x") < F.col("y")) & (F.col("n") > least)).select("bucket", "n"))
-        return written(rest.join(apart, "bucket"), "open-buckets")
-
-    rest = open_buckets(0)
-    lot = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(1 << 20)) * F.col("n") / (1 << 20)
-    # A bucket of at most DRAWN documents is compared in full at once.
-    drawn = rest.filter((lot < DRAWN) | (F.col("n") <= DRAWN))
+        led, other = F.col("doc_id") == F.col("leader"), F.col("doc_id") != F.col("leader")
+        apart = (rest.groupBy("bucket").agg(
+            F.min(F.when(other, F.col("group"))).alias("x"), F.max(F.when(other, F.col("group"))).alias("y"),
+            F.max(F.when(led, F.col("group"))).alias("led"), F.count(F.when(other, 1)).alias("n"))
+            .filter((F.col("x") < F.col("y")) & (F.col("n") > least)).select("bucket", "led", "n"))
+        return written(rest.filter(other).join(apart, "bucket"), "open-buckets")
+
+    # A bucket of at most DRAWN documents is compared in full at once. In others, a few
+    # documents outside the leader's group find the families among those.
+    rest = open_buckets(0).filter((F.col("n") <= DRAWN) | (F.col("group") != F.col("led")))
+    outside = rest.groupBy(F.col("bucket").alias("at")).agg(F.count("*").alias("left_over"))
+    lot = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(1 << 20)) * F.col("left_over") / (1 << 20)
+    drawn = rest.join(outside, F.col("bucket") == F.col("at")).filter((lot < DRAWN) | (F.col("n") <= DRAWN))
     found = verified(drawn.alias("l").join(rest.alias("r"), (F.col("l.bucket") == F.col("r.bucket"))
                                            & (F.col("l.group") != F.col("r.group")))
                      .select(*_ordered("l.doc_id", "r.doc_id")))
