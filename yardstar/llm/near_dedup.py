@@ -157,10 +157,13 @@ def _across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                     .select("leader", "doc_id", "group", "left", "right")
                     .mapInArrow(deviate, "leader long, doc_id long, group long, every array<long>, first array<long>"),
                     "deviations")
-    each = lambda name: found.select("leader", "doc_id", "group", F.explode(name).alias("shingle")).alias(name)
+    each = lambda name: found.select("leader", "doc_id", "group", (F.size("every") > 0).alias("far"),
+                                     F.explode(name).alias("shingle")).alias(name)
+    # Two documents far from the leader need to meet in one direction only.
+    once = ~F.col("first.far") | (F.col("every.group") < F.col("first.group"))
     return each("every").join(each("first"), (F.col("every.leader") == F.col("first.leader"))
                               & (F.col("every.shingle") == F.col("first.shingle"))
-                              & (F.col("every.group") != F.col("first.group"))).select(
+                              & (F.col("every.group") != F.col("first.group")) & once).select(
         *_ordered("every.doc_id", "first.doc_id"))
 
 
