@@ -8,16 +8,19 @@ Feeds resend rows unchanged and deliver a changed entity again under a later
 * the *current row* of an id across companies: among its current versions,
   the greatest ``extraido_em``, ties to the smallest ``empresa_id``.
 
-The first is a hash aggregation with map-side partial aggregation, so an id
-resent millions of times collapses before the shuffle. The second runs on
-the snapshot, where an id has at most one row per company.
+Each is one aggregation with a partial step before its shuffle, so an id resent
+millions of times collapses first. The second gives the same rows from a raw feed
+as from its current versions, so jobs that need no version per company skip those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardstar.functions.temporal import ts_literal
 from yardstar.schemas import COMPANY, EXTRACTED
 
 
@@ -31,17 +34,14 @@ def current_versions(df: DataFrame, key: str | list[str]) -> DataFrame:
                       for c in df.columns]))
 
 
-def current_rows(snapshot: DataFrame, key: str) -> DataFrame:
-    """One row per key among current versions: latest extract, then the
-    smallest company name in binary order."""
-    w = Window.partitionBy(key).orderBy(F.col(EXTRACTED).desc(), F.col(COMPANY).asc())
-    return (snapshot.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn"))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows delivered more than once without change count once."""
-    return df.dropDuplicates()
+def current_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row per key of a feed or of its current versions: latest extract, then
+    the smallest company name in binary order. Rows without an extract time come last."""
+    age = ts_literal(dt.datetime(1970, 1, 1)) - F.col(EXTRACTED)
+    newest = F.min_by(F.struct(*[c for c in df.columns if c != key]),
+                      F.struct(age.isNull(), age, F.col(COMPANY))).alias("_v")
+    return df.groupBy(key).agg(newest).select(
+        *[F.col(c) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
 # Reference SQL of the two reductions (DuckDB dialect), used to test jobs.

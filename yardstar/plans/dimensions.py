@@ -182,10 +182,6 @@ def dim_vehicle(stg_veiculos: DataFrame, stg_grupos: DataFrame, existing: DataFr
                   ["veiculo_id_oltp"], "sk_veiculo", VEHICLE_COLS)
 
 
-def calendar_bounds(settings: LoadSettings) -> tuple[dt.date, dt.date]:
-    return settings.calendar_start, settings.calendar_end
-
-
 # -- reference SQL (DuckDB) --------------------------------------------------
 # Surrogate keys follow natural-key order, ascending with NULLs first, as the
 # range-partitioned numbering does.

@@ -36,7 +36,7 @@ def current(spark: SparkSession, source_dir: str, table: str,
     if cols is not None:
         keep = [schemas.key_of(table), C, schemas.EXTRACTED]
         feed = feed.select(*keep, *[c for c in cols if c not in keep])
-    return current_rows(snapshot(feed, table), schemas.key_of(table))
+    return current_rows(feed, schemas.key_of(table))
 
 
 def class_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,9 +322,9 @@ def damage_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each damage record to the vehicle's latest rental that began
     on or before the damage date (an as-of join per vehicle).
 
-    Rentals are first reduced to the last one per (vehicle, pickup day), a
-    partial aggregation; the as-of step then runs per vehicle over at most
-    one row per day, so no vehicle's full history is gathered in one task."""
+    Rentals are first reduced to the last one per (vehicle, pickup day) and damages
+    to distinct (vehicle, day). The as-of step then runs per vehicle over at most two
+    rows a day, however many rentals and damages it has."""
     dmg = (current(spark, source_dir, "prontuarios_veiculos",
                    ["veiculo_id", "data_evento", "tipo_evento"])
            .filter(F.col("tipo_evento") == DAMAGE)
@@ -333,26 +333,23 @@ def damage_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
                       ["veiculo_id", "retirada_real", "cliente_id", "devolucao_real"]).filter(
         F.col("veiculo_id").isNotNull() & F.col("retirada_real").isNotNull())
     rental_type = "struct<locacao_id:bigint,cliente_id:bigint,devolucao_real:timestamp_ntz>"
+    # Records whose vehicle or date is NULL never meet a rental.
+    placed = F.col("data_evento").isNotNull() & F.col("veiculo_id").isNotNull()
     daily = (rentals.groupBy("veiculo_id", F.col("retirada_real").cast("date").alias("dia"))
              .agg(F.max_by(F.struct("locacao_id", "cliente_id", "devolucao_real"),
                            F.struct("retirada_real", "locacao_id")).alias("rental")))
     # On one day, the day's last rental comes before that day's damage.
-    events = (daily.select("veiculo_id", "dia", F.lit(0).alias("kind"),
-                           F.lit(None).cast("bigint").alias("prontuario_id"), "rental")
-              .unionByName(dmg.select("veiculo_id", F.col("data_evento").alias("dia"),
-                                      F.lit(1).alias("kind"), "prontuario_id",
-                                      F.lit(None).cast(rental_type).alias("rental"))))
-    w = (Window.partitionBy("veiculo_id").orderBy(F.col("dia").asc_nulls_first(), "kind",
-                                                  "prontuario_id")
+    days = dmg.filter(placed).select("veiculo_id", F.col("data_evento").alias("dia")).distinct()
+    events = (daily.select("veiculo_id", "dia", F.lit(0).alias("kind"), "rental")
+              .unionByName(days.select("veiculo_id", "dia", F.lit(1).alias("kind"),
+                                       F.lit(None).cast(rental_type).alias("rental"))))
+    w = (Window.partitionBy("veiculo_id").orderBy("dia", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (events.withColumn("last", F.last("rental", ignorenulls=True).over(w))
                .filter(F.col("kind") == 1)
-               .select("prontuario_id", F.col("last")))
-    # Records whose vehicle or date is NULL never meet a rental.
-    return (dmg.join(matched, "prontuario_id", "left")
-            .select("prontuario_id", "veiculo_id", "data_evento",
-                    F.when(F.col("data_evento").isNotNull() & F.col("veiculo_id").isNotNull(),
-                           F.col("last")).alias("last"))
+               .select("veiculo_id", F.col("dia").alias("data_evento"), "last"))
+    return (dmg.filter(placed).join(matched, ["veiculo_id", "data_evento"], "left")
+            .unionByName(dmg.filter(~placed).withColumn("last", F.lit(None).cast(rental_type)))
             .select("prontuario_id", "veiculo_id", "data_evento",
                     F.col("last.locacao_id").alias("locacao_id"),
                     F.col("last.cliente_id").alias("cliente_id"),

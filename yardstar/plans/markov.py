@@ -7,16 +7,13 @@ partial aggregation over the rentals; everything after runs on P.
 
 * ``multi_step`` propagates a distribution through P as Spark joins, one
   small checkpointed vector per step.
-* ``stationary`` needs up to thousands of iterations, far too many Spark
-  jobs; P is collected (after a size check) and iterated with numpy.
+* ``stationary`` needs many more steps, and takes twice as many with each job.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from yardstar.plans.fleet import current, returned_moves
 
@@ -24,8 +21,6 @@ MOVE_COLS = ["patio_retirada_id", "patio_devolucao_id", "devolucao_real"]
 STEPS = 10
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 10_000
-# Largest number of matrix entries collected for the stationary iteration.
-MAX_COLLECTED_ENTRIES = 4_000_000
 
 
 def transition_counts(rentals: DataFrame) -> DataFrame:
@@ -78,31 +73,21 @@ def multi_step(rentals: DataFrame, steps: int = STEPS) -> DataFrame:
 
 def stationary(rentals: DataFrame, tol: float = TOLERANCE,
                max_iter: int = MAX_ITERATIONS) -> DataFrame:
-    """Stationary distribution by power iteration from the uniform vector."""
-    spark = rentals.sparkSession
+    """Stationary distribution from the uniform vector: squaring the matrix doubles
+    the steps taken, until that changes no yard's share by more than ``tol``."""
     matrix, yards = transition_matrix(transition_counts(rentals).checkpoint())
-    n_entries = matrix.count()
-    if n_entries > MAX_COLLECTED_ENTRIES:
-        raise ValueError(f"transition matrix has {n_entries} entries; "
-                         f"more than {MAX_COLLECTED_ENTRIES} are not iterated on the driver")
-    ids = sorted(r[0] for r in yards.select("patio_id").collect())
-    index = {y: k for k, y in enumerate(ids)}
-    P = np.zeros((len(ids), len(ids)))
-    for i, j, p in matrix.collect():
-        P[index[i], index[j]] += p
-    p = np.full(len(ids), 1.0 / len(ids)) if ids else np.zeros(0)
-    iterations = 0
-    while iterations < max_iter:
-        nxt = p @ P
-        iterations += 1
-        done = np.max(np.abs(nxt - p)) <= tol if len(p) else True
-        p = nxt
-        if done:
-            break
-    schema = T.StructType([T.StructField("patio_id", T.LongType()),
-                           T.StructField("probabilidade", T.DoubleType()),
-                           T.StructField("iteracoes", T.IntegerType())])
-    return spark.createDataFrame([(int(y), float(p[index[y]]), iterations) for y in ids], schema)
+    matrix, yards = matrix.checkpoint(), yards.select("patio_id").checkpoint()
+    n, steps, change = max(yards.count(), 1), 1, 1.0
+    while change > tol and 2 * steps <= max_iter:
+        onward = matrix.select(F.col("i").alias("via"), F.col("j").alias("to"), F.col("p").alias("q"))
+        twice = (matrix.join(onward, F.col("j") == F.col("via")).groupBy("i", F.col("to").alias("j"))
+                 .agg(F.sum(F.col("p") * F.col("q")).alias("p")).checkpoint())
+        moved = twice.unionByName(matrix.withColumn("p", -F.col("p"))).groupBy("j").agg(F.sum("p").alias("d"))
+        change = (moved.agg(F.max(F.abs("d"))).first()[0] or 0.0) / n
+        matrix, steps = twice, 2 * steps
+    share = matrix.groupBy(F.col("j").alias("patio_id")).agg((F.sum("p") / n).alias("share"))
+    return yards.join(share, "patio_id", "left").select(
+        "patio_id", F.coalesce("share", F.lit(0.0)).alias("probabilidade"), F.lit(steps).alias("iteracoes"))
 
 
 def multi_step_yard_distribution(spark: SparkSession, source_dir: str) -> DataFrame:

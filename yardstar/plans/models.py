@@ -118,7 +118,7 @@ def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickups per yard from 2025-06-01 to 2025-06-29.
 
     Each yard's daily pickup rate over the 91 days before June is scaled by
-    a seasonal factor pooled over all yards from earlier years: the ratio of
+    a seasonal factor pooled over all yards and all earlier years: the ratio of
     June's daily rate to the daily rate of the 91 days before it."""
     r = current(spark, source_dir, "locacoes", ["retirada_real", "patio_retirada_id"]).filter(
         F.col("retirada_real") < ts_literal(FORECAST_START))
@@ -127,17 +127,10 @@ def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     recent = r.filter(day >= F.lit(recent_from)).groupBy("patio_retirada_id") \
         .agg((F.count(F.lit(1)) / HISTORY_DAYS).alias("taxa"))
     seen = r.select("patio_retirada_id").distinct()
-    # Seasonal factor from earlier years (pooled over yards).
-    years = range(FORECAST_START.year - 4, FORECAST_START.year)
-    june = F.lit(0.0)
-    before = F.lit(0.0)
-    for y in years:
-        start = dt.date(y, 6, 1)
-        june = june + F.sum(((day >= F.lit(start)) & (day < F.lit(dt.date(y, 6, 30))))
-                            .cast("double"))
-        before = before + F.sum(((day >= F.lit(start - dt.timedelta(days=HISTORY_DAYS)))
-                                 & (day < F.lit(start))).cast("double"))
-    june_n, before_n = r.agg(june, before).first()
+    into_june = F.datediff(day, F.make_date(F.year(day), F.lit(FORECAST_START.month), F.lit(1)))
+    june_n, before_n = r.filter(F.year(day) < FORECAST_START.year).agg(
+        F.count_if(into_june.between(0, FORECAST_DAYS - 1)),
+        F.count_if(into_june.between(-HISTORY_DAYS, -1))).first()
     factor = (june_n / FORECAST_DAYS) / (before_n / HISTORY_DAYS) if before_n else 1.0
     return (seen.join(recent, "patio_retirada_id", "left")
             .select("patio_retirada_id",

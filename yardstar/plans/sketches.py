@@ -7,7 +7,7 @@ busy yard never has to be gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstar.functions.temporal import days_between_double
@@ -54,10 +54,8 @@ def approx_top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = moves.groupBy(F.col("patio_retirada_id").alias("patio_origem"),
                           F.col("patio_devolucao_id").alias("patio_destino")) \
         .agg(F.count(F.lit(1)).cast("double").alias("movimentos_aprox"))
-    # The window spans the aggregated pairs only (at most yards² rows).
-    total = F.sum("movimentos_aprox").over(Window.partitionBy(F.lit(0)))
-    return (pairs.withColumn("_n", total)
-            .filter(F.col("movimentos_aprox") > F.lit(HEAVY_SHARE) * F.col("_n")).drop("_n"))
+    total = pairs.agg(F.sum("movimentos_aprox")).scalar()
+    return pairs.filter(F.col("movimentos_aprox") > F.lit(HEAVY_SHARE) * total)
 
 
 # Reference SQL (DuckDB): the exact heavy-hitter routes this job returns.

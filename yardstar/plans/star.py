@@ -53,10 +53,15 @@ class StarBuild:
 
     def staged(self, table: str) -> DataFrame:
         if table not in self._staged:
-            feed = read_feed(self.spark, self.source_dir, table).drop(*self.UNUSED.get(table, []))
-            self._staged[table] = snapshot(feed, table)
+            self._staged[table] = snapshot(self.versions(table), table)
         return self._staged[table]
 
+    def versions(self, table: str) -> DataFrame:
+        """Rows to take current rows from: the staged table, or else the feed itself."""
+        if table in self._staged:
+            return self._staged[table]
+        return read_feed(self.spark, self.source_dir, table).drop(*self.UNUSED.get(table, []))
+
     # dimensions
     @cached_property
     def calendar(self) -> DataFrame:
@@ -73,27 +78,27 @@ class StarBuild:
     @cached_property
     def driver(self) -> DataFrame:
         if not self.keyed:
-            rows = dims_.driver_rows(self.staged("motoristas"), self.customer)
+            rows = dims_.driver_rows(self.versions("motoristas"), self.customer)
             return rows.withColumn("sk_motorista", F.col("motorista_id_oltp")) \
                 .select(*dims_.DRIVER_COLS)
-        return dims_.dim_driver(self.staged("motoristas"), self.customer,
+        return dims_.dim_driver(self.versions("motoristas"), self.customer,
                                 self.existing.get("Dim_Motorista"))
 
     @cached_property
     def yard(self) -> DataFrame:
         if not self.keyed:
-            return dims_.yard_rows(self.staged("patios")) \
+            return dims_.yard_rows(self.versions("patios")) \
                 .withColumn("sk_patio", F.col("patio_id_oltp")).select(*dims_.YARD_COLS)
-        return dims_.dim_yard(self.staged("patios"), self.existing.get("Dim_Patio"))
+        return dims_.dim_yard(self.versions("patios"), self.existing.get("Dim_Patio"))
 
     @cached_property
     def vehicle(self) -> DataFrame:
         if not self.keyed:
-            rows = dims_.vehicle_rows(self.staged("veiculos"), self.staged("grupos_veiculos"),
+            rows = dims_.vehicle_rows(self.versions("veiculos"), self.staged("grupos_veiculos"),
                                       self.settings.home_company)
             return rows.withColumn("sk_veiculo", F.col("veiculo_id_oltp")) \
                 .select(*dims_.VEHICLE_COLS)
-        return dims_.dim_vehicle(self.staged("veiculos"), self.staged("grupos_veiculos"),
+        return dims_.dim_vehicle(self.versions("veiculos"), self.staged("grupos_veiculos"),
                                  self.existing.get("Dim_Veiculo"),
                                  home_company=self.settings.home_company)
 
@@ -112,7 +117,7 @@ class StarBuild:
     # facts
     @cached_property
     def rentals_current(self) -> DataFrame:
-        return facts_.rentals_current(self.staged("locacoes"))
+        return facts_.rentals_current(self.versions("locacoes"))
 
     @cached_property
     def _rental_split(self):
@@ -121,7 +126,7 @@ class StarBuild:
     @cached_property
     def _reservation_split(self):
         return facts_.fact_reservation_split(
-            facts_.reservations_current(self.staged("reservas")),
+            facts_.reservations_current(self.versions("reservas")),
             self.staged("grupos_veiculos"), self.dimensions, self.settings)
 
     @cached_property
