@@ -80,6 +80,8 @@ JOBS = {
     "maintenance_cost_by_class": finance.maintenance_cost_by_class,
     "top_customers_by_revenue": finance.top_customers_by_revenue,
     "customer_rfm": finance.customer_rfm,
+    "rental_price_check": finance.rental_price_check,
+    "class_availability_outlook": fleet.class_availability_outlook,
     "approx_distinct_customers_by_yard": sketches.approx_distinct_customers_by_yard,
     "approx_rental_duration_quantiles": sketches.approx_rental_duration_quantiles,
     "approx_top_routes": sketches.approx_top_routes,

@@ -14,6 +14,7 @@ from yardstar.config import DEFAULT_SETTINGS
 from yardstar.functions.temporal import days_between, days_sql, month_start, ts_literal
 from yardstar.operators.snapshot import current_rows_sql
 from yardstar.plans.fleet import _VEHICLE_CLASS_SQL, current, vehicle_class
+from yardstar.plans.history import CLASS_RATE_HISTORY_SQL, class_rate_history
 
 C = schemas.COMPANY
 MONEY_SUM = "decimal(20,2)"
@@ -182,3 +183,43 @@ SELECT cliente_id, {days_sql('max(devolucao_real)', _AS_OF_SQL)} AS recencia_dia
        count(*) AS frequencia, CAST(sum(valor_final) AS DECIMAL(20,2)) AS valor
 FROM {_CLOSED} WHERE cliente_id IS NOT NULL GROUP BY 1
 """
+
+
+def rental_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rental's planned amount beside its class's base rate on the pickup date
+    times the planned days. A pickup before the class's first rate takes that one;
+    what depends on a missing value is NULL."""
+    rentals = current(spark, source_dir, "locacoes",
+                      ["veiculo_id", "retirada_real", "devolucao_prevista", "valor_previsto"])
+    classes = current(spark, source_dir, "veiculos", ["grupo_id"]).select(
+        "veiculo_id", "grupo_id", F.col(C).alias("dona"))
+    of_class = Window.partitionBy(C, "grupo_id").orderBy("valido_de")
+    rates = class_rate_history(spark, source_dir).select(
+        F.col(C).alias("dona"), "grupo_id", F.col("tarifa_diaria_base").alias("tarifa"), "valido_ate",
+        F.when(F.row_number().over(of_class) > 1, F.col("valido_de")).alias("valido_de"))
+    day = F.col("retirada_real").cast("date")
+    priced = (rentals.drop(C).join(classes, "veiculo_id", "left").alias("r").join(
+        rates.alias("t"), (F.col("r.dona") == F.col("t.dona")) & (F.col("r.grupo_id") == F.col("t.grupo_id"))
+        & day.isNotNull() & F.coalesce(day >= F.col("valido_de"), F.lit(True))
+        & F.coalesce(day < F.col("valido_ate"), F.lit(True)), "left")
+        .withColumn("dias", days_between("retirada_real", "devolucao_prevista"))
+        .withColumn("valor_pela_tarifa", (F.col("tarifa") * F.col("dias")).cast(MONEY_SUM)))
+    return priced.select("locacao_id", "tarifa", "dias", "valor_pela_tarifa", "valor_previsto",
+                         (F.col("valor_previsto") - F.col("valor_pela_tarifa")).cast(MONEY_SUM).alias("diferenca"))
+
+
+RENTAL_PRICE_CHECK_SQL = f"""
+WITH h AS ({CLASS_RATE_HISTORY_SQL}),
+r AS (SELECT l.*, v.grupo_id, v.empresa_id AS dona, {days_sql('retirada_real', 'devolucao_prevista')} AS dias
+      FROM {current_rows_sql('locacoes', 'locacao_id')} l
+      LEFT JOIN {current_rows_sql('veiculos', 'veiculo_id')} v USING (veiculo_id)),
+p AS (SELECT locacao_id, dias, valor_previsto,
+        (SELECT arg_max(struct_pack(t := tarifa_diaria_base), (valido_de <= CAST(retirada_real AS DATE),
+                 CASE WHEN valido_de <= CAST(retirada_real AS DATE) THEN valido_de - DATE '2000-01-01'
+                      ELSE DATE '2000-01-01' - valido_de END))
+         FROM h WHERE h.empresa_id = dona AND h.grupo_id = r.grupo_id AND retirada_real IS NOT NULL).t AS tarifa
+      FROM r)
+SELECT locacao_id, tarifa, dias, CAST(tarifa * dias AS DECIMAL(20,2)) AS valor_pela_tarifa, valor_previsto,
+       CAST(valor_previsto - CAST(tarifa * dias AS DECIMAL(20,2)) AS DECIMAL(20,2)) AS diferenca
+FROM p
+"""

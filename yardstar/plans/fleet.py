@@ -565,3 +565,53 @@ SELECT m.mes, f.empresa_id, coalesce(u.d, 0.0) AS dias_alugados, f.frota,
        coalesce(u.d, 0.0) / (f.frota * datediff('day', m.mes, m.mes + INTERVAL 1 MONTH)) AS utilizacao
 FROM fleet f CROSS JOIN months m LEFT JOIN used u ON u.mes = m.mes AND u.empresa_id = f.empresa_id
 """
+
+
+def class_availability_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per coming day, company and class: active reservations against the fleet and
+    the vehicles still out on rental. A negative balance means overbooking; overdue
+    vehicles count as back.
+
+    Reservations are counted by class and period before they are spread over days,
+    so the days cost no more for a larger company."""
+    s, group = DEFAULT_SETTINGS, [C, "grupo_id"]
+    start, end = F.col("retirada_prevista").cast("date"), F.col("devolucao_prevista").cast("date")
+    demand = (current(spark, source_dir, "reservas",
+                      ["grupo_id", "retirada_prevista", "devolucao_prevista", "situacao_reserva"])
+              .filter((F.col("situacao_reserva") == "Ativa") & F.col("grupo_id").isNotNull()
+                      & (F.col("retirada_prevista") >= ts_literal(s.as_of)))
+              .groupBy(*group, start.alias("de"), F.least(end, F.lit(s.calendar_end)).alias("ate"), end.alias("fim"))
+              .agg(F.count(F.lit(1)).alias("n")).filter("fim >= de AND ate >= de")
+              .select(*group, "n", F.explode(F.sequence("de", "ate")).alias("dia"))
+              .groupBy("dia", *group).agg(F.sum("n").alias("reservas")))
+    vehicles = current(spark, source_dir, "veiculos", ["grupo_id"]).select("veiculo_id", *group)
+    fleet = vehicles.groupBy(*group).agg(F.count(F.lit(1)).alias("frota"))
+    out = (current(spark, source_dir, "locacoes", ["veiculo_id", "devolucao_real", "devolucao_prevista"])
+           .filter(F.col("devolucao_real").isNull() & (F.col("devolucao_prevista") >= ts_literal(s.as_of)))
+           .groupBy("veiculo_id").agg(F.max("devolucao_prevista").cast("date").alias("volta"))
+           .join(vehicles, "veiculo_id").groupBy(*group, "volta").agg(F.count(F.lit(1)).alias("n")))
+    rented = (demand.select("dia", *group).join(out, group).filter("volta >= dia")
+              .groupBy("dia", *group).agg(F.sum("n").alias("alugados")))
+    return (demand.join(fleet, group, "left").join(rented, ["dia", *group], "left")
+            .fillna(0, ["frota", "alugados"])
+            .select("dia", *group, "reservas", "frota", "alugados",
+                    (F.col("frota") - F.col("alugados") - F.col("reservas")).alias("saldo")))
+
+
+CLASS_AVAILABILITY_OUTLOOK_SQL = f"""
+WITH v AS {current_rows_sql('veiculos', 'veiculo_id')},
+l AS {current_rows_sql('locacoes', 'locacao_id')},
+d AS (SELECT dia, empresa_id, grupo_id, count(*) AS reservas
+      FROM {current_rows_sql('reservas', 'reserva_id')} r
+      JOIN (SELECT CAST(range AS DATE) AS dia FROM range(DATE '2025-07-01', DATE '2026-01-01', INTERVAL 1 DAY))
+        ON dia BETWEEN CAST(retirada_prevista AS DATE) AND CAST(devolucao_prevista AS DATE)
+      WHERE situacao_reserva = 'Ativa' AND grupo_id IS NOT NULL AND retirada_prevista >= TIMESTAMP '2025-07-01'
+      GROUP BY ALL),
+f AS (SELECT empresa_id, grupo_id, count(*) AS n FROM v GROUP BY ALL),
+o AS (SELECT dia, d.empresa_id, d.grupo_id, count(DISTINCT veiculo_id) AS n
+      FROM d JOIN v ON v.empresa_id = d.empresa_id AND v.grupo_id = d.grupo_id JOIN l USING (veiculo_id)
+      WHERE devolucao_real IS NULL AND CAST(devolucao_prevista AS DATE) >= dia GROUP BY ALL)
+SELECT dia, empresa_id, grupo_id, reservas, coalesce(f.n, 0) AS frota, coalesce(o.n, 0) AS alugados,
+       coalesce(f.n, 0) - coalesce(o.n, 0) - reservas AS saldo
+FROM d LEFT JOIN f USING (empresa_id, grupo_id) LEFT JOIN o USING (dia, empresa_id, grupo_id)
+"""

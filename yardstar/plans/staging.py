@@ -9,15 +9,19 @@ partitioned by ``empresa_id`` so per-company reads prune.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.operators.snapshot import current_versions, snapshot_sql
 from yardstar.sources.conform import apply_defaults, conform_text
-from yardstar.sources.feeds import read_feed
+from yardstar.sources.feeds import check_schema, read_feed
 from yardstar.warehouse import STAGING, Warehouse, run_together
 
+POOLED = f"{STAGING}/pooled"
+
 
 def snapshot(df: DataFrame, table: str) -> DataFrame:
     """Current version per (id, company) of a feed DataFrame."""
@@ -51,15 +55,30 @@ def stage_text_feed(wh: Warehouse, table: str, feed: DataFrame, name: str) -> Da
     return stage_table(wh, table, typed, name=name)
 
 
-def stage_union(wh: Warehouse, table: str, feeds: dict[str, DataFrame]) -> DataFrame:
-    """Stage a table from per-company feeds: each is tagged with its company
-    and the tagged rows are pooled (``unionByName``) before staging."""
-    cols = schemas.columns_of(table)
+def pool_deliveries(wh: Warehouse, table: str, deliveries: dict[str | None, DataFrame]) -> DataFrame:
+    """Pool one feed's separate company deliveries into one table, replacing the
+    earlier one. Each row is tagged with its company and columns are matched by name.
+    Every delivered row stays; a column of another type fails the job."""
     pooled = None
-    for company, df in feeds.items():
-        tagged = df.withColumn(schemas.COMPANY, F.lit(company)).select(*cols)
+    for company, rows in deliveries.items():
+        tagged = rows.withColumn(schemas.COMPANY, F.lit(company).cast("string"))
+        check_schema(tagged, table)
+        tagged = tagged.select(*schemas.columns_of(table))
         pooled = tagged if pooled is None else pooled.unionByName(tagged)
-    return stage_table(wh, table, pooled)
+    return wh.publish(pooled, POOLED, table)
+
+
+def pool_company_feeds(wh: Warehouse, deliveries: dict[str, dict[str | None, DataFrame]]) -> DataFrame:
+    """Pool the deliveries of all feeds ({table: {company: rows}}). Returns, per table
+    and company, the pooled rows, their values other than NULL, and the sum of ids."""
+    tables = run_together({t: (lambda t=t: pool_deliveries(wh, t, deliveries[t]))
+                           for t, parts in deliveries.items() if parts})
+    return reduce(DataFrame.unionByName, [
+        rows.groupBy(F.lit(t).alias("tabela"), schemas.COMPANY).agg(
+            F.count(F.lit(1)).alias("linhas"),
+            sum(F.count(c) for c in rows.columns if c != schemas.COMPANY).alias("valores"),
+            F.sum(F.col(rows.columns[0]).cast("decimal(20,0)")).cast("decimal(38,0)").alias("soma_ids"))
+        for t, rows in tables.items()])
 
 
 def _stager(table: str):
