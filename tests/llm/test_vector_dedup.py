@@ -55,6 +55,20 @@ def test_graph_search_recalls_links_in_large_groups():
     assert len(np.unique(found, axis=0)) == len(found) and 0.99 * true <= len(found) <= true
 
 
+def test_every_link_of_separate_families_is_found():
+    """Families larger than any neighbour list, with next to nothing between them."""
+    random = np.random.default_rng(7)
+    vectors = np.repeat(random.normal(size=(80, 64)), 50, axis=0)
+    vectors += random.normal(size=vectors.shape) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lone = random.normal(size=(2000, 64))
+    lone = np.concatenate([lone / np.linalg.norm(lone, axis=1, keepdims=True), vectors[1234:1235]])
+    for queries in (vectors, lone):
+        want = np.argwhere(queries @ vectors.T >= 0.98)
+        found = links_between(queries, vectors, 0.98)
+        assert sorted(map(tuple, found)) == sorted(map(tuple, want))
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(4, [1.0, 0.0], 1, 0)] * 2 + [(None, [1.0, 0.0], 1, 0), (9, [1.0, 0.01], 1, 0)]

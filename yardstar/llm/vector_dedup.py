@@ -1,16 +1,12 @@
-"""Near-duplicate vectors by hierarchical navigable small-world graphs.
+"""Near-duplicate vectors by exact comparison of shards.
 
-The distinct vectors of a label are dealt into shards of bounded size, each with a
-graph of its own. Every shard is searched in every graph of its label. The search
-beam widens until a brute-force audit finds enough of the links, and further for
-vectors whose beam is full of links. Links are confirmed by cosine in double
-precision and united into components.
+The distinct vectors of a label are dealt into shards of bounded size. Every two
+shards of a label are compared in full, as blockwise matrix products in double
+precision, so no link is missed. Links are united into components.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,148 +17,14 @@ from yardstar.llm.components import connected_components
 
 SIMILARITY = 0.98
 SHARD_ROWS = 4096
-DEGREE = 16
-CANDIDATES = 48
-FIRST_BEAM = 32
-AUDITED = 64
-RECALL = 0.995
 QUERY_ROWS = 512
-MARGIN = 1e-4  # single-precision search keeps candidates this far below the limit
-
-
-@dataclass
-class Layer:
-    """Members of a graph layer and, by place in it, their neighbours (-1: none)."""
-
-    members: np.ndarray
-    neighbours: np.ndarray
-
-
-def _linked(vectors: np.ndarray) -> np.ndarray:
-    """Neighbours of each vector: near ones that point in different directions
-    first, then the nearest, then those that chose it."""
-    n, chosen = len(vectors), []
-    k = min(CANDIDATES, n - 1)
-    if k <= 0:
-        return np.full((n, 1), -1)
-    for low in range(0, n, QUERY_ROWS):
-        own = vectors[low:low + QUERY_ROWS]
-        rows = np.arange(len(own))
-        near = own @ vectors.T
-        near[rows, rows + low] = -2
-        ids = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        sims = np.take_along_axis(near, ids, axis=1)
-        order = np.argsort(-sims, axis=1)
-        ids, sims = np.take_along_axis(ids, order, axis=1), np.take_along_axis(sims, order, axis=1)
-        between = np.matmul(vectors[ids], vectors[ids].transpose(0, 2, 1))
-        diverse = np.ones(ids.shape, bool)
-        for j in range(1, k):
-            diverse[:, j] = ~(diverse[:, :j] & (between[:, j, :j] > sims[:, j, None])).any(axis=1)
-        order = np.argsort(~diverse, axis=1, kind="stable")[:, :DEGREE]
-        chosen.append(np.take_along_axis(ids, order, axis=1))
-    forward = np.concatenate(chosen)
-    # Random reverse edges, at most DEGREE each, keep every vector reachable.
-    source, target = np.repeat(np.arange(n), forward.shape[1]), forward.ravel()
-    order = np.random.default_rng(n).permutation(len(target))
-    order = order[np.argsort(target[order], kind="stable")]
-    place = np.arange(len(order)) - np.searchsorted(target[order], target[order])
-    order, place = order[place < DEGREE], place[place < DEGREE]
-    backward = np.full((n, DEGREE), -1)
-    backward[target[order], place] = source[order]
-    return np.concatenate([forward, backward], axis=1)
-
-
-def build_graph(vectors: np.ndarray) -> list[Layer]:
-    """Layers from all vectors up to a few; a vector reaches the next layer with
-    chance 1 / DEGREE."""
-    members, layers = np.arange(len(vectors)), []
-    random = np.random.default_rng(len(vectors))
-    while True:
-        layers.append(Layer(members, _linked(vectors[members])))
-        if len(members) <= 2 * DEGREE:
-            return layers
-        members = np.sort(random.choice(members, max(1, len(members) // DEGREE), replace=False))
-
-
-def search(vectors: np.ndarray, layers: list[Layer], queries: np.ndarray, beam: int
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` best members found for each query, best first, and their
-    similarities (-1 and -2 where there are fewer)."""
-    start = layers[-1].members[np.argmax(queries @ vectors[layers[-1].members].T, axis=1)]
-    for depth in range(len(layers) - 2, -1, -1):
-        layer, width = layers[depth], beam if depth == 0 else 1
-        ids = np.full((len(queries), width), -1)
-        ids[:, 0] = np.searchsorted(layer.members, start)
-        sims = np.full(ids.shape, -2.0, np.float32)
-        sims[:, 0] = np.einsum("qd,qd->q", queries, vectors[start])
-        seen = np.zeros((len(queries), len(layer.members) + 1), bool)
-        seen[np.arange(len(queries)), ids[:, 0]] = seen[:, -1] = True
-        spread = np.zeros(ids.shape, bool)
-        active, step = np.arange(len(queries)), max(1, width // 16)
-        while len(active):
-            # Expand the best members of each beam that have not been expanded.
-            open_ = np.where(spread[active] | (ids[active] < 0), -3.0, sims[active])
-            pick = np.argsort(-open_, axis=1)[:, :step]
-            live = np.take_along_axis(open_, pick, axis=1) > -3
-            keep = live.any(axis=1)
-            active, pick, live = active[keep], pick[keep], live[keep]
-            if not len(active):
-                break
-            rows = active[:, None]
-            spread[rows, pick] = True
-            found = np.where(live[:, :, None], layer.neighbours[ids[rows, pick]], -1).reshape(len(active), -1)
-            found = np.sort(found, axis=1)
-            found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
-            found[seen[rows, found]] = -1
-            seen[rows, found] = True
-            near = np.einsum("qd,qkd->qk", queries[active], vectors[layer.members[found]])
-            near[found < 0] = -2
-            all_ids = np.concatenate([ids[active], found], axis=1)
-            all_sims = np.concatenate([sims[active], near], axis=1)
-            all_spread = np.concatenate([spread[active], np.zeros(found.shape, bool)], axis=1)
-            best = np.argsort(-all_sims, axis=1, kind="stable")[:, :width]
-            ids[active] = np.take_along_axis(all_ids, best, axis=1)
-            sims[active] = np.take_along_axis(all_sims, best, axis=1)
-            spread[active] = np.take_along_axis(all_spread, best, axis=1)
-        start = layer.members[ids[:, 0]]
-    if len(layers) == 1:
-        sims = queries @ vectors.T
-        ids = np.argsort(-sims, axis=1)[:, :beam]
-        sims = np.take_along_axis(sims, ids, axis=1)
-    return ids, sims
 
 
 def links_between(queries: np.ndarray, vectors: np.ndarray, similarity: float) -> np.ndarray:
-    """Pairs (query, vector) of unit vectors in double precision whose cosine is at
-    least ``similarity``. The beam doubles until a sample of queries finds ``RECALL``
-    of its links, and for each query until its beam holds more than links."""
-    wanted = similarity - MARGIN
-    left, right = queries.astype(np.float32), vectors.astype(np.float32)
-    graph, beam = build_graph(right), min(FIRST_BEAM, len(vectors))
-    sample = np.unique(np.linspace(0, len(left) - 1, AUDITED).astype(int))
-    true = left[sample] @ right.T >= wanted
-    while beam < len(vectors):
-        found = search(right, graph, left[sample], beam)[1] >= wanted
-        short = found.sum(axis=1) < beam  # a full beam widens on its own below
-        if found[short].sum() >= RECALL * true[short].sum():
-            break
-        beam *= 2
-    pairs, waiting = [], np.arange(len(left))
-    while len(waiting):
-        wider = []
-        for low in range(0, len(waiting), QUERY_ROWS):
-            rows = waiting[low:low + QUERY_ROWS]
-            ids, sims = search(right, graph, left[rows], min(beam, len(right)))
-            hit = sims >= wanted
-            full = hit.all(axis=1) & (hit.shape[1] < len(right))
-            wider.append(rows[full])
-            at, place = np.nonzero(hit & ~full[:, None])
-            pairs.append(np.column_stack([rows[at], ids[at, place]]))
-        waiting, beam = np.concatenate(wider), beam * 2
-    pairs = np.concatenate(pairs) if pairs else np.empty((0, 2), np.int64)
-    exact = np.concatenate([np.einsum("nd,nd->n", queries[p[:, 0]], vectors[p[:, 1]])
-                            for p in np.array_split(pairs, len(pairs) // 100_000 + 1)])
-    return pairs[exact >= similarity]
+    """All pairs (query, vector) of unit vectors whose cosine is at least ``similarity``."""
+    pairs = [np.argwhere(queries[low:low + QUERY_ROWS] @ vectors.T >= similarity) + [low, 0]
+             for low in range(0, len(queries), QUERY_ROWS)]
+    return np.concatenate(pairs) if pairs else np.empty((0, 2), np.int64)
 
 
 def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
@@ -228,7 +90,7 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY,
                 right = left if same else _unit(row.column("r_vectors")[0].as_py(), len(b))
                 pairs = links_between(left, right, similarity)
                 if same:
-                    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+                    pairs = pairs[pairs[:, 0] < pairs[:, 1]]
                     nodes, copies = a, a_copies
                 else:
                     pairs = pairs + [0, len(a)]
