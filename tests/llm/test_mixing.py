@@ -45,6 +45,17 @@ def test_sources_come_near_their_targets(spark):
         assert abs(taken[s] - want[s]) <= (5 if sizes[s] > 100 else 2)
 
 
+def test_documents_behind_a_long_one_fill_the_rest(spark):
+    """Each source has one document that is far longer than its target."""
+    docs = [(i, "w " * (50_000 if i < 8 else 10), f"s{i % 8}", 0) for i in range(8000)]
+    taken = defaultdict(int)
+    for r in mix_sources(spark.createDataFrame(docs, SCHEMA), weights=(1,), share=0.1).collect():
+        taken[r.document.source, r.target] += r["size"] * r.copies
+    assert len(taken) == 8
+    for (_, target), words in taken.items():
+        assert target - 10 < words <= target
+
+
 def test_runs_agree_and_repeated_rows_go_together(spark):
     docs = [(i // 3, f"text {i // 3} " * (i // 3 % 7), "s", 0) for i in range(300)] + [(None, None, None, 0)]
     take = lambda n: sorted((str(r.document.doc_id), r.copies) for r in mix_sources(

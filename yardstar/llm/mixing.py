@@ -3,12 +3,14 @@
 Each document has a place on a hash line. A histogram of words by source and hash
 bucket shows up to which bucket a source's budget reaches; only that boundary
 bucket is looked at again, first in finer buckets, then document by document. All
-other documents are taken or left by comparing their hash with the threshold.
+other documents are taken or left by comparing their hash with the threshold. What
+a long document leaves of the budget goes to shorter ones behind it in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
@@ -68,13 +70,41 @@ def _narrowed(docs: DataFrame, state: DataFrame) -> DataFrame:
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     """Take the boundary bucket's documents in hash order, passing over any that
-    no longer fits."""
+    no longer fits. A last row, at place -1, holds the budget that is left."""
     rows, taken = rows.sort_values("place"), []
     rest = rows["rest"].iloc[0]
     for size in rows["size"]:
         taken.append(size <= rest)
         rest -= size * taken[-1]
-    return rows[taken][["of", "place"]]
+    left = rows.iloc[:1].assign(place=-1, rest=rest)
+    return pd.concat([rows[taken], left])[["of", "place", "high", "rest"]]
+
+
+def _thresholds(slim: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of places that sources take, with the longest document taken there, and
+    single places. Each pass starts behind the last one's boundary bucket, with the
+    documents that still fit, and ends when there are none."""
+    docs, spans, single = slim, [], []
+    while True:
+        edge = written(_narrowed(docs, written(_narrowed(docs, state), "coarse-thresholds")), "thresholds")
+        spans.append(state.select("of", F.col("low").alias("start"), "longest")
+                     .join(edge.select(F.col("of").alias("edge_of"), F.col("low").alias("end")),
+                           F.col("of").eqNullSafe(F.col("edge_of"))).select("of", "start", "end", "longest"))
+        inside = (docs.join(edge, docs["source"].eqNullSafe(edge["of"]))
+                  .filter((F.col("place") >= F.col("low")) & (F.col("place") < F.col("high")))
+                  .groupBy("of", "place", "high", "rest").agg(F.sum("size").alias("size")))
+        filled = written(inside.groupBy("of").applyInPandas(_fill, "of string, place long, high long, rest double"),
+                         "boundary-documents")
+        single.append(filled.filter("place >= 0").select("of", "place"))
+        left = filled.filter("place < 0").select("of", F.col("high").alias("low"), "rest")
+        docs = written(docs.join(left, docs["source"].eqNullSafe(left["of"]))
+                       .filter((F.col("place") >= F.col("low")) & F.col("size").between(1, F.col("rest")))
+                       .select("source", "size", "place", "low", "rest"), "documents-that-fit")
+        state = docs.groupBy(F.col("source").alias("of"), "low", F.lit(1 << 62).alias("high"), "rest",
+                             F.col("rest").alias("longest")).agg(F.count("*").alias("rows"))
+        docs = docs.select("source", "size", "place")
+        if not docs.take(1):
+            return reduce(DataFrame.union, spans), reduce(DataFrame.union, single)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE,
@@ -83,7 +113,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     input columns), size (words), source_size, target and copies.
 
     A source is taken whole as often as its target allows, and once more up to a
-    hash threshold, so that its words come within a document of the target. The
+    hash threshold. Behind it, documents are taken as long as any fits, so that no
+    document left out there would fit what is missing to the target. The
     choice depends on doc_id and text alone: runs agree, and rows that repeat both
     are taken together. Null and empty texts have size 0; a null source is a source;
     an empty table gives an empty result."""
@@ -97,16 +128,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     targets = written(targets.withColumn("whole", whole.cast("int")), "source-targets")
     state = targets.select(
         F.col("source").alias("of"), F.lit(0).cast("long").alias("low"), F.lit(1 << 62).alias("high"),
-        (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"), "rows")
-    state = written(_narrowed(slim, written(_narrowed(slim, state), "coarse-thresholds")), "thresholds")
-    edge = (slim.join(state, slim["source"].eqNullSafe(state["of"]))
-            .filter((F.col("place") >= F.col("low")) & (F.col("place") < F.col("high")))
-            .groupBy("of", "place", "rest").agg(F.sum("size").alias("size")))
-    extra = written(edge.groupBy("of").applyInPandas(_fill, "of string, place long"), "boundary-documents")
-    limits = targets.join(state.select("of", "low"), F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("limit_of"), "source_size", "target", "whole", "low")
-    extra = extra.select(F.col("of").alias("extra_of"), F.col("place").alias("extra_place"))
-    more = (F.col("place") < F.col("low")) | F.col("extra_place").isNotNull()
+        (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"),
+        F.col("source_size").cast("double").alias("longest"), "rows")
+    spans, single = _thresholds(slim, state)
+    spans = spans.groupBy("of").agg(F.collect_list(F.struct("start", "end", "longest")).alias("spans"))
+    limits = written(targets.join(spans, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        F.col("source").alias("limit_of"), "source_size", "target", "whole", "spans"), "limits")
+    extra = single.select(F.col("of").alias("extra_of"), F.col("place").alias("extra_place"))
+    within = F.exists("spans", lambda s: (F.col("place") >= s["start"]) & (F.col("place") < s["end"])
+                      & (F.col("size") <= s["longest"]))
+    more = within | F.col("extra_place").isNotNull()
     return (docs.join(limits, F.col("source").eqNullSafe(F.col("limit_of")))
             .join(extra, F.col("source").eqNullSafe(F.col("extra_of"))
                   & (F.col("place") == F.col("extra_place")), "left")
