@@ -80,6 +80,13 @@ def test_large_family_with_links_only_between_outer_copies(spark):
     assert run(spark, docs, 2) == want
 
 
+def test_separate_pairs_at_the_limit_are_found(spark):
+    """Each pair shares eight of ten words, a similarity of exactly 0.8."""
+    docs = [(2 * i + j, " ".join(f"w{i}_{k}" for k in [*range(8), 8 + j])) for i in range(1500) for j in (0, 1)]
+    found = run(spark, docs, 1)
+    assert [d for d in found if found[d] != (9, d - d % 2)] == []
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b c", 0), (2, "a b c", 0), (2, "a b c", 0), (5, "A b  c", 0)], SCHEMA)
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicate_groups(df, 2).collect())

@@ -8,7 +8,7 @@ shingle sets, and confirmed links are united into groups.
 
 from __future__ import annotations
 
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +20,12 @@ from yardstar.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BANDS, ROWS = 21, 6
+MOST_ROWS = 6
 BATCH = 18
 MISS_PROBABILITY = 1e-4
 DRAWN = 8
 WORD_BYTES = ~byte_set(SPACES)
 HASH = RollingHash(seed=23, fold=True)
-_RANDOM = np.random.default_rng(29)
-_FACTORS = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _RANDOM.integers(0, 2**64, BANDS * ROWS, dtype=np.uint64)
 
 
 def shingle_sets(texts: pa.Array, size: int):
@@ -45,11 +42,21 @@ def shingle_sets(texts: pa.Array, size: int):
                 yield np.unique(grams[low:max(low, high - size + 1)])
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def band_shape(similarity: float, miss: float) -> tuple[int, int]:
+    """Number of bands and hashes in each, so that two sets of at least that
+    similarity have no equal band with a chance of at most ``miss``."""
+    if similarity >= 1:
+        return 1, MOST_ROWS
+    # A pair at the limit shares each band with a chance of about a quarter or more.
+    rows = min(MOST_ROWS, max(1, int(log(0.25) / log(similarity))))
+    return ceil(log(miss) / log1p(-similarity**rows)), rows
+
+
+def signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """Smallest value of each random hash function over a set."""
-    least = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
+    least = np.full(len(factors), 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 1024):
-        np.minimum(least, (shingles[i:i + 1024, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+        np.minimum(least, (shingles[i:i + 1024, None] * factors + shifts).min(axis=0), out=least)
     return least
 
 
@@ -64,18 +71,29 @@ def fewest_matches(n: int, similarity: float, miss: float) -> int:
     return n
 
 
-def _signatures(docs: DataFrame, size: int) -> DataFrame:
+def comparison_steps(hashes: int, similarity: float, miss: float) -> list[tuple[int, int]]:
+    """Ends of the batches of a signature, and the fewest matches up to each with
+    which a pair stays. The batches share ``miss`` evenly."""
+    ends = [*range(BATCH, hashes, BATCH), hashes]
+    return [(end, fewest_matches(end, similarity, miss / len(ends))) for end in ends]
+
+
+def _signatures(docs: DataFrame, size: int, bands_of: int, rows_of: int) -> DataFrame:
+    random = np.random.default_rng(29)
+    factors = random.integers(0, 2**63, bands_of * rows_of, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    shifts = random.integers(0, 2**64, bands_of * rows_of, dtype=np.uint64)
+
     def sign(batches):
         for batch in batches:
             counts, keys, bands, prints = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
-                least = mix64(signature(shingles))
+                least = mix64(signature(shingles, factors, shifts))
                 counts.append(len(shingles))
                 keys.append(np.array([shingles.sum(), mix64(shingles).sum()], np.uint64).tobytes())
-                rows = least.reshape(BANDS, ROWS).copy()
-                rows[:, 0] += np.arange(BANDS, dtype=np.uint64)
+                rows = least.reshape(bands_of, rows_of).copy()
+                rows[:, 0] += np.arange(bands_of, dtype=np.uint64)
                 key = rows[:, 0]
-                for i in range(1, ROWS):
+                for i in range(1, rows_of):
                     key = mix64(key) + rows[:, i]
                 bands.append(mix64(key).view(np.int64) if len(shingles) else [])
                 prints.append(least.astype(np.uint16).tobytes())
@@ -88,18 +106,17 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                                          "bands array<long>, print binary"), "signatures")
 
 
-def _likely(pairs: DataFrame, prints: DataFrame, similarity: float, miss: float) -> DataFrame:
+def _likely(pairs: DataFrame, prints: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
     """Pairs whose signatures leave a fair chance that they are similar enough."""
-    steps = [(end, fewest_matches(end, similarity, miss))
-             for end in range(BATCH, BANDS * ROWS + 1, BATCH)]
 
     def compare(batches):
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
-                           .reshape(-1, BANDS * ROWS) for c in ("left", "right"))
+                           .reshape(-1, steps[-1][0]) for c in ("left", "right"))
             alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
+            start = 0
             for end, fewest in steps:
-                part = slice(end - BATCH, end)
+                part, start = slice(start, end), end
                 matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
                 alive = alive[matches[alive] >= fewest]
             yield batch.select(["a", "b"]).take(pa.array(alive))
@@ -180,7 +197,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     (whether the document is that one), one row per input row. Words are separated
     by white space, A-Z folded. Texts without words, null texts and rows with a null
     doc_id link with nothing and are kept. Rows that share a doc_id are one document.
-    An empty table gives an empty result; further columns are ignored.
+    An empty table gives an empty result; further columns are ignored. ``miss`` is the
+    chance to lose a pair at the limit, half of it for bands and half for signatures.
 
     Equal sets are compared once. In a bucket of equal bands every document is first
     compared with a leader, the one that shares most buckets with others, and those that
@@ -188,7 +206,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     they deviate from the leader alike; no others can be similar enough. So a bucket of
     copies costs a few pairs each and no link between groups is missed."""
     docs = docs.select("doc_id", "text")
-    signed = _signatures(docs, shingle_words)
+    bands, rows = band_shape(percent / 100, miss / 2)
+    steps = comparison_steps(bands * rows, percent / 100, miss / 2)
+    signed = _signatures(docs, shingle_words, bands, rows)
     linkable = signed.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     sets = written(linkable.groupBy(F.col("set_key").alias("of")).agg(F.min("doc_id").alias("node")), "sets")
     nodes = written(linkable.join(sets, (F.col("set_key") == F.col("of")) & (F.col("doc_id") == F.col("node")))
@@ -204,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
                               F.col("doc_id") == F.col("near")).select("doc_id", "text"), "near-texts")
 
     def verified(pairs):
-        likely = _likely(pairs.distinct(), nodes, percent / 100, miss)
+        likely = _likely(pairs.distinct(), nodes, steps)
         return written(_confirmed(written(likely, "likely-pairs"), texts, shingle_words, percent), "links")
 
     others = placed.filter(F.col("doc_id") != F.col("leader"))
