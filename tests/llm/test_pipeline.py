@@ -32,3 +32,13 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark):
     assert left[0] - left[1] == {202} and left[1] - left[2] == {205} and left[3] < left[2]
     result = corpus_pipeline.run(spark, folder)
     assert result.count() == kept.count() and result.filter("n_tokens < 1").count() == 0
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    other, third = text.replace("w", "x"), text.replace("w", "y")
+    docs = [(1, text), (1, text), (2, text + " more"), (2, other), (None, third), (None, third), (None, text),
+            (3, ""), (3, None)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+        map(str, [(1, text), (2, other), (None, third), (3, ""), (3, None)]))
