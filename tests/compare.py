@@ -24,6 +24,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if getattr(v, "ndim", 0):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (decimal.Decimal, int)) and not isinstance(v, bool):
         return float(v)
     if isinstance(v, dt.datetime):

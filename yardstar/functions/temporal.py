@@ -65,6 +65,14 @@ def mean_6(c) -> Column:
     return F.round(F.avg(as_col(c)), 6).cast("decimal(14,6)")
 
 
+def mean_cents(total, n: Column) -> Column:
+    """``total`` / ``n`` of money, exact, rounded half away from zero to 2 places."""
+    cents = (as_col(total) * 100).cast("decimal(30,0)")
+    n = n.cast("decimal(20,0)")
+    half_up = F.call_function("div", F.abs(cents) * 2 + n, n * 2).cast("decimal(20,0)")
+    return (F.when(cents < 0, -half_up).otherwise(half_up) / 100).cast("decimal(20,2)")
+
+
 # Exact rounding in reference SQL (DuckDB divides decimals as doubles), as
 # integer arithmetic on hundredths.
 def days_sql(start: str, end: str) -> str:

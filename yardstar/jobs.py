@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from yardstar.plans import (dimensions, finance, fleet, history, incremental, load, markov, models,
-                            quality, sketches, staging, star_jobs)
+                            parties, quality, rebalancing, sketches, staging, star_jobs)
 from yardstar.streaming import rentals as streams
 
 JOBS = {
@@ -20,6 +20,8 @@ JOBS = {
     "stage_invoices": staging.stage_invoices,
     "stage_maintenance": staging.stage_maintenance,
     "stage_photos": staging.stage_photos,
+    "stage_accessories": staging.stage_accessories,
+    "stage_vehicle_accessories": staging.stage_vehicle_accessories,
     # quality
     "check_required_columns": quality.check_required_columns,
     "check_unique_keys": quality.check_unique_keys,
@@ -54,6 +56,8 @@ JOBS = {
     "warehouse_incremental_load": incremental.warehouse_incremental_load,
     "restart_after_stop": incremental.restart_after_stop,
     # history
+    "class_rate_history": history.class_rate_history,
+    "unify_customers": parties.unify_customers,
     "customer_history_scd2": history.customer_history_scd2,
     "upsert_customer_dimension": history.upsert_customer_dimension,
     "surrogate_key_stability": history.surrogate_key_stability,
@@ -81,6 +85,8 @@ JOBS = {
     "top_customers_by_revenue": finance.top_customers_by_revenue,
     "customer_rfm": finance.customer_rfm,
     "rental_price_check": finance.rental_price_check,
+    "accessory_revenue_by_class": finance.accessory_revenue_by_class,
+    "fleet_rebalancing_plan": rebalancing.fleet_rebalancing_plan,
     "class_availability_outlook": fleet.class_availability_outlook,
     "approx_distinct_customers_by_yard": sketches.approx_distinct_customers_by_yard,
     "approx_rental_duration_quantiles": sketches.approx_rental_duration_quantiles,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yardstar.operators.keys import assign_surrogate_keys, max_key
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
+def null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
     """Join condition on ``keys`` where NULL matches NULL: a key part that
     is NULL (a customer without person type) is still a key."""
     cond = None
@@ -53,7 +53,7 @@ def upsert_scd1(existing: DataFrame | None, batch: DataFrame, keys: list[str],
     base = max_key(existing, sk_col)
     e = existing.withColumn("_in_e", F.lit(True))
     b = batch.withColumn("_in_b", F.lit(True))
-    joined = e.alias("e").join(b.alias("b"), _null_safe(e, b, keys), "full_outer")
+    joined = e.alias("e").join(b.alias("b"), null_safe(e, b, keys), "full_outer")
     in_e = F.col("_in_e").isNotNull()
     in_b = F.col("_in_b").isNotNull()
     attrs = [c for c in out_cols if c not in keys and c != sk_col]
@@ -81,7 +81,7 @@ def insert_if_absent(existing: DataFrame | None, batch: DataFrame, keys: list[st
         new = batch
     else:
         known = existing.select(*keys)
-        new = batch.join(known, _null_safe(batch, known, keys), "left_anti")
+        new = batch.join(known, null_safe(batch, known, keys), "left_anti")
     if sk_col:
         base = max_key(existing, sk_col) if existing is not None else 0
         new = assign_surrogate_keys(new, sk_col, order_by=list(keys), start_after=base)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from yardstar import schemas
 from yardstar.config import DEFAULT_SETTINGS
-from yardstar.functions.temporal import days_between, days_sql, month_start, ts_literal
-from yardstar.operators.snapshot import current_rows_sql
+from yardstar.functions.temporal import days_between, days_sql, mean_cents, month_start, ts_literal
+from yardstar.operators.snapshot import current_rows_sql, current_versions, snapshot_sql
 from yardstar.plans.fleet import _VEHICLE_CLASS_SQL, current, vehicle_class
 from yardstar.plans.history import CLASS_RATE_HISTORY_SQL, class_rate_history
+from yardstar.plans.staging import current_links
+from yardstar.sources.feeds import read_feed
 
 C = schemas.COMPANY
 MONEY_SUM = "decimal(20,2)"
@@ -118,6 +120,39 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
                     "frequencia", "valor"))
 
 
+def accessory_revenue(accessories: DataFrame, links: DataFrame, vehicles: DataFrame,
+                      rentals: DataFrame) -> DataFrame:
+    """Mean revenue of vehicles with and without each accessory, per company and class.
+
+    Takes current accessories, links, vehicles and rentals. Those without an accessory are
+    the rest of their class: its total less the part with it, so they are never joined."""
+    earned = rentals.groupBy("veiculo_id").agg(F.sum("valor_final").alias("receita"))
+    vehicles = (vehicles.filter("grupo_id IS NOT NULL").select("veiculo_id", C, "grupo_id")
+                .join(earned, "veiculo_id", "left")
+                .withColumn("receita", F.coalesce("receita", F.lit(0).cast(MONEY_SUM))))
+    sums = (F.count(F.lit(1)).alias("n"), F.sum("receita").alias("receita"))
+    total = vehicles.groupBy(C, "grupo_id").agg(*sums).withColumnsRenamed({"n": "n_total", "receita": "total"})
+    fitted = (links.select("veiculo_id", "acessorio_id", C).distinct()
+              .join(accessories.select("acessorio_id", C), ["acessorio_id", C]).join(vehicles, ["veiculo_id", C])
+              .groupBy(C, "grupo_id", "acessorio_id").agg(*sums))
+    names = accessories.select("acessorio_id", C, "nome_acessorio")
+    without = F.col("n_total") - F.col("n")
+    return (fitted.join(total, [C, "grupo_id"]).join(names, ["acessorio_id", C])
+            .select(C, "grupo_id", "acessorio_id", "nome_acessorio", F.col("n").alias("veiculos_com"),
+                    without.alias("veiculos_sem"), mean_cents("receita", F.col("n")).alias("receita_media_com"),
+                    F.when(without > 0, mean_cents(F.col("total") - F.col("receita"), without))
+                    .alias("receita_media_sem")))
+
+
+def accessory_revenue_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What vehicles with and without each accessory earn within their company and class."""
+    feed = lambda table: read_feed(spark, source_dir, table)
+    return accessory_revenue(current_versions(feed("acessorios"), "acessorio_id"),
+                             current_links(feed("veiculos_acessorios")),
+                             current(spark, source_dir, "veiculos", ["grupo_id"]),
+                             current(spark, source_dir, "locacoes", ["veiculo_id", "valor_final"]))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 _R = current_rows_sql("locacoes", "locacao_id")
@@ -223,3 +258,28 @@ SELECT locacao_id, tarifa, dias, CAST(tarifa * dias AS DECIMAL(20,2)) AS valor_p
        CAST(valor_previsto - CAST(tarifa * dias AS DECIMAL(20,2)) AS DECIMAL(20,2)) AS diferenca
 FROM p
 """
+
+_CENTS = "CAST(({sum}) * 100 AS HUGEINT)"
+_MEAN_SQL = (f"CAST(CAST(sign({_CENTS}) * ((2 * abs({_CENTS}) + ({{n}})) // (2 * ({{n}}))) AS DECIMAL(20,0)) / 100"
+             " AS DECIMAL(20,2))")
+ACCESSORY_REVENUE_BY_CLASS_SQL = f"""
+WITH v AS (SELECT veiculo_id, empresa_id, grupo_id, coalesce(receita, 0) AS receita
+           FROM {current_rows_sql('veiculos', 'veiculo_id')} LEFT JOIN (
+             SELECT veiculo_id, sum(valor_final) AS receita FROM {current_rows_sql('locacoes', 'locacao_id')}
+             GROUP BY 1) USING (veiculo_id) WHERE grupo_id IS NOT NULL),
+a AS (SELECT * FROM {snapshot_sql('acessorios', 'acessorio_id')}),
+l AS (SELECT DISTINCT veiculo_id, acessorio_id, empresa_id FROM (SELECT * FROM veiculos_acessorios
+      QUALIFY extraido_em = max(extraido_em) OVER (PARTITION BY veiculo_id, empresa_id))),
+g AS (SELECT DISTINCT v.empresa_id, v.grupo_id, a.acessorio_id, a.nome_acessorio
+      FROM l JOIN v USING (veiculo_id, empresa_id) JOIN a USING (acessorio_id, empresa_id)),
+c AS (SELECT g.*, v.receita, l.veiculo_id IS NOT NULL AS com
+      FROM g JOIN v USING (empresa_id, grupo_id) LEFT JOIN l ON l.veiculo_id = v.veiculo_id
+        AND l.empresa_id = g.empresa_id AND l.acessorio_id = g.acessorio_id),
+s AS (SELECT empresa_id, grupo_id, acessorio_id, nome_acessorio, count(*) FILTER (com) AS veiculos_com,
+             count(*) FILTER (NOT com) AS veiculos_sem, sum(receita) FILTER (com) AS receita_com,
+             sum(receita) FILTER (NOT com) AS receita_sem FROM c GROUP BY ALL)
+SELECT empresa_id, grupo_id, acessorio_id, nome_acessorio, veiculos_com, veiculos_sem,
+       {_MEAN_SQL.format(sum='receita_com', n='veiculos_com')} AS receita_media_com,
+       CASE WHEN veiculos_sem > 0 THEN {_MEAN_SQL.format(sum='receita_sem', n='veiculos_sem')} END AS receita_media_sem
+FROM s
+"""

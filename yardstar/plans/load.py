@@ -73,33 +73,33 @@ def _dimension_rejects(b: StarBuild) -> DataFrame:
     return drivers.unionByName(vehicles)
 
 
-def full_load(wh: Warehouse) -> DataFrame:
-    """Stage the feeds and load the star schema; one summary row per table."""
-    stage_all(wh)
+def load_dimensions(wh: Warehouse, existing: dict[str, DataFrame]) -> StarBuild:
+    """Write the dimensions from staging, merged into ``existing`` ones, and return the
+    build whose facts look them up. Drivers need customers, so they follow; the other
+    dimensions are written together."""
     staged = {t: wh.read(STAGING, t) for t in schemas.FEED_ORDER}
-    b = StarBuild(wh.spark, settings=wh.settings, staged=staged, existing=_existing(wh))
-    # Dimensions first (drivers need customers), then facts against the
-    # published dimensions; tables of one step are written together.
-    published = run_together({name: (lambda name=name: wh.publish(b.table(name), DW, name))
-                              for name in ["Dim_Tempo", "Dim_Cliente", "Dim_Patio",
-                                           "Dim_Veiculo"]})
-    published.pop("Dim_Tempo")
-    b2 = StarBuild(wh.spark, settings=wh.settings, staged=staged,
-                   existing=_existing(wh))
-    b2.customer = published["Dim_Cliente"]
-    b2.yard = published["Dim_Patio"]
-    b2.vehicle = published["Dim_Veiculo"]
-    published["Dim_Motorista"] = wh.publish(b2.driver, DW, "Dim_Motorista")
-    b2.driver = published["Dim_Motorista"]
-    rejects = (b2.rejects.select(F.col("fato").alias("tabela"), "id", "motivo")
-               .unionByName(_dimension_rejects(b2)))
-    jobs = {name: (lambda name=name: wh.publish(b2.table(name), DW, name))
+    build = lambda: StarBuild(wh.spark, settings=wh.settings, staged=staged, existing=existing)
+    first, b = build(), build()
+    done = run_together({name: (lambda name=name: wh.publish(first.table(name), DW, name))
+                         for name in ["Dim_Tempo", "Dim_Cliente", "Dim_Patio", "Dim_Veiculo"]})
+    b.customer, b.yard, b.vehicle = done["Dim_Cliente"], done["Dim_Patio"], done["Dim_Veiculo"]
+    b.driver = wh.publish(b.driver, DW, "Dim_Motorista")
+    return b
+
+
+def full_load(wh: Warehouse, feeds: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Stage the feeds, by default those of the source folder, and load the star
+    schema; one summary row per table."""
+    stage_all(wh, feeds)
+    b = load_dimensions(wh, _existing(wh))
+    rejects = (b.rejects.select(F.col("fato").alias("tabela"), "id", "motivo")
+               .unionByName(_dimension_rejects(b)))
+    jobs = {name: (lambda name=name: wh.publish(b.table(name), DW, name))
             for name in FACT_TABLES}
     jobs["load_rejects"] = lambda: wh.publish(rejects, REJECTS, "load_rejects")
-    done = run_together(jobs)
-    published.update({name: done[name] for name in FACT_TABLES})
+    run_together(jobs)
     candidates = _candidate_counts(wh)
-    loaded = _counts({"Dim_Tempo": wh.read(DW, "Dim_Tempo"), **published})
+    loaded = _counts({name: wh.read(DW, name) for name in WAREHOUSE_TABLES})
     rows = [("Dim_Tempo", loaded["Dim_Tempo"], 0)]
     for name in WAREHOUSE_TABLES[1:]:
         rows.append((name, loaded[name], candidates[name] - loaded[name]))
@@ -108,20 +108,90 @@ def full_load(wh: Warehouse) -> DataFrame:
 
 def fresh_load(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
     """Load an empty warehouse and make it the current one of ``source_dir``."""
-    base = Warehouse(spark, source_dir)
-    wh = Warehouse(spark, source_dir, root=f"{base.root}/loads/{uuid.uuid4().hex}")
-    summary = full_load(wh)
-    store.commit_record(spark, f"{base.root}/loads", {"root": wh.root})
-    return wh, summary
+    return LoadHistory(spark, source_dir).full_load()
 
 
 def current_load(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse of the last complete load of ``source_dir``."""
-    loads = f"{Warehouse(spark, source_dir).root}/loads"
-    record = store.current_version(spark, loads)
-    if record is None:
-        raise FileNotFoundError(f"no complete load in {loads}")
-    return Warehouse(spark, source_dir, root=record["root"])
+    return LoadHistory(spark, source_dir).current()
+
+
+class LoadHistory:
+    """The published loads of a warehouse, each a version that readers can open.
+
+    A version is one small record with the data files of all warehouse tables, so they
+    appear together. Versions may share files: a load that continues an earlier one adds
+    its new facts as files beside the old."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+        self.spark, self.source_dir = spark, source_dir
+        self.folder = f"{root or Warehouse(spark, source_dir).root}/loads"
+
+    def begin(self) -> Warehouse:
+        """A warehouse with a folder of its own, unseen by readers until published."""
+        return Warehouse(self.spark, self.source_dir, root=store.new_folder(self.folder))
+
+    def publish(self, wh: Warehouse, tables: dict[str, dict]) -> Warehouse:
+        """Make the load in ``wh`` the current version."""
+        store.commit_record(self.spark, self.folder, {"root": wh.root, "tables": tables})
+        return self.current()
+
+    def versions(self) -> dict[int, Warehouse]:
+        """The warehouse of each version by number, oldest first."""
+        return {n: Warehouse(self.spark, self.source_dir, root=r["root"], tables=r["tables"])
+                for n, r in store.records(self.spark, self.folder).items()}
+
+    def current(self) -> Warehouse:
+        record = store.current_version(self.spark, self.folder)
+        if record is None:
+            raise FileNotFoundError(f"no complete load in {self.folder}")
+        return Warehouse(self.spark, self.source_dir, root=record["root"], tables=record["tables"])
+
+    def retain(self, keep: int) -> list[str]:
+        """Remove all but the newest ``keep`` versions and what unfinished loads left;
+        returns the removed paths. Files that a kept version uses stay, whichever load
+        wrote them. Only what this process made is removed, so loads of other runs, which
+        may still be writing, are left alone. Run it while this process loads nothing."""
+        removed, records = [], store.records(self.spark, self.folder)
+        kept = [records[n] for n in sorted(records)[-keep:]] if keep else []
+        needed = {f for r in kept for t in r["tables"].values() for f in t["files"]}
+        roots = {r["root"] for r in kept}
+
+        def drop(path: str) -> None:
+            if store.made_here(path):
+                store.remove(self.spark, path)
+                removed.append(path)
+
+        for n in sorted(records)[:len(records) - len(kept)]:
+            drop(store.record_path(self.folder, n))
+        for load in store.children(self.spark, self.folder):
+            if load not in roots and not any(f.startswith(load + "/") for f in needed):
+                if not load.endswith("/_commits"):
+                    drop(load)
+                continue
+            for layer in store.children(self.spark, load):
+                if layer != f"{load}/{DW}":
+                    if load not in roots:
+                        drop(layer)
+                    continue
+                for table in store.children(self.spark, layer):
+                    for version in store.children(self.spark, f"{table}/_v"):
+                        for file in store.data_files(self.spark, version):
+                            if file not in needed:
+                                drop(file)
+        return removed
+
+    def full_load(self, feeds: dict[str, DataFrame] | None = None) -> tuple[Warehouse, DataFrame]:
+        """Load an empty warehouse and publish it."""
+        wh = self.begin()
+        summary = full_load(wh, feeds)
+        return self.publish(wh, {t: written_files(wh, t) for t in WAREHOUSE_TABLES}), summary
+
+
+def written_files(wh: Warehouse, table: str) -> dict:
+    """Schema and data files of a warehouse table written under ``wh``'s own folder."""
+    version = store.current_version(wh.spark, wh.path(DW, table))
+    return {"schema": version["schema"], "files": store.data_files(wh.spark, version["path"])}
 
 
 def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstar import schemas
@@ -87,25 +87,26 @@ def late_return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def return_yard_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict the return yard: the most frequent return yard of the same
-    pickup yard and company in rentals picked up before 2025, then of the
-    pickup yard alone, else the pickup yard itself."""
+    """Predict the return yard: the most frequent one, in rentals picked up before 2025,
+    of the same pickup yard and company, then of the pickup yard alone, else the pickup
+    yard itself. A rental without a pickup yard gets that of its company, then of all."""
     r = current(spark, source_dir, "locacoes",
                 ["devolucao_real", "patio_devolucao_id", "patio_retirada_id", "retirada_real"]) \
         .filter(F.col("devolucao_real").isNotNull() & F.col("patio_devolucao_id").isNotNull())
     train = r.filter(F.col("retirada_real") < _split_ts(SPLIT))
     test = r.filter(F.col("retirada_real") >= _split_ts(SPLIT))
 
-    def mode(keys):
+    def mode(keys, name):
         counts = train.groupBy(*keys, "patio_devolucao_id").count()
-        w = Window.partitionBy(*keys).orderBy(F.col("count").desc(), F.col("patio_devolucao_id"))
-        return (counts.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-                .select(*keys, F.col("patio_devolucao_id").alias(f"m_{len(keys)}")))
-
-    both = mode(["patio_retirada_id", C])
-    yard = mode(["patio_retirada_id"])
-    return (test.join(both, ["patio_retirada_id", C], "left").join(yard, "patio_retirada_id", "left")
-            .select("locacao_id", F.coalesce("m_2", "m_1", "patio_retirada_id")
+        most = F.max_by("patio_devolucao_id", F.struct("count", -F.col("patio_devolucao_id")))
+        return counts.groupBy(*keys).agg(most.alias(name))
+
+    usual = mode([], "usual").first()["usual"]
+    return (test.join(mode(["patio_retirada_id", C], "of_both"), ["patio_retirada_id", C], "left")
+            .join(mode(["patio_retirada_id"], "of_yard"), "patio_retirada_id", "left")
+            .join(mode([C], "of_company"), C, "left")
+            .select("locacao_id", F.coalesce("of_both", "of_yard", "patio_retirada_id", "of_company",
+                                             F.lit(usual).cast("bigint"))
                     .alias("patio_previsto")))
 
 

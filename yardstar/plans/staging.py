@@ -103,20 +103,24 @@ stage_photos = _stager("fotos_veiculos")
 stage_accessories = _stager("acessorios")
 
 
+def current_links(links: DataFrame) -> DataFrame:
+    """Each vehicle's links of the latest extract that names it, copies counted once."""
+    latest = Window.partitionBy("veiculo_id", schemas.COMPANY).orderBy(F.col(schemas.EXTRACTED).desc())
+    return links.distinct().withColumn("_rank", F.rank().over(latest)).filter("_rank = 1").drop("_rank")
+
+
 def stage_vehicle_accessories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage each vehicle's current accessories: the links of the latest extract
     that names the vehicle, copies counted once. Links it no longer lists go."""
     wh = Warehouse(spark, source_dir)
-    latest = Window.partitionBy("veiculo_id", schemas.COMPANY).orderBy(F.col(schemas.EXTRACTED).desc())
-    links = (read_feed(spark, source_dir, "veiculos_acessorios").distinct()
-             .withColumn("_rank", F.rank().over(latest)).filter("_rank = 1").drop("_rank"))
+    links = current_links(read_feed(spark, source_dir, "veiculos_acessorios"))
     return wh.publish(links, STAGING, "veiculos_acessorios", partition_by=[schemas.COMPANY])
 
 
-def stage_all(wh: Warehouse) -> DataFrame:
-    """Stage all eleven feeds; one row per (tabela, empresa_id) with rows
-    read and rows staged."""
-    feeds = {t: read_feed(wh.spark, wh.source_dir, t) for t in schemas.FEED_ORDER}
+def stage_all(wh: Warehouse, feeds: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Stage all eleven feeds, by default those of the source folder; one row per
+    (tabela, empresa_id) with rows read and rows staged."""
+    feeds = feeds or {t: read_feed(wh.spark, wh.source_dir, t) for t in schemas.FEED_ORDER}
     staged_tables = run_together({t: (lambda t=t: stage_table(wh, t, feeds[t]))
                                   for t in schemas.FEED_ORDER})
     parts = []

@@ -146,31 +146,38 @@ class StarBuild:
     def movement_rows(self) -> DataFrame:
         return self._movement_split[0]
 
-    def _insert(self, name: str, kept: DataFrame, sk: str, cols: list[str],
-                id_col: str) -> DataFrame:
-        """Fact rows: kept candidates whose id is not loaded yet get fresh
-        keys and are appended to the existing fact (insert-only)."""
+    # Per fact: its key, columns, natural id and kept candidates.
+    FACTS = {"Fato_Locacao": ("sk_locacao", facts_.RENTAL_COLS, "locacao_id_oltp", "rental_rows"),
+             "Fato_Reserva": ("sk_reserva", facts_.RESERVATION_COLS, "reserva_id_oltp", "reservation_rows"),
+             "Fato_Movimentacao_Patio": ("sk_movimentacao_patio", facts_.MOVEMENT_COLS, "locacao_id_oltp",
+                                         "movement_rows")}
+
+    def new_facts(self, name: str) -> DataFrame:
+        """Kept candidates whose id is not loaded yet, with fresh keys above all
+        existing ones. Only ids and keys of the existing fact are read."""
+        sk, cols, id_col, rows = self.FACTS[name]
+        body = getattr(self, rows).select(*[c for c in cols if c != sk])
         old = self.existing.get(name)
-        body = kept.select(*[c for c in cols if c != sk])
         if old is None:
             return facts_.with_key(body, sk, cols)
-        new = insert_if_absent(old, body, [id_col], sk_col=sk).select(*cols)
-        return old.select(*cols).unionByName(new)
+        return insert_if_absent(old, body, [id_col], sk_col=sk).select(*cols)
+
+    def _insert(self, name: str) -> DataFrame:
+        """The fact after an insert-only load: existing rows and the new ones."""
+        old, new = self.existing.get(name), self.new_facts(name)
+        return new if old is None else old.select(*new.columns).unionByName(new)
 
     @cached_property
     def rental(self) -> DataFrame:
-        return self._insert("Fato_Locacao", self._rental_split[0], "sk_locacao",
-                            facts_.RENTAL_COLS, "locacao_id_oltp")
+        return self._insert("Fato_Locacao")
 
     @cached_property
     def reservation(self) -> DataFrame:
-        return self._insert("Fato_Reserva", self._reservation_split[0], "sk_reserva",
-                            facts_.RESERVATION_COLS, "reserva_id_oltp")
+        return self._insert("Fato_Reserva")
 
     @cached_property
     def movement(self) -> DataFrame:
-        return self._insert("Fato_Movimentacao_Patio", self._movement_split[0],
-                            "sk_movimentacao_patio", facts_.MOVEMENT_COLS, "locacao_id_oltp")
+        return self._insert("Fato_Movimentacao_Patio")
 
     @property
     def rejects(self) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 WAREHOUSE_CONF = "spark.yardstar.warehouse.dir"
 # Version of the table layout; a change of table schemas takes a new one so
 # merges never meet tables written with another schema.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -66,6 +66,43 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str) -> str:
     return sc.getCheckpointDir()
 
 
+# Folders that this process has made, each under a name no other process uses, and
+# the commit files it has written.
+_MADE: set[str] = set()
+
+
+def new_folder(parent: str) -> str:
+    """Name a folder for this run alone. Only such folders can be removed from."""
+    folder = f"{parent.rstrip('/')}/{int(time.time() * 1000):013d}-{uuid.uuid4().hex}"
+    _MADE.add(folder)
+    return folder
+
+
+def made_here(path: str) -> bool:
+    """Whether a path lies in a folder that this process has made."""
+    return any(path == folder or path.startswith(folder + "/") for folder in _MADE)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Paths in a folder, without their names' scheme where ``folder`` has none."""
+    fs, base = _jvm_fs(spark, folder)
+    if not fs.exists(base):
+        return []
+    return sorted(f"{folder.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(base))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [path for path in children(spark, folder) if path.endswith(".parquet")]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this process has made, and nothing else."""
+    if not made_here(path):
+        raise PermissionError(f"{path} was made by another run")
+    fs, target = _jvm_fs(spark, path)
+    fs.delete(target, True)
+
+
 def _commits(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
     fs, base = _jvm_fs(spark, table_path)
     cdir = _child(spark, base, "_commits")
@@ -151,11 +188,24 @@ def read(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(info["path"])
 
 
-def commit_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Make ``record`` the current one of ``path`` (see :func:`current_version`)."""
+def commit_record(spark: SparkSession, path: str, record: dict) -> int:
+    """Make ``record`` the current one of ``path`` (see :func:`current_version`) and
+    return its number."""
     commits = _commits(spark, path)
     seq = commits[-1][0] + 1 if commits else 1
-    _create_text(spark, f"{path.rstrip('/')}/_commits/{seq:012d}", json.dumps(record))
+    file = record_path(path, seq)
+    _create_text(spark, file, json.dumps(record))
+    _MADE.add(file)
+    return seq
+
+
+def record_path(path: str, seq: int) -> str:
+    return f"{path.rstrip('/')}/_commits/{seq:012d}"
+
+
+def records(spark: SparkSession, path: str) -> dict[int, dict]:
+    """All committed records of ``path`` by number, oldest first."""
+    return {seq: json.loads(_read_text(spark, file)) for seq, file in _commits(spark, path)}
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yardstar import store
 from yardstar.config import DEFAULT_SETTINGS, LoadSettings
@@ -23,12 +25,15 @@ class Warehouse:
 
     ``root`` defaults to :func:`yardstar.store.warehouse_root`; pass one to
     keep several independent warehouses (for example per load run).
+    ``tables`` names the data files of warehouse tables that a published load
+    consists of, wherever they lie; other tables are read from ``root``.
     """
 
     spark: SparkSession
     source_dir: str
     settings: LoadSettings = DEFAULT_SETTINGS
     root: str | None = None
+    tables: dict[str, dict] = field(default_factory=dict)
     _checkpoint: str | None = field(default=None, repr=False)
 
     def __post_init__(self):
@@ -46,10 +51,19 @@ class Warehouse:
         return self.read(layer, name).select(*df.columns)
 
     def read(self, layer: str, name: str) -> DataFrame:
+        if layer == DW and name in self.tables:
+            return self.read_files(name, self.tables[name]["files"])
         return store.read(self.spark, self.path(layer, name))
 
     def has(self, layer: str, name: str) -> bool:
-        return store.exists(self.spark, self.path(layer, name))
+        return (layer == DW and name in self.tables) or store.exists(self.spark, self.path(layer, name))
+
+    def read_files(self, name: str, files: list[str]) -> DataFrame:
+        """Some of the data files of a published warehouse table."""
+        schema = StructType.fromJson(json.loads(self.tables[name]["schema"]))
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*files)
 
 
 # Independent jobs of one load step (tables that do not read each other)
