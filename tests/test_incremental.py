@@ -1,81 +1,94 @@
-"""Incremental loads: batch loop, set-based replay, restart and rerun."""
+"""Incremental loads: one commit per extract date, equal to batches applied one by one."""
 
-import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from yardstar import schemas
+from yardstar import store
 from yardstar.plans import incremental as inc
 from yardstar.plans import load
-from yardstar.sources.feeds import read_feed
 
 
-def _feeds(spark, src):
-    return {t: read_feed(spark, src, t) for t in schemas.FEED_ORDER}
+def assert_same(got, want, name):
+    want = want.select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_batches_on_top_of_replay_equal_replay(spark, scale):
-    src = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    if not os.path.isdir(src):
-        pytest.skip(f"no {scale} tables")
-    feeds = _feeds(spark, src)
-    days = inc.batch_dates(feeds)
-    k, n = len(days) // 2, 3
-    state = {t: v.checkpoint() for t, v in inc.replay(spark, feeds, days[k]).items()
-             if t != "Dim_Tempo"}
-    for day in days[k + 1:k + 1 + n]:
-        out = inc.apply_batch(spark, feeds, day, state, tables=inc.REPLAY_TABLES)
-        state = {t: v.checkpoint() for t, v in out.items() if t != "Dim_Tempo"}
-    replayed = inc.replay(spark, feeds, days[k + n])
-    for t, got in state.items():
-        want = replayed[t].select(*got.columns)
-        assert got.exceptAll(want).count() == 0, t
-        assert want.exceptAll(got).count() == 0, t
-
-
-def test_restart_after_stop_equals_uninterrupted(spark):
-    src = data_dir("sf0.001")
-    restarted = inc.restart_after_stop(spark, src)
-    straight = inc.warehouse_incremental_load(spark, src)
-    assert restarted.count() == straight.count()
-    assert restarted.exceptAll(straight).count() == 0
-    assert restarted.groupBy("locacao_id_oltp").count().filter(F.col("count") > 1).count() == 0
-
-
-def test_incremental_keys_are_unique(spark):
-    fact = inc.warehouse_incremental_load(spark, data_dir("sf0.001"))
-    assert fact.select("sk_locacao").distinct().count() == fact.count()
-
-
-def test_rerun_changes_nothing(spark):
-    out = {r.tabela: r for r in load.rerun_unchanged_load(spark, data_dir("sf0.001")).collect()}
+def test_batches_equal_their_definition_and_survive_stops(spark, scale, monkeypatch):
+    # Every thirtieth extract date is a batch, with the rows of those before it.
+    source, new_root = data_dir(scale), lambda: tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    step = F.date_add(F.lit("2019-01-01").cast("date"), F.ceil(
+        F.datediff(F.col("extraido_em").cast("date"), F.lit("2019-01-01").cast("date")) / 30).cast("int") * 30)
+    feeds = {t: df.withColumn("extraido_em", (step.cast("timestamp_ntz") + F.expr(
+        "make_dt_interval(0, 0, 0, 1e-6 * unix_micros(CAST(extraido_em AS TIMESTAMP)) % 80000)"))).checkpoint()
+        for t, df in inc.IncrementalLoader(spark, source, root=new_root()).feeds.items()}
+
+    def loader_in(root):
+        loader = inc.IncrementalLoader(spark, source, root=root)
+        loader.feeds = feeds
+        return loader
+
+    loader = loader_in(new_root())
+    days = loader.pending()
+    k = len(days) * 2 // 3
+    loader.run(until=days[k])
+    assert len(store.records(spark, loader.root)) == k + 1 and loader.pending() == days[k + 1:]
+
+    # Three batches merged one by one, each on top of the one before.
+    state = {t: loader.read(t).checkpoint() for t in inc.TABLES if t != "Dim_Tempo"}
+    expected = {}
+    for day in days[k + 1:k + 4]:
+        state = {t: df.checkpoint() for t, df in inc.apply_batch(
+            spark, feeds, day, state, tables=[*state]).items()}
+        expected[day] = state
+
+    # The same batches, broken off after the second commit and started again.
+    create, made = store._create_text, []
+
+    def killed(*args, **options):
+        if len(made) == 2:
+            raise RuntimeError("killed")
+        made.append(args)
+        create(*args, **options)
+
+    monkeypatch.setattr(store, "_create_text", killed)
+    with pytest.raises(RuntimeError):
+        loader.run()
+    monkeypatch.undo()
+    assert loader.last_commit()["batch"] == days[k + 2].isoformat()
+    for t in state:
+        assert_same(loader.read(t), expected[days[k + 2]][t], t)
+    restarted = loader_in(loader.root)
+    restarted.run()
+    assert restarted.pending() == [] and len(store.records(spark, loader.root)) == len(days)
+    for day, tables in expected.items():
+        for t, want in tables.items():
+            assert_same(restarted.read(t, day), want, (day, t))
+
+    straight = loader_in(new_root())
+    straight.run()
+    for t in inc.TABLES:
+        assert_same(restarted.read(t), straight.read(t), t)
+    fact = restarted.read("Fato_Locacao")
+    assert fact.select("sk_locacao").distinct().count() == fact.select("locacao_id_oltp").distinct().count() == fact.count()
+
+
+def test_restart_after_stop_equals_uninterrupted(spark, sf001):
+    assert_same(inc.restart_after_stop(spark, sf001), inc.warehouse_incremental_load(spark, sf001), "Fato_Locacao")
+
+
+def test_rerun_changes_nothing(spark, sf001):
+    out = {r.tabela: r for r in load.rerun_unchanged_load(spark, sf001).collect()}
     assert set(out) == set(load.WAREHOUSE_TABLES)
     for r in out.values():
         assert r.linhas_antes == r.linhas_depois
         assert r.linhas_alteradas == 0
 
 
-def test_full_load_counts_add_up(spark):
-    rows = {r.tabela: r for r in load.warehouse_full_load(spark, data_dir("sf0.001")).collect()}
+def test_full_load_counts_add_up(spark, sf001):
+    rows = {r.tabela: r for r in load.warehouse_full_load(spark, sf001).collect()}
     assert rows["Dim_Tempo"].linhas == 2192 and rows["Dim_Tempo"].rejeitadas == 0
     assert all(r.rejeitadas >= 0 for r in rows.values())
-
-
-def test_daily_commits_continue_a_replay(spark):
-    import tempfile
-    src = data_dir("sf0.001")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    loader = inc.IncrementalLoader(spark, src, root=root)
-    days = loader.pending()
-    k = len(days) // 2
-    loader.run_replay(until=days[k])
-    loader.run_batches(limit=2)
-    assert loader.last_commit()["batch"] == days[k + 2].isoformat()
-    replayed = inc.replay(spark, loader.feeds, days[k + 2])
-    for t in ["Fato_Locacao", "Fato_Reserva", "Dim_Veiculo", "Dim_Cliente"]:
-        got = loader.read(t)
-        want = replayed[t].select(*got.columns)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, t

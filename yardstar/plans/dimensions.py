@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstar import schemas
@@ -93,11 +93,15 @@ def customer_rows(stg_clientes: DataFrame) -> DataFrame:
     w = Window.partitionBy("cliente_id", "tipo_pessoa").orderBy(
         F.col(schemas.EXTRACTED).desc(), F.col(schemas.COMPANY).asc())
     best = (stg_clientes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1"))
-    return best.select(
-        F.col("cliente_id").alias("cliente_id_oltp"), "nome_completo", "cpf_cnpj",
-        "tipo_pessoa", "email", "telefone",
+    return best.select(*customer_columns())
+
+
+def customer_columns() -> list[Column]:
+    """Dimension columns of a staged customer."""
+    return [F.col("cliente_id").alias("cliente_id_oltp"), *map(F.col, (
+        "nome_completo", "cpf_cnpj", "tipo_pessoa", "email", "telefone")),
         F.col("endereco_cidade").alias("cidade_cliente"),
-        F.col("endereco_estado").alias("estado_cliente"), "data_cadastro")
+        F.col("endereco_estado").alias("estado_cliente"), F.col("data_cadastro")]
 
 
 def dim_customer(stg_clientes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -142,12 +146,16 @@ def dim_driver(stg_motoristas: DataFrame, dim_cust: DataFrame,
 
 # -- yards -------------------------------------------------------------------
 
-def yard_rows(stg_patios: DataFrame) -> DataFrame:
-    cur = current_rows(stg_patios, "patio_id")
+def yard_columns() -> list[Column]:
+    """Dimension columns of a staged yard."""
     addr = F.col("endereco")
-    return cur.select(F.col("patio_id").alias("patio_id_oltp"), F.col("nome").alias("nome_patio"),
-                      addr.alias("endereco_patio"), yard_city(addr).alias("cidade_patio"),
-                      yard_state(addr).alias("estado_patio"))
+    return [F.col("patio_id").alias("patio_id_oltp"), F.col("nome").alias("nome_patio"),
+            addr.alias("endereco_patio"), yard_city(addr).alias("cidade_patio"),
+            yard_state(addr).alias("estado_patio")]
+
+
+def yard_rows(stg_patios: DataFrame) -> DataFrame:
+    return current_rows(stg_patios, "patio_id").select(*yard_columns())
 
 
 def dim_yard(stg_patios: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -132,9 +132,10 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _create_text(spark: SparkSession, path: str, text: str) -> None:
+def _create_text(spark: SparkSession, path: str, text: str, alone: bool = False) -> None:
     """Create a file that must not exist yet. It is written under another name
-    and renamed when complete, so a stopped writer leaves nothing that readers see."""
+    and renamed when complete, so a stopped writer leaves nothing that readers see.
+    With ``alone``, no other process may be creating it, which local disks check slowly."""
     partial = f"{path}.{uuid.uuid4().hex}.partial"
     fs, jpath = _jvm_fs(spark, partial)
     out = fs.create(jpath, False)
@@ -143,8 +144,13 @@ def _create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    if alone:
+        if fs.exists(target) or not fs.rename(jpath, target):
+            raise FileExistsError(path)
+        return
     options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-    target = fs.makeQualified(hadoop.Path(path))
+    target = fs.makeQualified(target)
     context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     context.rename(fs.makeQualified(jpath), target, options)
 
@@ -199,6 +205,15 @@ def commit_record(spark: SparkSession, path: str, record: dict) -> int:
     return seq
 
 
+def commit_records(spark: SparkSession, path: str, new: list[dict]) -> None:
+    """Commit records one after the other, each of them current until the next. The first
+    one fails if another process has committed meanwhile."""
+    seq = commit_record(spark, path, new[0])
+    for i, record in enumerate(new[1:], seq + 1):
+        _create_text(spark, record_path(path, i), json.dumps(record), alone=True)
+        _MADE.add(record_path(path, i))
+
+
 def record_path(path: str, seq: int) -> str:
     return f"{path.rstrip('/')}/_commits/{seq:012d}"
 
@@ -206,20 +221,3 @@ def record_path(path: str, seq: int) -> str:
 def records(spark: SparkSession, path: str) -> dict[int, dict]:
     """All committed records of ``path`` by number, oldest first."""
     return {seq: json.loads(_read_text(spark, file)) for seq, file in _commits(spark, path)}
-
-
-def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    """Create a small JSON file that must not already exist."""
-    _create_text(spark, path, json.dumps(payload))
-
-
-def list_markers(spark: SparkSession, folder: str) -> list[dict]:
-    fs, base = _jvm_fs(spark, folder)
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.endswith(".json"):
-            out.append(json.loads(_read_text(spark, st.getPath().toString())))
-    return out
