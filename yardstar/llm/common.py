@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,19 @@ def open_storage(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+_KEPT: dict[tuple, object] = {}
+
+
+def kept(make: Callable, *args):
+    """``make(*args)`` of this process, kept from task to task. Only one such object is held
+    at a time, and none while texts are scanned for other ends (see ``text_blocks``), since a
+    tokenizer's remembered words take much of a worker's memory."""
+    if (make, args) not in _KEPT:
+        _KEPT.clear()
+        _KEPT[make, args] = make(*args)
+    return _KEPT[make, args]
+
+
 def byte_set(members: bytes | range) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     table[list(members)] = True
@@ -51,6 +64,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES
     """Cut a text column into runs of rows holding about ``block_bytes`` (a
     longer text forms its own run). Yields first row, end row, the UTF-8 bytes
     and the row offsets within them. Null counts as empty."""
+    _KEPT.clear()
     if not len(column):
         return
     wide = pa.large_binary()
@@ -94,14 +108,18 @@ class RollingHash:
 
     @classmethod
     def _tables(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls._powers) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            inverse = pow(cls.MULTIPLIER, -1, 2**64)
-            for name, factor in (("_powers", cls.MULTIPLIER), ("_inverses", inverse)):
-                values = np.full(size, factor, np.uint64)
-                values[0] = 1
-                setattr(cls, name, np.multiply.accumulate(values))
-        return cls._powers, cls._inverses
+        """Powers of the multiplier and of its inverse. Those for one block are kept, longer
+        ones are made anew for each long text."""
+        if n <= len(cls._powers):
+            return cls._powers, cls._inverses
+        tables = []
+        for factor in (cls.MULTIPLIER, pow(cls.MULTIPLIER, -1, 2**64)):
+            values = np.full(max(n, BLOCK_BYTES + 1), factor, np.uint64)
+            values[0] = 1
+            tables.append(np.multiply.accumulate(values, out=values))
+        if n <= BLOCK_BYTES + 1:
+            cls._powers, cls._inverses = tables
+        return tuple(tables)
 
     def prefix(self, data: np.ndarray) -> np.ndarray:
         powers, _ = self._tables(len(data) + 1)

@@ -152,35 +152,47 @@ def _across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     can only be similar enough if both deviate from the leader in the same shingles,
     extra or lacking. With c shingles lacking and d extra in y, they share more than
     (c + s * d) / (1 + s) deviations at a least similarity of s. So one of y's first
-    deviations, all but that many, is among those of x."""
+    deviations, all but that many, is among those of x. Those that the fewest documents of
+    the leader share come first, so an edit that many copies have alike is left out."""
 
     def deviate(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                part, every, first = batch.slice(at, 200), [], []
+                part, own, far, first = batch.slice(at, 200), [], [], []
                 for x, y in zip(shingle_sets(part.column("left"), size), shingle_sets(part.column("right"), size)):
                     extra, lacking = (np.setdiff1d(*p, assume_unique=True) for p in ((y, x), (x, y)))
-                    own = np.concatenate([extra, lacking]).view(np.int64)
+                    own.append(np.concatenate([extra, lacking]).view(np.int64))
                     weight = 100 * len(lacking) + percent * len(extra)
-                    every.append(own if weight > (100 - percent) * len(x) else own[:0])
-                    first.append(own[:len(own) - weight // (100 + percent)])
+                    far.append(weight > (100 - percent) * len(x))
+                    first.append(len(own[-1]) - weight // (100 + percent))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("leader", "doc_id", "group")),
-                     pa.array(every, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
-                    ["leader", "doc_id", "group", "every", "first"])
+                    [*(part.column(c) for c in ("leader", "doc_id", "group")), pa.array(far, pa.bool_()),
+                     pa.array(first, pa.int32()), pa.array(own, pa.list_(pa.int64()))],
+                    ["leader", "doc_id", "group", "far", "n_first", "own"])
 
     side = lambda key, name: texts.select(F.col("doc_id").alias(key), F.col("text").alias(name))
-    found = written(members.join(side("leader", "left"), "leader").join(side("doc_id", "right"), "doc_id")
-                    .select("leader", "doc_id", "group", "left", "right")
-                    .mapInArrow(deviate, "leader long, doc_id long, group long, every array<long>, first array<long>"),
-                    "deviations")
-    each = lambda name: found.select("leader", "doc_id", "group", (F.size("every") > 0).alias("far"),
-                                     F.explode(name).alias("shingle")).alias(name)
+    found = (members.join(side("leader", "left"), "leader").join(side("doc_id", "right"), "doc_id")
+             .select("leader", "doc_id", "group", "left", "right")
+             .mapInArrow(deviate, "leader long, doc_id long, group long, far boolean, n_first int, own array<long>"))
+    each = written(found.select("leader", "doc_id", "group", "far", "n_first", F.explode("own").alias("shingle")),
+                   "deviations")
+    # A deviation that no other document of the leader has leads nowhere, but takes a first place.
+    shared = written(each.groupBy(F.col("leader").alias("of"), F.col("shingle").alias("at"))
+                     .agg(F.count("*").alias("n")).filter("n > 1"), "shared-deviations")
+    each = written(each.join(shared, (F.col("leader") == F.col("of")) & (F.col("shingle") == F.col("at")), "left")
+                   .drop("of", "at"), "counted-deviations")
+    ranked = F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "shingle"))))
+    unshared = F.count_if(F.col("n").isNull())
+    first = (each.groupBy("leader", "doc_id", "group", "far", "n_first").agg(ranked.alias("ranked"), unshared.alias("alone"))
+             .select("leader", "doc_id", "group", "far", F.explode(F.slice(
+                 "ranked", F.lit(1), F.greatest(F.col("n_first") - F.col("alone"), F.lit(0)).cast("int"))).alias("r"))
+             .select("leader", "doc_id", "group", "far", F.col("r.shingle").alias("shingle")).alias("first"))
+    every = each.filter("far AND n > 1").alias("every")
     # Two documents far from the leader need to meet in one direction only.
     once = ~F.col("first.far") | (F.col("every.group") < F.col("first.group"))
-    return each("every").join(each("first"), (F.col("every.leader") == F.col("first.leader"))
-                              & (F.col("every.shingle") == F.col("first.shingle"))
-                              & (F.col("every.group") != F.col("first.group")) & once).select(
+    return every.join(first, (F.col("every.leader") == F.col("first.leader"))
+                      & (F.col("every.shingle") == F.col("first.shingle"))
+                      & (F.col("every.group") != F.col("first.group")) & once).select(
         *_ordered("every.doc_id", "first.doc_id"))
 
 

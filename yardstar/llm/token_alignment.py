@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window, functions as F
 
-from yardstar.llm.common import open_storage, shared_folder, written
+from yardstar.llm.common import kept, open_storage, shared_folder, written
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 _SPACE = "▁"
@@ -134,12 +134,6 @@ class Aligner:
         return out
 
 
-@functools.lru_cache(maxsize=1)
-def aligner(a_path: str, b_path: str) -> Aligner:
-    """The aligner of this process, which keeps its words from task to task."""
-    return Aligner(a_path, b_path)
-
-
 def _aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """One row per distinct text: its SHA-256 (key), copies, measures, and its distinct
     token pairs with how often each is linked."""
@@ -149,7 +143,7 @@ def _aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
                 pairs, times, shas, counts = [], [], [], []
-                for found in aligner(a_path, b_path).align(part.column("text").to_pylist()):
+                for found in kept(Aligner, a_path, b_path).align(part.column("text").to_pylist()):
                     links, groups, *sizes = found or (b"", "", 0, 0, 0)
                     distinct, n = np.unique(np.frombuffer(links, np.int64), return_counts=True)
                     pairs.append(distinct)

@@ -10,7 +10,6 @@ answered without encoding again.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 
@@ -18,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from yardstar.llm.common import kept
+
 MODEL_FILE = "piece_bpe_32k.model"
 LIMIT = 4096
 HEAD_CHARS = 6
@@ -107,12 +108,6 @@ class PrefixCounter:
         return np.int8(lead.sum()).tobytes() + found[2:]
 
 
-@functools.lru_cache(maxsize=1)
-def prefix_counter(path: str) -> PrefixCounter:
-    """The counter of this process, which keeps its words from task to task."""
-    return PrefixCounter(path)
-
-
 def prefix_counts(steps: bytes) -> np.ndarray:
     """Tokens of the prefix of 0, 1, 2, ... characters."""
     return np.concatenate([[0], np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)])
@@ -129,7 +124,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     empty: 0 tokens. Further columns are ignored."""
 
     def count(batches):
-        counter = prefix_counter(model_path)
+        counter = kept(PrefixCounter, model_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

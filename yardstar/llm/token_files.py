@@ -8,7 +8,6 @@ magic). Any range of ids is read from its blocks alone and unpacked by numpy.
 
 from __future__ import annotations
 
-import functools
 import io
 import json
 import os
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from yardstar.llm.common import open_storage, shared_folder, written
+from yardstar.llm.common import kept, open_storage, shared_folder, written
 
 BLOCK_IDS = 1 << 16
 MAGIC = b"TOKENIDS"
@@ -170,12 +169,6 @@ class TextEncoder:
         return np.frombuffer(ids, "<u4")
 
 
-@functools.lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this process, which keeps its pieces from task to task."""
-    return TextEncoder(path)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
                       end_id: int | None = END_ID) -> DataFrame:
     """Encode every text and write the ids to files in ascending doc_id order.
@@ -195,7 +188,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder = text_encoder(tokenizer_path)
+                encoder = kept(TextEncoder, tokenizer_path)
                 storage, path = open_storage(folder)
                 storage.create_dir(path, recursive=True)
                 name = f"{shard:06d}-{uuid.uuid4().hex}.tokens"
