@@ -13,6 +13,7 @@ from yardstar.operators.snapshot import current_rows
 from yardstar.plans import continuation, load
 from yardstar.plans.continuation import KEYS, changed_rows, close_rentals, continue_load, load_changes
 from yardstar.plans.load import WAREHOUSE_TABLES, LoadHistory
+from yardstar.plans.report_refresh import ReportStore
 from yardstar.sources.feeds import read_feed
 
 
@@ -97,6 +98,21 @@ def test_rentals_are_closed_in_their_files_only(spark, loads):
     assert close_rentals(history).count() == 0 and max(history.versions()) == number
 
 
+def test_refreshed_reports_equal_fresh_ones(spark, loads):
+    # The second version has more facts and merged dimensions, the last one replaced files.
+    history, before, after, _ = loads
+    reports = ReportStore(spark, tempfile.mkdtemp(prefix="reports-", dir="/tmp"))
+    for wh in (before, after, history.current()):
+        reports.refresh(wh)
+        for name, fresh in load.reports_of(wh).items():
+            stored = reports.read(name)
+            assert stored.schema == fresh.schema
+            assert stored.exceptAll(fresh).count() == fresh.exceptAll(stored).count() == 0, name
+    number = max(store.records(spark, reports.folder))
+    reports.refresh(history.current())
+    assert max(store.records(spark, reports.folder)) == number
+
+
 def test_only_the_newest_versions_are_kept(spark, sf001):
     # One small table stands for all of them.
     history = LoadHistory(spark, sf001, root=tempfile.mkdtemp(prefix="loads-", dir="/tmp"))

@@ -199,23 +199,10 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return fresh_load(spark, source_dir)[1]
 
 
-REPORT_ORDER = ["report_yard_control", "report_active_rentals", "report_reservations",
-                "report_class_popularity", "yard_transition_matrix"]
-
-
 def reports_of(wh: Warehouse) -> dict[str, DataFrame]:
-    t = lambda n: wh.read(DW, n)
-    return {
-        "report_yard_control": rep.report_yard_control(t("Fato_Locacao"), t("Dim_Veiculo"),
-                                                       t("Dim_Patio")),
-        "report_active_rentals": rep.report_active_rentals(t("Fato_Locacao"), t("Dim_Veiculo")),
-        "report_reservations": rep.report_reservations(t("Fato_Reserva"), t("Dim_Veiculo"),
-                                                       t("Dim_Patio"), t("Dim_Cliente")),
-        "report_class_popularity": rep.report_class_popularity(t("Fato_Locacao"),
-                                                               t("Dim_Veiculo"), t("Dim_Cliente")),
-        "yard_transition_matrix": rep.yard_transition_matrix(t("Fato_Movimentacao_Patio"),
-                                                             t("Dim_Patio")),
-    }
+    """The five reports computed from all facts of a warehouse."""
+    return {name: report(parts(wh.read(DW, fact)), *(wh.read(DW, d) for d in dims))
+            for name, (fact, parts, report, dims, _) in rep.REPORTS.items()}
 
 
 def publish_all_reports(wh: Warehouse) -> DataFrame:

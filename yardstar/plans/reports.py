@@ -11,51 +11,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.functions.temporal import mean_6, percent_of
+from yardstar.functions.temporal import percent_of
 
 AVAILABLE = "Disponível"
 ACTIVE_RESERVATION = "Ativa"
 
 
-def report_yard_control(fact_rental: DataFrame, dim_vehicle: DataFrame,
-                        dim_yard: DataFrame) -> DataFrame:
+# Each report counts facts per combination of dimension keys first (its parts). Parts of
+# more facts can be added to them; names and attributes are looked up afterwards.
+COUNT = "n"
+DURATIONS = ["duracao_em_dias_prevista", "duracao_em_dias_real", "dias_restantes_para_devolucao"]
+
+
+def add_parts(parts: DataFrame) -> DataFrame:
+    """Sum parts with equal keys; those that come to no facts are left out."""
+    measures = [c for c in parts.columns if c == COUNT or c.startswith(("sum_", "n_"))]
+    keys = [c for c in parts.columns if c not in measures]
+    return (parts.groupBy(*keys).agg(*(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in measures))
+            .filter(F.col(COUNT) != 0))
+
+
+def _counted(facts: DataFrame, *keys: str) -> DataFrame:
+    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(COUNT))
+
+
+def yard_control_parts(fact_rental: DataFrame) -> DataFrame:
+    returned = fact_rental.filter(F.col("sk_tempo_devolucao_real").isNotNull()
+                                  & F.col("dias_restantes_para_devolucao").isNull())
+    return _counted(returned, "sk_veiculo", "sk_patio_devolucao")
+
+
+def report_yard_control(parts: DataFrame, dim_vehicle: DataFrame, dim_yard: DataFrame) -> DataFrame:
     """Returned rentals (no days remaining) whose vehicle is now available,
     counted by return yard, class, make, model, transmission and fleet origin."""
-    f = fact_rental.filter(F.col("sk_tempo_devolucao_real").isNotNull()
-                           & F.col("dias_restantes_para_devolucao").isNull())
     v = dim_vehicle.filter(F.col("situacao_atual_oltp") == AVAILABLE)
-    joined = (f.join(v, "sk_veiculo")
-              .join(dim_yard, f["sk_patio_devolucao"] == dim_yard["sk_patio"]))
+    joined = (parts.join(v, "sk_veiculo")
+              .join(dim_yard, parts["sk_patio_devolucao"] == dim_yard["sk_patio"]))
     keys = ["nome_patio", "grupo_veiculo", "marca", "modelo", "tipo_mecanizacao", "origem_frota"]
     return (joined.select("nome_patio", F.col("nome_grupo_veiculo").alias("grupo_veiculo"),
                           "marca", "modelo", F.col("cambio").alias("tipo_mecanizacao"),
-                          "origem_frota")
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("quantidade_veiculos_no_patio"))
+                          "origem_frota", COUNT)
+            .groupBy(*keys).agg(F.sum(COUNT).alias("quantidade_veiculos_no_patio"))
             .orderBy(F.col("nome_patio").asc_nulls_last(),
                      F.col("quantidade_veiculos_no_patio").desc(),
                      *[F.col(k).asc_nulls_last() for k in keys[1:]]))
 
 
-def report_active_rentals(fact_rental: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+def active_rental_parts(fact_rental: DataFrame) -> DataFrame:
+    return fact_rental.filter(F.col("valor_final").isNull()).groupBy("sk_veiculo").agg(
+        F.count(F.lit(1)).alias(COUNT), *(F.sum(c).cast("decimal(20,2)").alias(f"sum_{c}") for c in DURATIONS),
+        *(F.count(c).alias(f"n_{c}") for c in DURATIONS))
+
+
+def report_active_rentals(parts: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
     """Per class: rentals with no final amount and their mean planned,
     actual and remaining days."""
-    f = fact_rental.filter(F.col("valor_final").isNull())
-    joined = f.join(dim_vehicle.select("sk_veiculo", "nome_grupo_veiculo"), "sk_veiculo")
+    joined = parts.join(dim_vehicle.select("sk_veiculo", "nome_grupo_veiculo"), "sk_veiculo")
+    mean = lambda c: F.round(F.sum(f"sum_{c}") / F.nullif(F.sum(f"n_{c}"), F.lit(0)), 6).cast("decimal(14,6)")
     return (joined.groupBy(F.col("nome_grupo_veiculo").alias("grupo_veiculo"))
-            .agg(F.count(F.lit(1)).alias("total_alugueis_ativos"),
-                 mean_6("duracao_em_dias_prevista").alias("duracao_media_prevista_dias"),
-                 mean_6("duracao_em_dias_real").alias("duracao_media_real_dias"),
-                 mean_6("dias_restantes_para_devolucao").alias("media_dias_restantes_devolucao"))
+            .agg(F.sum(COUNT).alias("total_alugueis_ativos"), *(mean(c).alias(name) for c, name in zip(
+                DURATIONS, ["duracao_media_prevista_dias", "duracao_media_real_dias",
+                            "media_dias_restantes_devolucao"])))
             .orderBy(F.col("total_alugueis_ativos").desc(), F.col("grupo_veiculo").asc()))
 
 
-def report_reservations(fact_reservation: DataFrame, dim_vehicle: DataFrame,
+def reservation_parts(fact_reservation: DataFrame) -> DataFrame:
+    return _counted(fact_reservation.filter(F.col("situacao_reserva_oltp") == ACTIVE_RESERVATION),
+                    "sk_veiculo_grupo", "sk_patio_retirada", "sk_cliente", "dias_ate_retirada_prevista",
+                    "duracao_em_dias_prevista")
+
+
+def report_reservations(parts: DataFrame, dim_vehicle: DataFrame,
                         dim_yard: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Active reservations counted by class, pickup yard, customer city,
     lead time and planned duration (exact two-place values)."""
-    f = fact_reservation.filter(F.col("situacao_reserva_oltp") == ACTIVE_RESERVATION)
-    joined = (f.join(dim_vehicle.select(F.col("sk_veiculo").alias("sk_veiculo_grupo"),
-                                        "nome_grupo_veiculo"), "sk_veiculo_grupo")
+    joined = (parts.join(dim_vehicle.select(F.col("sk_veiculo").alias("sk_veiculo_grupo"),
+                                            "nome_grupo_veiculo"), "sk_veiculo_grupo")
               .join(dim_yard.select(F.col("sk_patio").alias("sk_patio_retirada"), "nome_patio"),
                     "sk_patio_retirada")
               .join(dim_customer.select("sk_cliente", "cidade_cliente"), "sk_cliente"))
@@ -63,19 +94,23 @@ def report_reservations(fact_reservation: DataFrame, dim_vehicle: DataFrame,
             "duracao_em_dias_prevista"]
     return (joined.select(F.col("nome_grupo_veiculo").alias("grupo_veiculo"),
                           F.col("nome_patio").alias("patio_retirada"), "cidade_cliente",
-                          "dias_ate_retirada_prevista", "duracao_em_dias_prevista")
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("total_reservas"))
+                          "dias_ate_retirada_prevista", "duracao_em_dias_prevista", COUNT)
+            .groupBy(*keys).agg(F.sum(COUNT).alias("total_reservas"))
             .orderBy(F.col("dias_ate_retirada_prevista").asc(), F.col("total_reservas").desc(),
                      *[F.col(k).asc() for k in keys if k != "dias_ate_retirada_prevista"]))
 
 
-def report_class_popularity(fact_rental: DataFrame, dim_vehicle: DataFrame,
+def class_popularity_parts(fact_rental: DataFrame) -> DataFrame:
+    return _counted(fact_rental, "sk_veiculo", "sk_cliente")
+
+
+def report_class_popularity(parts: DataFrame, dim_vehicle: DataFrame,
                             dim_customer: DataFrame) -> DataFrame:
     """All loaded rentals counted by class and customer city, most rented first."""
-    joined = (fact_rental.join(dim_vehicle.select("sk_veiculo", "nome_grupo_veiculo"), "sk_veiculo")
+    joined = (parts.join(dim_vehicle.select("sk_veiculo", "nome_grupo_veiculo"), "sk_veiculo")
               .join(dim_customer.select("sk_cliente", "cidade_cliente"), "sk_cliente"))
     return (joined.groupBy(F.col("nome_grupo_veiculo").alias("grupo_veiculo"), "cidade_cliente")
-            .agg(F.count(F.lit(1)).alias("quantidade_alugueis"))
+            .agg(F.sum(COUNT).alias("quantidade_alugueis"))
             .orderBy(F.col("quantidade_alugueis").desc(), F.col("grupo_veiculo").asc(),
                      F.col("cidade_cliente").asc()))
 
@@ -94,17 +129,19 @@ def transition_shares(pairs: DataFrame, origin: str, dest: str, count_col: str,
             .withColumn(pct_col, percent_of(F.col(count_col), F.col(total_col))))
 
 
-def yard_transition_matrix(fact_movement: DataFrame, dim_yard: DataFrame) -> DataFrame:
+def movement_parts(fact_movement: DataFrame) -> DataFrame:
+    return _counted(fact_movement, "sk_patio_origem", "sk_patio_destino")
+
+
+def yard_transition_matrix(parts: DataFrame, dim_yard: DataFrame) -> DataFrame:
     """Markov transition matrix of fleet movement between yards, by yard name."""
     origin = dim_yard.select(F.col("sk_patio").alias("sk_patio_origem"),
                              F.col("nome_patio").alias("patio_origem"))
     dest = dim_yard.select(F.col("sk_patio").alias("sk_patio_destino"),
                            F.col("nome_patio").alias("patio_destino"))
-    pairs = (fact_movement.groupBy("sk_patio_origem", "sk_patio_destino")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .join(origin, "sk_patio_origem").join(dest, "sk_patio_destino")
+    pairs = (parts.join(origin, "sk_patio_origem").join(dest, "sk_patio_destino")
              .groupBy("patio_origem", "patio_destino")
-             .agg(F.sum("n").cast("bigint").alias("quantidade_movimentos")))
+             .agg(F.sum(COUNT).cast("bigint").alias("quantidade_movimentos")))
     shares = transition_shares(pairs, "patio_origem", "patio_destino", "quantidade_movimentos",
                                "total_movimentos_origem", "percentual_movimento")
     return (shares.select("patio_origem", "patio_destino", "quantidade_movimentos",
@@ -113,6 +150,22 @@ def yard_transition_matrix(fact_movement: DataFrame, dim_yard: DataFrame) -> Dat
                      F.col("patio_destino").asc_nulls_last()))
 
 
+# Per report: its fact, how that is counted, the report of the counts, the dimensions it
+# looks up, and the column that holds the counts.
+REPORTS = {
+    "report_yard_control": ("Fato_Locacao", yard_control_parts, report_yard_control,
+                            ["Dim_Veiculo", "Dim_Patio"], "quantidade_veiculos_no_patio"),
+    "report_active_rentals": ("Fato_Locacao", active_rental_parts, report_active_rentals,
+                              ["Dim_Veiculo"], "total_alugueis_ativos"),
+    "report_reservations": ("Fato_Reserva", reservation_parts, report_reservations,
+                            ["Dim_Veiculo", "Dim_Patio", "Dim_Cliente"], "total_reservas"),
+    "report_class_popularity": ("Fato_Locacao", class_popularity_parts, report_class_popularity,
+                                ["Dim_Veiculo", "Dim_Cliente"], "quantidade_alugueis"),
+    "yard_transition_matrix": ("Fato_Movimentacao_Patio", movement_parts, yard_transition_matrix,
+                               ["Dim_Patio"], "quantidade_movimentos"),
+}
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------
 
 def _report_sql(body: str) -> str:

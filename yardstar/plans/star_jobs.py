@@ -62,28 +62,28 @@ def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yard_control(spark: SparkSession, source_dir: str) -> DataFrame:
     b = StarBuild(spark, source_dir, keyed=False)
-    return rep.report_yard_control(b.rental_rows, b.vehicle, b.yard)
+    return rep.report_yard_control(rep.yard_control_parts(b.rental_rows), b.vehicle, b.yard)
 
 
 def active_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     b = StarBuild(spark, source_dir, keyed=False)
-    return rep.report_active_rentals(b.rental_rows, b.vehicle)
+    return rep.report_active_rentals(rep.active_rental_parts(b.rental_rows), b.vehicle)
 
 
 def active_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
     b = StarBuild(spark, source_dir, keyed=False)
-    return rep.report_reservations(b.reservation_rows, b.vehicle, b.yard, b.customer)
+    return rep.report_reservations(rep.reservation_parts(b.reservation_rows), b.vehicle, b.yard, b.customer)
 
 
 def class_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     b = StarBuild(spark, source_dir, keyed=False)
-    return rep.report_class_popularity(b.rental_rows, b.vehicle, b.customer)
+    return rep.report_class_popularity(rep.class_popularity_parts(b.rental_rows), b.vehicle, b.customer)
 
 
 def transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Markov transition matrix of fleet movement between yards."""
     b = StarBuild(spark, source_dir, keyed=False)
-    return rep.yard_transition_matrix(b.movement_rows, b.yard)
+    return rep.yard_transition_matrix(rep.movement_parts(b.movement_rows), b.yard)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession",
