@@ -9,8 +9,6 @@ overwritten, surrogate keys kept).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
