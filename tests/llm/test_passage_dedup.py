@@ -1,8 +1,10 @@
+import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from yardstar.llm.passage_dedup import remove_repeated_passages
+from yardstar.llm.passage_dedup import distinct_runs, find_runs, passage_dedup_report, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, doc int"
 
@@ -54,3 +56,21 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
         spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [("3", len(text)), ("3", len(text)), ("None", 0), ("None", 0)]
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repetitive_texts_send_each_run_once(spark):
+    data = np.frombuffer(b"x" * 1_000_000 + b"ab" * 500_000, np.uint8)
+    runs = find_runs(data, np.array([0, 1_000_000, 2_000_000]))
+    assert len(runs.row) > 900_000
+    assert len(distinct_runs(runs, np.array([4, 7])).row) < 100
+    rows = [(1, "x" * 1_000_000, 0), (2, "y" + "x" * 1_000_000, 0), (3, "ab" * 500_000, 0)]
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)[:2]) for r in remove_repeated_passages(
+        spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (0, b"xx"), 2: (1_000_000, b"y"), 3: (0, b"ab")}
+
+
+def test_report_digests_equal_brute_force(spark, docs, tmp_path):
+    spark.createDataFrame([(d, t, 0) for d, t in docs], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: tuple(r)[1:] for r in passage_dedup_report(spark, str(tmp_path)).collect()}
+    assert got == {d: (*counts, hashlib.sha256(kept).hexdigest())
+                   for d, (*counts, kept) in expected(docs).items()}

@@ -76,6 +76,17 @@ def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
                 HASH.ranges(prefix, start, end + LENGTH - 1))
 
 
+def distinct_runs(runs: Runs, docs: np.ndarray) -> Runs:
+    """One of each document's runs with equal bytes: a repetitive text holds as many
+    runs as bytes, nearly all alike. ``docs`` names the document of each row."""
+    if not len(runs.row):
+        return runs
+    owner = docs[runs.row]
+    order = np.lexsort((runs.text, owner))
+    new = (np.diff(owner[order]) != 0) | (np.diff(runs.text[order]) != 0)
+    return runs.take(np.sort(order[np.r_[True, new]]))
+
+
 def _ranks(sides: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows of bytes within their buckets: each row's rank, and the common
     prefix of each sorted row with the one before (-1 across buckets)."""
@@ -199,6 +210,7 @@ def remove_repeated_passages(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) ->
         for batch in batches:
             ids = batch.column("doc").to_numpy()
             for row, _, _, _, runs in suspects(batch):
+                runs = distinct_runs(runs, ids[row:])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.gram.view(np.int64)), pa.array(runs.text.view(np.int64)),
                      pa.array(ids[row + runs.row])], ["gram", "text", "doc"])
@@ -218,6 +230,7 @@ def remove_repeated_passages(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) ->
         for batch in batches:
             ids = batch.column("doc").to_numpy()
             for row, _, data, _, runs in suspects(batch):
+                runs = distinct_runs(runs, ids[row:])
                 runs = runs.take(contains(holders.value, _first_key(runs.text, ids[row + runs.row])))
                 texts = [data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(runs.start, runs.strings)]
                 yield pa.RecordBatch.from_arrays(
