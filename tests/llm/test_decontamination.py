@@ -1,7 +1,8 @@
+import hashlib
 import random
 import re
 
-from yardstar.llm.decontamination import benchmark_passages, covered_words
+from yardstar.llm.decontamination import benchmark_passages, covered_words, decontamination_report
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,3 +56,16 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     assert sorted(run(spark, docs, [(4, passage)]), key=str) == [
         (1, 11, 11, (4,)), (1, 2, 0, ()), (None, 12, 11, (4,))]
     assert run(spark, docs[:1], []) == [(1, 11, 0, ())] and run(spark, [], [(4, passage)]) == []
+
+
+def test_report_lists_items_in_string_order(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    items = [(9, passage), (10, passage + " twelve"), (11, "short item"), (12, None)]
+    docs = [(1, "So " + passage.upper()), (2, "a Short, item!"), (3, "clean words"), (4, None)]
+    for name, rows, key in (("documents", docs, "doc_id"), ("benchmark", items, "item_id")):
+        spark.createDataFrame(rows, f"{key} long, text string").write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated)
+           for r in decontamination_report(spark, str(tmp_path)).collect()}
+    assert got == {doc: (n, hit, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), hit > 0)
+                   for doc, n, hit, found in expected(docs, items)}
+    assert got[1][2] == 2

@@ -1,7 +1,8 @@
+import hashlib
 import re
 from collections import defaultdict
 
-from yardstar.llm.line_dedup import remove_repeated_lines
+from yardstar.llm.line_dedup import line_dedup_report, remove_repeated_lines
 
 STRIP = " \t\n\x0b\x0c\r"
 
@@ -52,3 +53,13 @@ def test_rows_without_or_with_equal_ids(spark):
 
 def test_empty_table(spark):
     assert run(spark, []) == {}
+
+
+def test_report_digests_equal_brute_force(spark, tmp_path):
+    line = "a line of at least forty characters, with é and ÄÖ"
+    docs = [(i, f"own {i}\n\t{line}\r\nend") for i in range(7)] + [(20, None), (21, ""), (22, line + "\n" + line)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_sha256) for r in line_dedup_report(spark, str(tmp_path)).collect()}
+    assert got == {d: (n, dropped, hashlib.sha256(text.encode()).hexdigest())
+                   for d, (n, dropped, text) in expected(docs).items()}
+    assert got[0][1] == 1 and got[22][1] == 0
