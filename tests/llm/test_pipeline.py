@@ -42,3 +42,14 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
         map(str, [(1, text), (2, other), (None, third), (3, ""), (3, None)]))
+
+
+def test_empty_documents_pass_through_all_stages(spark):
+    folder = shared_folder(spark, "test-empty-corpus")
+    for name, rows, schema in [
+            ("documents", [], "doc_id long, text string, source string"),
+            ("labels", [(1, 1), (2, 0)], "doc_id long, toxic int"),
+            ("benchmark", [(1, "a passage")], "item_id long, text string")]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    result = corpus_pipeline.run(spark, folder)
+    assert result.collect() == [] and "n_tokens" in result.columns
