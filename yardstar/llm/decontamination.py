@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from yardstar.llm.common import (RollingHash, byte_set, ngram_hashes, text_blocks, word_spans, written)
-from yardstar.llm.repeats import contains, seen_hashes
+from yardstar.llm.repeats import seen_hashes
 
 WINDOW = 10
 GRAM = 6
@@ -110,16 +110,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         item_marks, "item_id long, size int, need int, mark long, at int, gram string, "
                     "left array<string>, right array<string>").drop("at").distinct(), "item-marks")
     short = sorted(r["need"] for r in marks.filter(F.col("need") < window).select("need").distinct().collect())
-    bitmap = docs.sparkSession.sparkContext.broadcast(seen_hashes(
+    known = seen_hashes(
         marks.select("mark"), lambda b: [np.unique(b.column("mark").to_numpy().view(np.uint64))],
-        marks.count(), twice=False))
+        marks.count(), twice=False)
 
     def doc_hits(batches):
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column("text")):
                 starts, ends, firsts, (at, size, mark) = _fingerprints(data, offsets, window, gram, short)
-                hit = contains(bitmap.value, mark)
+                hit = known.contains(mark)
                 hits: list[list] = [[] for _ in range(end - row)]
                 owner = np.searchsorted(firsts, at[hit], side="right") - 1
                 for r, a, n, m in zip(owner, at[hit], size[hit], mark[hit]):

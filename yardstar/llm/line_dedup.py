@@ -7,14 +7,13 @@ that keeps the line.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from yardstar.llm.common import SPACES, written
-from yardstar.llm.repeats import contains, seen_hashes
+from yardstar.llm.repeats import seen_hashes
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -55,15 +54,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
             if text.is_valid:
                 yield _short(keys_of(text.as_py()))
 
-    bitmap = docs.sparkSession.sparkContext.broadcast(
-        seen_hashes(docs.select("text"), hashes_of, size // LINE_BYTES, twice=True))
+    seen = seen_hashes(docs.select("text"), hashes_of, size // LINE_BYTES, twice=True)
 
     def suspects(batches):
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 if text.is_valid and (own := keys_of(text.as_py())):
-                    own = [k for k, hit in zip(own, contains(bitmap.value, _short(own))) if hit]
+                    own = [k for k, hit in zip(own, seen.contains(_short(own))) if hit]
                     ids += [doc_id.as_py()] * len(own)
                     keys += own
             yield pa.RecordBatch.from_arrays(

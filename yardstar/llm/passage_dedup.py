@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from yardstar.llm.common import RollingHash, mix64, text_blocks, written
-from yardstar.llm.repeats import contains, seen_hashes
+from yardstar.llm.repeats import seen_hashes
 
 LENGTH = 50
 GRAM = 24
@@ -197,14 +197,13 @@ def remove_repeated_passages(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) ->
             for low, high in zip(bounds[:-1], bounds[1:]):
                 yield np.unique(runs.gram[low:high])
 
-    shared = spark.sparkContext.broadcast(
-        seen_hashes(docs.select("text"), grams_of, 2 * size // WIDTH, twice=True))
+    shared = seen_hashes(docs.select("text"), grams_of, 2 * size // WIDTH, twice=True)
 
     def suspects(batch):
         """Runs of each block whose sample several documents may hold."""
         for row, end, data, offsets in text_blocks(batch.column("text")):
             runs = find_runs(data, offsets)
-            yield row, end, data, offsets, runs.take(contains(shared.value, runs.gram))
+            yield row, end, data, offsets, runs.take(shared.contains(runs.gram))
 
     def list_runs(batches):
         for batch in batches:
@@ -223,15 +222,14 @@ def remove_repeated_passages(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) ->
     def first_keys(batch):
         yield np.unique(_first_key(batch.column("text").to_numpy().view(np.uint64), batch.column("doc").to_numpy()))
 
-    holders = spark.sparkContext.broadcast(
-        seen_hashes(differing, first_keys, differing.count(), twice=False))
+    holders = seen_hashes(differing, first_keys, differing.count(), twice=False)
 
     def read_runs(batches):
         for batch in batches:
             ids = batch.column("doc").to_numpy()
             for row, _, data, _, runs in suspects(batch):
                 runs = distinct_runs(runs, ids[row:])
-                runs = runs.take(contains(holders.value, _first_key(runs.text, ids[row + runs.row])))
+                runs = runs.take(holders.contains(_first_key(runs.text, ids[row + runs.row])))
                 texts = [data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(runs.start, runs.strings)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.gram.view(np.int64)), pa.array(runs.text.view(np.int64)),
