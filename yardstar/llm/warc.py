@@ -23,6 +23,7 @@ from yardstar.llm.common import open_storage, shared_folder, written
 FILE_BYTES = 128 << 20
 RANGE_BYTES = 4 << 20
 GAP_BYTES = 64 << 10
+TASK_BYTES = 4 * RANGE_BYTES
 PRINTABLE = "".join(map(chr, range(33, 127)))
 INDEX = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
          "file string, offset long, length long")
@@ -89,7 +90,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     counts as smallest. An empty table writes no file. Further columns are ignored."""
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sum"))
-    newest = pages.groupBy(F.col("sum").alias("of")).agg(F.max("page_id").alias("response"))
+    # Written first, so that the join can split the pages of one frequent payload.
+    newest = written(pages.groupBy(F.col("sum").alias("of")).agg(F.max("page_id").alias("response")), "newest-pages")
     revisits = ((F.octet_length("html") >= min_bytes)
                 & ~F.col("page_id").eqNullSafe(F.col("response")))
     rows = (pages.join(newest, F.col("sum") == F.col("of"))
@@ -147,7 +149,9 @@ def _ranges(rows: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, i
 
 def read_archives(selected: DataFrame, folder: str) -> DataFrame:
     """Read the records that ``selected`` (rows of the index) names. Returns
-    page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload."""
+    page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload.
+    Tasks share the archives by stretches of bytes, about ``TASK_BYTES`` each."""
+    size = selected.agg(F.sum("length")).first()[0] or 0
 
     def read(batches):
         name, file = None, None
@@ -168,7 +172,8 @@ def read_archives(selected: DataFrame, folder: str) -> DataFrame:
                     ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
                     ("payload_digest", pa.string()), ("payload", pa.binary())])).to_batches()
 
-    return (selected.select("file", "offset", "length").repartition("file")
+    return (selected.select("file", "offset", "length")
+            .repartition(size // TASK_BYTES + 1, "file", F.floor(F.col("offset") / RANGE_BYTES))
             .sortWithinPartitions("file", "offset").mapInArrow(
                 read, "page_id long, url string, record_type string, refers_to long, "
                       "payload_bytes long, payload_digest string, payload binary"))
