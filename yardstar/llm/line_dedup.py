@@ -68,8 +68,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                 [pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "key"])
 
     found = written(docs.mapInArrow(suspects, "doc_id long, key binary"), "line-suspects")
-    repeated = (found.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-                .filter(F.col("n") >= min_documents).select("key", "keeper"))
+    # Written first, so that the join can split the documents of one frequent line.
+    repeated = written(found.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+                       .filter(F.col("n") >= min_documents).select("key", "keeper"), "repeated-lines")
     drops = (found.join(repeated, "key")
              .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy(F.col("doc_id").alias("at")).agg(F.collect_set("key").alias("drops")))
