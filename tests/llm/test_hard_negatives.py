@@ -66,3 +66,11 @@ def test_boxes_are_pruned_on_clustered_vectors(monkeypatch):
 def test_empty_table_and_no_anchors(spark):
     assert mined(spark, []) == []
     assert mined(spark, [(1, [1.0], 1, "x"), (2, [1.0], 1, "x")]) == []
+
+
+def test_blocks_of_vectors_are_not_sent_to_all_machines(spark):
+    queries = spark.createDataFrame([], "length int, label string, block long, row array<long>, id array<long>, "
+                                        "low array<double>, high array<double>, query array<long>, vectors binary")
+    best = hn._best(queries, queries.drop("low", "high", "query"), 3, False)
+    plan = best._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -22,7 +22,7 @@ TREE_ROWS = 4096
 LEAF_ROWS = 128
 FANOUT = 8
 QUERY_ROWS = 1024
-SLICE_TREES = 256
+SLICE_TREES = 64
 SCALE = 256
 POSITIVES = 5
 NEGATIVES = 3
@@ -161,13 +161,15 @@ def _best(queries: DataFrame, trees: DataFrame, k: int, same_label: bool) -> Dat
     all others (query, found: array of (minus score, id), best first).
 
     The trees are dealt into slices, and every block of queries meets each slice. There
-    its results carry over from tree to tree, so that earlier trees prune later ones."""
+    its results carry over from tree to tree, so that earlier trees prune later ones. That
+    takes a merge join, which gives a block's trees one after the other. Blocks are small as
+    files but large in memory, so a join chosen by file size could send all to the driver."""
     slices = max(4 * trees.sparkSession.sparkContext.defaultParallelism, trees.count() // SLICE_TREES)
     spread = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).alias("q")
     dealt = trees.withColumn("slice", F.pmod(F.xxhash64("block"), F.lit(slices)).cast("int")).alias("t")
     same = F.col("q.label") == F.col("t.label")
     met = spread.repartition(slices, "slice").join(
-        dealt.repartition(slices, "slice"), (F.col("q.slice") == F.col("t.slice"))
+        dealt.repartition(slices, "slice").hint("merge"), (F.col("q.slice") == F.col("t.slice"))
         & (F.col("q.length") == F.col("t.length")) & (same if same_label else ~same))
 
     def search(batches):
