@@ -1,5 +1,6 @@
 """Streaming counters equal the batch answer, across a stop and restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -56,6 +57,25 @@ def test_open_rentals_and_movements_survive_restart(spark):
     assert got_moves == want_moves
 
 
+def test_counts_follow_versions_in_any_order_without_python_workers(spark, monkeypatch):
+    monkeypatch.setattr(streams, "MERGED_FOLDERS", 2)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "locacao_id long, empresa_id string, extraido_em timestamp_ntz, yard long, open boolean"
+    # Rental 1 moves from yard 7 to 8 and closes, then an older row of it arrives late.
+    batches = [[(1, "a", 1, 7, True), (2, "a", 1, 7, True), (1, "b", 1, None, True)],
+               [(1, "a", 3, 8, True), (1, "a", 3, 8, True), (2, "a", 1, 7, True)],
+               [(1, "a", 2, 9, True)], [(1, "a", 4, 8, False), (1, "b", 2, 7, True)]]
+    expected = [{7: 2, None: 1}, {7: 1, 8: 1, None: 1}, {7: 1, 8: 1, None: 1}, {7: 2}]
+    for i, (rows, counts) in enumerate(zip(batches, expected)):
+        rows = [(n, c, dt.datetime(2025, 1, day), yard, is_open) for n, c, day, yard, is_open in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        query = streams.run_counter(spark, spark.readStream.schema(schema).parquet(f"{folder}/feed"), ["yard"],
+                                    F.col("open"), {"yard": F.col("yard")}, f"{folder}/checkpoint", f"{folder}/counts")
+        query.awaitTermination()
+        assert dict(map(tuple, store.read(spark, f"{folder}/counts").collect())) == counts, i
+        assert "Python" not in query._jsq.explainInternal(True) and "Pandas" not in query._jsq.explainInternal(True)
+
+
 def test_feed_dedup_delivers_each_distinct_row_once(spark):
     src = data_dir("sf0.001")
     staging, files = _split_feed(spark, src, 3)

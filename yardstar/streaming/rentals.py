@@ -2,35 +2,34 @@
 
 Rental rows arrive in any order, with resent copies and late rows. The
 counters must equal the batch answer over the snapshot once the feed is
-read, so they keep, per (locacao_id, empresa_id), the latest version seen in
-checkpointed state (``applyInPandasWithState``): a newer version retracts
-what the previous one counted and adds its own contribution; an older or
-repeated version changes nothing. No watermark drops a row.
-
-The per-key contributions leave the state operator as +1/-1 deltas. A
-``foreachBatch`` sink folds each micro-batch's deltas into a keyed count
-table, published as a new version tagged with the batch id, so a replayed
-batch after a restart is recognised and skipped: counts are never lost or
-applied twice.
+read, so they remember the latest version of each (locacao_id, empresa_id):
+a newer version retracts what the previous one counted and adds its own
+contribution; an older or repeated version changes nothing. No watermark
+drops a row.
+
+Each micro-batch is reduced to the latest version of its rentals, compared with
+what earlier batches left of these rentals, and the difference is added to a keyed
+count table. Versions and counts become current with one record tagged with the batch
+id, so a replayed batch after a restart is recognised and skipped: counts are
+never lost or applied twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from yardstar import schemas, store
+from yardstar.operators.merge import null_safe
 from yardstar.sources.feeds import feed_path
 from yardstar.warehouse import Warehouse
 
 KEY = ["locacao_id", schemas.COMPANY]
 # Checkpointed state belongs to one version of a query plan; a changed plan
 # takes a new version and starts from a fresh checkpoint.
-STREAMS = "streams/plan-1"
+STREAMS = "streams/plan-2"
+# Folders of versions that a counter reads per batch before it merges them into one.
+MERGED_FOLDERS = 50
 
 
 def rental_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -46,47 +45,49 @@ def rental_stream(spark: SparkSession, source_dir: str, max_files: int | None =
     return reader.option("pathGlobFilter", jpath.getName()).parquet(source_dir)
 
 
-def _contribution_fn(group_cols: list[str]):
-    """State function: per rental key, emit (group..., delta) changes of the
-    counted contribution of its latest version.
-
-    State holds (extract time in ns, counted flag, group values). A row's
-    contribution is its group when ``_counted`` is true, none otherwise.
-    """
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            top = pdf.loc[pdf["_ts"].idxmax()]
-            if best is None or top["_ts"] > best["_ts"]:
-                best = top
-        out = []
-        old = state.get if state.exists else None
-        if best is not None and (old is None or int(best["_ts"]) > old[0]):
-            if old is not None and old[1]:
-                out.append(list(old[2:]) + [-1])
-            new_group = [None if pd.isna(best[g]) else int(best[g]) for g in group_cols]
-            counted = bool(best["_counted"])
-            if counted:
-                out.append(new_group + [1])
-            state.update(tuple([int(best["_ts"]), counted] + new_group))
-        yield pd.DataFrame(out, columns=group_cols + ["delta"]).astype(
-            {**{g: "Int64" for g in group_cols}, "delta": "int64"})
-    return fn
-
-
-def _apply_deltas(spark: SparkSession, table: str, group_cols: list[str]):
+def _latest(cols: list[str], when: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates that take ``cols`` from the version with the latest extract time, of
+    those rows that fulfil ``when``."""
+    time = F.col("_ts") if when is None else F.when(when, F.col("_ts"))
+    return [F.max_by(c, time).alias(prefix + c) for c in cols]
+
+
+def _apply_versions(spark: SparkSession, table: str, group_cols: list[str]):
+    """Sink that brings the counts in ``table`` up to date with a batch of rental rows."""
+    kept = ["_ts", "_counted", *group_cols]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         info = store.current_version(spark, table)
         if info is not None and info.get("batch_id", -1) >= batch_id:
             return
-        deltas = batch.groupBy(*group_cols).agg(F.sum("delta").alias("n"))
+        newest = batch.groupBy(*KEY).agg(*_latest(kept))
+        schema, earlier = newest.schema, info["versions"] if info else []
+
+        def save(rows: DataFrame) -> str:
+            folder = store.new_folder(f"{table}-versions")
+            rows.write.parquet(folder)
+            return folder
+
+        read = lambda folders: spark.read.schema(schema).parquet(*folders)
+        folders = [*earlier, save(newest)]
+        rows = read(folders[-1:]).withColumn("_new", F.lit(True))
+        if earlier:
+            before = read(earlier)
+            rows = rows.unionByName(before.join(rows, null_safe(before, rows, KEY), "left_semi")
+                                    .withColumn("_new", F.lit(False)))
+        # What a rental counted before is taken off, what it counts now is added.
+        change = lambda prefix, n: F.struct(F.when(F.col(f"{prefix}_counted"), n).alias("n"),
+                                            *[F.col(prefix + g).alias(g) for g in group_cols])
+        deltas = (rows.groupBy(*KEY).agg(*_latest(kept), *_latest(kept, ~F.col("_new"), "old_"))
+                  .select(F.inline(F.array(change("", 1), change("old_", -1)))).filter("n IS NOT NULL")
+                  .groupBy(*group_cols).agg(F.sum("n").alias("n")))
         if info is not None:
             deltas = deltas.unionByName(spark.read.parquet(info["path"]))
         totals = deltas.groupBy(*group_cols).agg(F.sum("n").cast("bigint").alias("n")) \
             .filter(F.col("n") != 0)
-        store.publish(totals, table, meta={"batch_id": batch_id})
+        if len(folders) > MERGED_FOLDERS:
+            folders = [save(read(folders).groupBy(*KEY).agg(*_latest(kept)))]
+        store.publish(totals, table, meta={"batch_id": batch_id, "versions": folders})
     return sink
 
 
@@ -98,12 +99,7 @@ def run_counter(spark: SparkSession, stream: DataFrame, group_cols: list[str], c
         F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                          F.col(schemas.EXTRACTED)).alias("_ts"),
         counted.alias("_counted"), *[expr.alias(name) for name, expr in groups.items()])
-    state_schema = "ts long, counted boolean, " + ", ".join(f"{g} long" for g in group_cols)
-    out_schema = ", ".join(f"{g} long" for g in group_cols) + ", delta int"
-    deltas = prepared.groupBy(*KEY).applyInPandasWithState(
-        _contribution_fn(group_cols), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
-    return (deltas.writeStream.foreachBatch(_apply_deltas(spark, table, group_cols))
+    return (prepared.writeStream.foreachBatch(_apply_versions(spark, table, group_cols))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
