@@ -76,6 +76,21 @@ def test_counts_follow_versions_in_any_order_without_python_workers(spark, monke
         assert "Python" not in query._jsq.explainInternal(True) and "Pandas" not in query._jsq.explainInternal(True)
 
 
+def test_a_corrected_return_moves_the_rental_to_another_route(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "locacao_id long, empresa_id string, extraido_em timestamp_ntz, a long, b long"
+    for rows, counts in [([(1, "x", 1, 7, 8), (2, "x", 1, 7, 8)], {(7, 8, 2)}),
+                         ([(1, "x", 2, 7, 9), (2, "x", 2, 7, None)], {(7, 9, 1)})]:
+        rows = [(n, c, dt.datetime(2025, 1, day), a, b) for n, c, day, a, b in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        query = streams.run_counter(spark, spark.readStream.schema(schema).parquet(f"{folder}/feed"), ["a", "b"],
+                                    F.col("b").isNotNull(), {"a": F.col("a"), "b": F.col("b")},
+                                    f"{folder}/checkpoint", f"{folder}/counts")
+        query.awaitTermination()
+        assert set(map(tuple, store.read(spark, f"{folder}/counts").collect())) == counts
+        assert "Pandas" not in query._jsq.explainInternal(True)
+
+
 def test_feed_dedup_delivers_each_distinct_row_once(spark):
     src = data_dir("sf0.001")
     staging, files = _split_feed(spark, src, 3)
