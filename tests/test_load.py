@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yardstar import store
 from yardstar.plans import load
+from yardstar.plans.star import StarBuild
 
 
 def test_load_of_changed_feeds_equals_a_fresh_one(spark, sf001):
@@ -45,3 +46,28 @@ def test_company_of_digits_stays_text_and_partial_commits_are_ignored(spark):
     store.publish(table, path, ["empresa_id"])
     open(f"{path}/_commits/000000000002.abc.partial", "w").close()
     assert store.read(spark, path).select("id", "empresa_id").collect() == [(1, "123")]
+
+
+def test_shared_lookups_give_the_same_facts_without_further_joins(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    plain, shared = (StarBuild(spark, sf001, keyed=False) for _ in range(2))
+
+    def write(df, name):
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    shared.resolve_facts(write)
+    for sk, cols, _, rows in StarBuild.FACTS.values():
+        cols = [c for c in cols if c != sk]
+        want, got = (getattr(b, rows).select(*cols) for b in (plain, shared))
+        assert load.differing_rows(want, got) == 0
+        assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert load.differing_rows(plain.rejects, shared.rejects) == 0
+
+
+def test_differing_rows_count_copies_and_nulls(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a long, b string")
+    rows = [(1, "x"), (1, "x"), (2, None)]
+    assert load.differing_rows(table(rows), table(rows[::-1])) == 0
+    assert load.differing_rows(table(rows), table(rows[1:] + [(3, "y")])) == 2
+    assert load.differing_rows(table([]), table([])) == 0

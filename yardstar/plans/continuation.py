@@ -20,7 +20,7 @@ from yardstar.plans.facts import calendar_key
 from yardstar.plans.load import WAREHOUSE_TABLES, LoadHistory, load_dimensions, written_files
 from yardstar.plans.staging import stage_all
 from yardstar.plans.star import FACT_TABLES
-from yardstar.warehouse import DW, STAGING, Warehouse, run_together
+from yardstar.warehouse import CANDIDATES, DW, STAGING, Warehouse, run_together
 
 # The natural key of each warehouse table.
 KEYS = {"Dim_Tempo": ["sk_tempo"], "Dim_Cliente": ["cliente_id_oltp", "tipo_pessoa"],
@@ -39,6 +39,7 @@ def continue_load(history: LoadHistory, feeds: dict[str, DataFrame] | None = Non
     stage_all(wh, feeds)
     existing = {t: before.read(DW, t) for t in WAREHOUSE_TABLES if t != "Dim_Tempo"}
     b = load_dimensions(wh, existing)
+    b.resolve_facts(lambda df, name: wh.publish(df, CANDIDATES, name))
     run_together({name: (lambda name=name: wh.publish(b.new_facts(name), DW, name)) for name in FACT_TABLES})
     tables = {name: written_files(wh, name) for name in WAREHOUSE_TABLES}
     tables["Dim_Tempo"] = before.tables["Dim_Tempo"]

@@ -72,7 +72,8 @@ def _lookup(df: DataFrame, dim: DataFrame, left_col: str, dim_id: str, dim_sk: s
     return df.join(keys, df[left_col] == keys[f"_k_{as_sk}"], "left").drop(f"_k_{as_sk}")
 
 
-def _split(candidates: DataFrame, fato: str, id_col: str, cols: list[str], sk_col: str):
+def split(candidates: DataFrame, fato: str, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """(fact rows without surrogate key, rejects) of candidates with their keys looked up."""
     kept = candidates.filter(F.col("_motivo").isNull())
     rejects = candidates.filter(F.col("_motivo").isNotNull()).select(
         F.lit(fato).alias("fato"), F.col(id_col).alias("id"), F.col("_motivo").alias("motivo"))
@@ -118,7 +119,7 @@ def fact_rental_split(rentals_current: DataFrame, dims: Dimensions,
                       settings: LoadSettings = DEFAULT_SETTINGS, start_after: int = 0):
     """(fact rows without surrogate key, rejects) of the rental fact."""
     cand = rental_candidates(rentals_current, dims, settings)
-    return _split(cand, "locacao", "locacao_id", RENTAL_COLS, "sk_locacao")
+    return split(cand, "locacao", "locacao_id")
 
 
 def fact_rental(rentals_current: DataFrame, dims: Dimensions,
@@ -180,7 +181,7 @@ def reservation_candidates(reservations_current: DataFrame, stg_grupos: DataFram
 
 def fact_reservation_split(reservations_current, stg_grupos, dims, settings=DEFAULT_SETTINGS):
     cand = reservation_candidates(reservations_current, stg_grupos, dims, settings)
-    return _split(cand, "reserva", "reserva_id", RESERVATION_COLS, "sk_reserva")
+    return split(cand, "reserva", "reserva_id")
 
 
 # -- yard movements ----------------------------------------------------------
@@ -206,7 +207,24 @@ def movement_candidates(rentals_current: DataFrame, dims: Dimensions,
 
 def fact_movement_split(rentals_current, dims, settings=DEFAULT_SETTINGS):
     cand = movement_candidates(rentals_current, dims, settings)
-    return _split(cand, "movimentacao", "locacao_id", MOVEMENT_COLS, "sk_movimentacao_patio")
+    return split(cand, "movimentacao", "locacao_id")
+
+
+def resolved_rentals(candidates: DataFrame) -> DataFrame:
+    """What the rental and movement facts and their rejects need of rental candidates."""
+    returned = F.col("devolucao_real").isNotNull() & F.col("patio_devolucao_id").isNotNull()
+    return candidates.select(*RENTAL_COLS[1:], "_motivo", returned.alias("_movimento"))
+
+
+def resolved_movements(rentals: DataFrame) -> DataFrame:
+    """Movement candidates from rentals whose keys are looked up already."""
+    yards = F.when(F.col("sk_patio_origem").isNotNull() & F.col("sk_patio_destino").isNotNull(), F.lit(1))
+    reason = first_failure([(OUT_OF_CALENDAR, F.col("sk_tempo_devolucao")),
+                            ("veiculo", F.col("sk_veiculo")), ("patio", yards)])
+    return rentals.filter("_movimento").select(
+        F.col("sk_tempo_devolucao_real").alias("sk_tempo_devolucao"), "sk_veiculo",
+        F.col("sk_patio_retirada").alias("sk_patio_origem"), F.col("sk_patio_devolucao").alias("sk_patio_destino"),
+        "locacao_id_oltp", F.lit(1).alias("quantidade_movimentos")).withColumn("_motivo", reason)
 
 
 def rentals_current(stg_locacoes: DataFrame) -> DataFrame:

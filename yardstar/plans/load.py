@@ -21,7 +21,7 @@ from yardstar.operators.snapshot import current_rows
 from yardstar.plans import reports as rep
 from yardstar.plans.staging import stage_all
 from yardstar.plans.star import DIM_TABLES, FACT_TABLES, StarBuild
-from yardstar.warehouse import DW, REJECTS, REPORTS, STAGING, Warehouse, run_together
+from yardstar.warehouse import CANDIDATES, DW, REJECTS, REPORTS, STAGING, Warehouse, run_together
 
 WAREHOUSE_TABLES = DIM_TABLES + FACT_TABLES
 LOAD_SUMMARY = T.StructType([T.StructField("tabela", T.StringType()),
@@ -42,22 +42,16 @@ def _counts(parts: dict[str, DataFrame]) -> dict[str, int]:
     return {r.t: int(r.n) for r in union.collect()}
 
 
-def _candidate_counts(wh: Warehouse) -> dict[str, int]:
-    """Distinct natural keys each warehouse table could hold."""
+def _candidate_counts(wh: Warehouse, facts: dict[str, DataFrame]) -> dict[str, int]:
+    """Distinct natural keys each warehouse table could hold. ``facts`` holds the candidates
+    of each fact, one row per key."""
     s = lambda t: wh.read(STAGING, t)
-    rentals = s("locacoes")
-    movements = (current_rows(rentals, "locacao_id")
-                 .filter(F.col("devolucao_real").isNotNull()
-                         & F.col("patio_devolucao_id").isNotNull()))
     return _counts({
         "Dim_Cliente": s("clientes").select("cliente_id", "tipo_pessoa").distinct(),
         "Dim_Motorista": s("motoristas").select("motorista_id").distinct(),
         "Dim_Patio": s("patios").select("patio_id").distinct(),
         "Dim_Veiculo": s("veiculos").select("veiculo_id").distinct(),
-        "Fato_Locacao": rentals.select("locacao_id").distinct(),
-        "Fato_Reserva": s("reservas").select("reserva_id").distinct(),
-        "Fato_Movimentacao_Patio": movements,
-    })
+    } | facts)
 
 
 def _dimension_rejects(b: StarBuild) -> DataFrame:
@@ -92,13 +86,14 @@ def full_load(wh: Warehouse, feeds: dict[str, DataFrame] | None = None) -> DataF
     schema; one summary row per table."""
     stage_all(wh, feeds)
     b = load_dimensions(wh, _existing(wh))
+    facts = b.resolve_facts(lambda df, name: wh.publish(df, CANDIDATES, name))
     rejects = (b.rejects.select(F.col("fato").alias("tabela"), "id", "motivo")
                .unionByName(_dimension_rejects(b)))
     jobs = {name: (lambda name=name: wh.publish(b.table(name), DW, name))
             for name in FACT_TABLES}
     jobs["load_rejects"] = lambda: wh.publish(rejects, REJECTS, "load_rejects")
     run_together(jobs)
-    candidates = _candidate_counts(wh)
+    candidates = _candidate_counts(wh, facts)
     loaded = _counts({name: wh.read(DW, name) for name in WAREHOUSE_TABLES})
     rows = [("Dim_Tempo", loaded["Dim_Tempo"], 0)]
     for name in WAREHOUSE_TABLES[1:]:
@@ -223,6 +218,13 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_all_reports(fresh_load(spark, source_dir)[0])
 
 
+def differing_rows(left: DataFrame, right: DataFrame) -> int:
+    """Rows, copies included, that only one of two tables has. Each is shuffled once."""
+    held = left.withColumn("_n", F.lit(1)).unionByName(right.withColumn("_n", F.lit(-1)))
+    return held.groupBy(*left.columns).agg(F.abs(F.sum("_n")).alias("_n")).agg(
+        F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+
+
 def rerun_unchanged_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a fresh warehouse twice from the same feeds and count, per
     table, rows that differ between the two runs (expected: none)."""

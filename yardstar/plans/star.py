@@ -7,6 +7,7 @@ their surrogate-key step (a checkpoint), so every fact reuses the same keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from yardstar.plans import facts as facts_
 from yardstar.plans.staging import snapshot
 from yardstar.sources.feeds import read_feed
 from yardstar.store import ensure_checkpoint_dir, warehouse_root
+from yardstar.warehouse import run_together
 
 DIM_TABLES = ["Dim_Tempo", "Dim_Cliente", "Dim_Motorista", "Dim_Patio", "Dim_Veiculo"]
 FACT_TABLES = ["Fato_Locacao", "Fato_Reserva", "Fato_Movimentacao_Patio"]
@@ -105,7 +107,6 @@ class StarBuild:
     def prepare_dimensions(self) -> None:
         """Build the dimensions, independent ones together (drivers need
         customers, so they follow)."""
-        from yardstar.warehouse import run_together
         run_together({"customer": lambda: self.customer, "yard": lambda: self.yard,
                       "vehicle": lambda: self.vehicle})
         self.driver
@@ -133,6 +134,22 @@ class StarBuild:
     def _movement_split(self):
         return facts_.fact_movement_split(self.rentals_current, self.dimensions, self.settings)
 
+    def resolve_facts(self, write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+        """Look up the keys of all fact candidates once. ``write`` stores them under a name
+        and reads them back; facts, rejects and counts then share them instead of each
+        reducing and joining the staged rows again. Returns the candidates per fact."""
+        rentals = lambda: write(facts_.resolved_rentals(
+            facts_.rental_candidates(self.rentals_current, self.dimensions, self.settings)), "locacoes")
+        reservations = lambda: write(facts_.reservation_candidates(
+            facts_.reservations_current(self.versions("reservas")), self.staged("grupos_veiculos"),
+            self.dimensions, self.settings).select(*facts_.RESERVATION_COLS[1:], "_motivo"), "reservas")
+        found = run_together({"Fato_Locacao": rentals, "Fato_Reserva": reservations})
+        found["Fato_Movimentacao_Patio"] = facts_.resolved_movements(found["Fato_Locacao"])
+        self._rental_split = facts_.split(found["Fato_Locacao"], "locacao", "locacao_id_oltp")
+        self._reservation_split = facts_.split(found["Fato_Reserva"], "reserva", "reserva_id_oltp")
+        self._movement_split = facts_.split(found["Fato_Movimentacao_Patio"], "movimentacao", "locacao_id_oltp")
+        return found
+
     @property
     def rental_rows(self) -> DataFrame:
         """Kept rental fact rows without their own surrogate key (enough for reports)."""

@@ -15,8 +15,10 @@ from yardstar.config import DEFAULT_SETTINGS, LoadSettings
 STAGING = "staging"
 DW = "dw"
 REJECTS = "rejects"
+CANDIDATES = "candidates"
 REPORTS = "reports"
 QUALITY = "quality"
+MODELS = "models"
 
 
 @dataclass
