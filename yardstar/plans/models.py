@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from yardstar import schemas
 from yardstar.functions.temporal import ts_literal
 from yardstar.plans.fleet import current, vehicle_class
+from yardstar.warehouse import MODELS, Warehouse
 
 C = schemas.COMPANY
 SPLIT = dt.datetime(2025, 1, 1)
@@ -76,6 +77,9 @@ def late_return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     feats = pickup_features(spark, source_dir).filter(F.col("devolucao_real") > F.col("retirada_real"))
     feats = feats.withColumn("atraso", (F.col("devolucao_real") > F.col("devolucao_prevista")
                                         + F.expr(LATE_MARGIN)).cast("double"))
+    # The model passes over the features many times; stored, they are joined only once.
+    wh = Warehouse(spark, source_dir)
+    feats = wh.publish(feats, MODELS, "late_return")
     # A rental without a due time has no label to learn from, but gets a score
     # for the usual planned duration.
     train = feats.filter((F.col("retirada_real") < _split_ts(SPLIT)) & F.col("horas_previstas").isNotNull())
