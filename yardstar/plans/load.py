@@ -236,7 +236,7 @@ def rerun_unchanged_load(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for t in WAREHOUSE_TABLES:
         after = wh.read(DW, t)
-        changed = before[t].exceptAll(after).count() + after.exceptAll(before[t]).count()
+        changed = differing_rows(before[t], after)
         rows.append((t, before[t].count(), after.count(), changed))
     return spark.createDataFrame(
         rows, "tabela string, linhas_antes bigint, linhas_depois bigint, linhas_alteradas bigint")
