@@ -91,6 +91,26 @@ def test_a_corrected_return_moves_the_rental_to_another_route(spark):
         assert "Pandas" not in query._jsq.explainInternal(True)
 
 
+def test_a_first_batch_gathers_the_versions_of_a_rental_once(spark, monkeypatch):
+    plans, publish = [], store.publish
+
+    def published(counts, *args, **kwargs):
+        plans.append(counts._jdf.queryExecution().toString())
+        return publish(counts, *args, **kwargs)
+
+    monkeypatch.setattr(store, "publish", published)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "locacao_id long, empresa_id string, extraido_em timestamp_ntz, yard long"
+    for day in (1, 2):
+        spark.createDataFrame([(1, "x", dt.datetime(2025, 1, day), 6 + day)], schema) \
+            .write.mode("append").parquet(f"{folder}/feed")
+        streams.run_counter(spark, spark.readStream.schema(schema).parquet(f"{folder}/feed"), ["yard"],
+                            F.lit(True), {"yard": F.col("yard")}, f"{folder}/checkpoint",
+                            f"{folder}/counts").awaitTermination()
+    assert ["hashpartitioning(locacao_id" in plan for plan in plans] == [False, True]
+    assert [tuple(r) for r in store.read(spark, f"{folder}/counts").collect()] == [(8, 1)]
+
+
 def test_feed_dedup_delivers_each_distinct_row_once(spark):
     src = data_dir("sf0.001")
     staging, files = _split_feed(spark, src, 3)

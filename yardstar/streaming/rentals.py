@@ -49,7 +49,7 @@ def _latest(cols: list[str], when: Column | None = None, prefix: str = "") -> li
     """Aggregates that take ``cols`` from the version with the latest extract time, of
     those rows that fulfil ``when``."""
     time = F.col("_ts") if when is None else F.when(when, F.col("_ts"))
-    return [F.max_by(c, time).alias(prefix + c) for c in cols]
+    return [(F.max(time) if c == "_ts" else F.max_by(c, time)).alias(prefix + c) for c in cols]
 
 
 def _apply_versions(spark: SparkSession, table: str, group_cols: list[str]):
@@ -70,17 +70,19 @@ def _apply_versions(spark: SparkSession, table: str, group_cols: list[str]):
 
         read = lambda folders: spark.read.schema(schema).parquet(*folders)
         folders = [*earlier, save(newest)]
-        rows = read(folders[-1:]).withColumn("_new", F.lit(True))
-        if earlier:
-            before = read(earlier)
+        rows = read(folders[-1:])
+        if not earlier:  # nothing to take off, so the rentals need not be gathered again
+            deltas = rows.filter("_counted").select(*group_cols, F.lit(1).alias("n"))
+        else:
+            before, rows = read(earlier), rows.withColumn("_new", F.lit(True))
             rows = rows.unionByName(before.join(rows, null_safe(before, rows, KEY), "left_semi")
                                     .withColumn("_new", F.lit(False)))
-        # What a rental counted before is taken off, what it counts now is added.
-        change = lambda prefix, n: F.struct(F.when(F.col(f"{prefix}_counted"), n).alias("n"),
-                                            *[F.col(prefix + g).alias(g) for g in group_cols])
-        deltas = (rows.groupBy(*KEY).agg(*_latest(kept), *_latest(kept, ~F.col("_new"), "old_"))
-                  .select(F.inline(F.array(change("", 1), change("old_", -1)))).filter("n IS NOT NULL")
-                  .groupBy(*group_cols).agg(F.sum("n").alias("n")))
+            # What a rental counted before is taken off, what it counts now is added.
+            change = lambda prefix, n: F.struct(F.when(F.col(f"{prefix}_counted"), n).alias("n"),
+                                                *[F.col(prefix + g).alias(g) for g in group_cols])
+            deltas = (rows.groupBy(*KEY).agg(*_latest(kept), *_latest(kept, ~F.col("_new"), "old_"))
+                      .select(F.inline(F.array(change("", 1), change("old_", -1)))).filter("n IS NOT NULL")
+                      .groupBy(*group_cols).agg(F.sum("n").alias("n")))
         if info is not None:
             deltas = deltas.unionByName(spark.read.parquet(info["path"]))
         totals = deltas.groupBy(*group_cols).agg(F.sum("n").cast("bigint").alias("n")) \
