@@ -2,7 +2,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from yardstar.llm import near_dedup
 from yardstar.llm.components import connected_components
 from yardstar.llm.near_dedup import fewest_matches, near_duplicate_groups
 
@@ -58,7 +60,7 @@ def test_groups_equal_brute_force(spark):
         assert run(spark, docs, size) == expected(docs, size)
 
 
-def test_large_family_with_links_only_between_outer_copies(spark):
+def family(families, far):
     """Copies near one text, and outer ones that link to a few copies or to none."""
     rng = random.Random(5)
     base, docs = [f"w{i}" for i in range(100)], []
@@ -69,17 +71,36 @@ def test_large_family_with_links_only_between_outer_copies(spark):
             words[i] = f"{tag}{rng.randrange(10**6)}"
         return words
 
-    for family in range(40):
+    for _ in range(families):
         near = edited(base, rng.randint(3, 5), "n")
         docs += [near, edited(near, rng.randint(5, 8), "o")]
-    docs += [edited(base, rng.randint(8, 14), "far") for _ in range(30)]
+    docs += [edited(base, rng.randint(8, 14), "far") for _ in range(far)]
     rng.shuffle(docs)
-    docs = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    return [(i, " ".join(words)) for i, words in enumerate(docs)]
+
+
+def test_large_family_with_links_only_between_outer_copies(spark):
+    docs = family(40, 30)
     want = expected(docs, 2)
     assert len({c for _, c in want.values()}) > 10
     assert run(spark, docs, 2) == want
 
 
+def test_only_edits_that_groups_share_are_compared(spark, monkeypatch):
+    tables, written = {}, near_dedup.written
+
+    def noted(df, name):
+        tables[name] = written(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(near_dedup, "written", noted)
+    docs = family(40, 30)
+    assert run(spark, docs, 2) == expected(docs, 2)
+    edits = tables["counted-deviations"]
+    assert edits.count() > 0
+    assert edits.groupBy("leader", "shingle").agg(F.count_distinct("group").alias("n")).filter("n < 2").count() == 0
+
+
 def test_separate_pairs_at_the_limit_are_found(spark):
     """Each pair shares eight of ten words, a similarity of exactly 0.8."""
     docs = [(2 * i + j, " ".join(f"w{i}_{k}" for k in [*range(8), 8 + j])) for i in range(1500) for j in (0, 1)]

@@ -152,8 +152,8 @@ def _across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     can only be similar enough if both deviate from the leader in the same shingles,
     extra or lacking. With c shingles lacking and d extra in y, they share more than
     (c + s * d) / (1 + s) deviations at a least similarity of s. So one of y's first
-    deviations, all but that many, is among those of x. Those that the fewest documents of
-    the leader share come first, so an edit that many copies have alike is left out."""
+    deviations, all but that many, is among those of x. Those that the fewest documents far
+    from the leader have come first, so an edit that many copies have alike is left out."""
 
     def deviate(batches):
         for batch in batches:
@@ -174,20 +174,22 @@ def _across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     found = (members.join(side("leader", "left"), "leader").join(side("doc_id", "right"), "doc_id")
              .select("leader", "doc_id", "group", "left", "right")
              .mapInArrow(deviate, "leader long, doc_id long, group long, far boolean, n_first int, own array<long>"))
-    each = written(found.select("leader", "doc_id", "group", "far", "n_first", F.explode("own").alias("shingle")),
-                   "deviations")
-    # A deviation that no other document of the leader has leads nowhere, but takes a first place.
+    each = written(found.select("leader", "doc_id", "group", "far", "n_first", F.size("own").alias("n_own"),
+                                F.explode("own").alias("shingle")), "deviations")
+    # Pairs meet in deviations that a document far from the leader shares with one of another
+    # group. All others lead nowhere, but take a first place.
     shared = written(each.groupBy(F.col("leader").alias("of"), F.col("shingle").alias("at"))
-                     .agg(F.count("*").alias("n")).filter("n > 1"), "shared-deviations")
-    each = written(each.join(shared, (F.col("leader") == F.col("of")) & (F.col("shingle") == F.col("at")), "left")
+                     .agg(F.count_if("far").alias("n"), (F.min("group") < F.max("group")).alias("apart"))
+                     .filter("n > 0 AND apart").drop("apart"), "shared-deviations")
+    each = written(each.join(shared, (F.col("leader") == F.col("of")) & (F.col("shingle") == F.col("at")))
                    .drop("of", "at"), "counted-deviations")
-    ranked = F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "shingle"))))
-    unshared = F.count_if(F.col("n").isNull())
-    first = (each.groupBy("leader", "doc_id", "group", "far", "n_first").agg(ranked.alias("ranked"), unshared.alias("alone"))
+    ranked = F.array_sort(F.collect_list(F.struct("n", "shingle")))
+    alone = F.col("n_own") - F.size("ranked")
+    first = (each.groupBy("leader", "doc_id", "group", "far", "n_first", "n_own").agg(ranked.alias("ranked"))
              .select("leader", "doc_id", "group", "far", F.explode(F.slice(
-                 "ranked", F.lit(1), F.greatest(F.col("n_first") - F.col("alone"), F.lit(0)).cast("int"))).alias("r"))
+                 "ranked", F.lit(1), F.greatest(F.col("n_first") - alone, F.lit(0)).cast("int"))).alias("r"))
              .select("leader", "doc_id", "group", "far", F.col("r.shingle").alias("shingle")).alias("first"))
-    every = each.filter("far AND n > 1").alias("every")
+    every = each.filter("far").alias("every")
     # Two documents far from the leader need to meet in one direction only.
     once = ~F.col("first.far") | (F.col("every.group") < F.col("first.group"))
     return every.join(first, (F.col("every.leader") == F.col("first.leader"))
