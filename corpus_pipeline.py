@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from yardstar.llm.common import written
+from yardstar.llm.common import written, written_alone
 from yardstar.llm.decontamination import benchmark_passages
 from yardstar.llm.mixing import mix_sources
 from yardstar.llm.near_dedup import near_duplicate_groups
@@ -67,8 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each restarts from its written input."""
+    """Apply all stages to ``documents``; each restarts from its written input. What a stage
+    returns stays on shared storage, other tables that it wrote are removed when it ends."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, source_dir), name)
+        docs = written_alone(lambda: stage(spark, docs, source_dir), name)
     return docs

@@ -1,7 +1,9 @@
+import os
 import random
 
 import corpus_pipeline
-from yardstar.llm.common import shared_folder
+from yardstar import store
+from yardstar.llm.common import shared_folder, written, written_alone
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark):
@@ -34,6 +36,20 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark):
     assert result.count() == kept.count() and result.filter("n_tokens < 1").count() == 0
 
 
+def test_tables_of_a_step_are_removed_once_its_result_is_written(spark):
+    paths = []
+
+    def step():
+        passing, lasting = written(spark.range(3), "passing"), written(spark.range(4), "lasting", lasting=True)
+        paths.extend(os.path.dirname(df.inputFiles()[0]) for df in (passing, lasting))
+        return passing.union(lasting)
+
+    outside = written(spark.range(2), "outside")
+    assert written_alone(step, "result").count() == 7 and outside.count() == 2
+    exists = [store._jvm_fs(spark, path)[0].exists(store._jvm_fs(spark, path)[1]) for path in paths]
+    assert exists == [False, True]
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(60))
     other, third = text.replace("w", "x"), text.replace("w", "y")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-from yardstar.store import ensure_checkpoint_dir
+from yardstar import store
 
 BLOCK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
@@ -21,18 +22,38 @@ SPACES = b" \t\n\x0b\x0c\r"
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run, under the cluster's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    base = store.ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    return store.claim(f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+# Tables that the running step has written on its way, if they are to be removed.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def written(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to shared storage and read it back: later steps restart
-    from the files when an executor is lost."""
+    from the files when an executor is lost. :func:`written_alone` removes the
+    table with others of its step unless it is ``lasting``."""
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
+    if not lasting and _PASSING.get() is not None:
+        _PASSING.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_alone(step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``step`` returns, then remove the tables that it wrote on its way."""
+    before = _PASSING.set([])
+    try:
+        result = written(step(), name, lasting=True)
+        passed = _PASSING.get()
+    finally:
+        _PASSING.reset(before)
+    for path in passed:
+        store.remove(result.sparkSession, path)
+    return result
+
+
 def open_storage(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a folder, as seen from any executor."""
     uri = re.sub(r"^file:/+", "file:///", uri)

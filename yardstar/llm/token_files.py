@@ -207,7 +207,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
             writer.close()
 
     return written(ordered.mapInArrow(
-        write, "shard int, file string, doc_id long, first long, n_tokens long"), "token-index")
+        write, "shard int, file string, doc_id long, first long, n_tokens long"), "token-index", lasting=True)
 
 
 def _ranges(firsts: list[int], counts: list[int]) -> Iterable[tuple[int, int]]:
