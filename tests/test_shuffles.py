@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from yardstar.plans import incremental
+from yardstar.plans import facts, incremental
 
 
 def plan_of(df):
@@ -18,3 +18,9 @@ def test_steps_of_a_feed_take_one_shuffle(spark):
     assert plan_of(steps).count("Exchange hashpartitioning") == 1
     assert {(r.id, r.what, r._d.day, r._to and r._to.day) for r in steps.collect()} == {
         (1, "late, first company", 1, 3), (1, "last", 3, None), (2, "only", 2, None)}
+
+
+def test_current_rentals_leave_out_what_no_fact_uses(spark, sf001):
+    staged = spark.read.parquet(f"{sf001}/locacoes.parquet")
+    assert "protecoes_extras" in staged.columns
+    assert "protecoes_extras" not in plan_of(facts.rentals_current(staged))

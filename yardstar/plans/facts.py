@@ -35,6 +35,12 @@ RESERVATION_COLS = ["sk_reserva", "sk_tempo_criacao_reserva", "sk_tempo_retirada
 MOVEMENT_COLS = ["sk_movimentacao_patio", "sk_tempo_devolucao", "sk_veiculo", "sk_patio_origem",
                  "sk_patio_destino", "locacao_id_oltp", "quantidade_movimentos"]
 REJECT_COLS = ["fato", "id", "motivo"]
+# What facts take of staged rentals and reservations.
+RENTAL_SOURCE = ["locacao_id", "reserva_id", "cliente_id", "motorista_id", "veiculo_id",
+                 "patio_retirada_id", "patio_devolucao_id", "retirada_real", "devolucao_prevista",
+                 "devolucao_real", "valor_previsto", "valor_final"]
+RESERVATION_SOURCE = ["reserva_id", "cliente_id", "grupo_id", "patio_retirada_id", "criado_em",
+                      "retirada_prevista", "devolucao_prevista", "situacao_reserva", schemas.COMPANY]
 
 OUT_OF_CALENDAR = "data_fora_calendario"
 
@@ -85,19 +91,17 @@ def split(candidates: DataFrame, fato: str, id_col: str) -> tuple[DataFrame, Dat
 def rental_candidates(rentals_current: DataFrame, dims: Dimensions,
                       settings: LoadSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Rental rows with every lookup resolved (or NULL) and the first failure."""
-    r = rentals_current.select(
-        "locacao_id", "reserva_id", "cliente_id", "motorista_id", "veiculo_id",
-        "patio_retirada_id", "patio_devolucao_id", "retirada_real", "devolucao_prevista",
-        "devolucao_real", "valor_previsto", "valor_final")
-    r = (r.withColumn("sk_tempo_retirada", calendar_key(F.col("retirada_real"), settings))
-          .withColumn("sk_tempo_devolucao_prevista", calendar_key(F.col("devolucao_prevista"), settings))
-          .withColumn("sk_tempo_devolucao_real", calendar_key(F.col("devolucao_real"), settings)))
+    r = rentals_current.select(*RENTAL_SOURCE)
     r = _lookup(r, customer_key_by_id(dims.customer), "cliente_id", "cliente_id_oltp",
                 "sk_cliente", "sk_cliente")
     r = _lookup(r, dims.driver, "motorista_id", "motorista_id_oltp", "sk_motorista", "sk_motorista")
     r = _lookup(r, dims.vehicle, "veiculo_id", "veiculo_id_oltp", "sk_veiculo", "sk_veiculo")
     r = _lookup(r, dims.yard, "patio_retirada_id", "patio_id_oltp", "sk_patio", "sk_patio_retirada")
     r = _lookup(r, dims.yard, "patio_devolucao_id", "patio_id_oltp", "sk_patio", "sk_patio_devolucao")
+    # After the lookups, whose shuffles need not carry them.
+    r = (r.withColumn("sk_tempo_retirada", calendar_key(F.col("retirada_real"), settings))
+          .withColumn("sk_tempo_devolucao_prevista", calendar_key(F.col("devolucao_prevista"), settings))
+          .withColumn("sk_tempo_devolucao_real", calendar_key(F.col("devolucao_real"), settings)))
     in_calendar = F.when(F.col("sk_tempo_retirada").isNotNull()
                          & F.col("sk_tempo_devolucao_prevista").isNotNull(), F.lit(1))
     reason = first_failure([(OUT_OF_CALENDAR, in_calendar), ("cliente", F.col("sk_cliente")),
@@ -153,16 +157,14 @@ def class_vehicle(stg_grupos: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
 
 def reservation_candidates(reservations_current: DataFrame, stg_grupos: DataFrame,
                            dims: Dimensions, settings: LoadSettings = DEFAULT_SETTINGS) -> DataFrame:
-    r = reservations_current.select(
-        "reserva_id", "cliente_id", "grupo_id", "patio_retirada_id", "criado_em",
-        "retirada_prevista", "devolucao_prevista", "situacao_reserva", schemas.COMPANY)
-    r = (r.withColumn("sk_tempo_criacao_reserva", calendar_key(F.col("criado_em"), settings))
-          .withColumn("sk_tempo_retirada_prevista", calendar_key(F.col("retirada_prevista"), settings))
-          .withColumn("sk_tempo_devolucao_prevista", calendar_key(F.col("devolucao_prevista"), settings)))
+    r = reservations_current.select(*RESERVATION_SOURCE)
     r = _lookup(r, customer_key_by_id(dims.customer), "cliente_id", "cliente_id_oltp",
                 "sk_cliente", "sk_cliente")
     r = _lookup(r, dims.yard, "patio_retirada_id", "patio_id_oltp", "sk_patio", "sk_patio_retirada")
     r = r.join(class_vehicle(stg_grupos, dims.vehicle), ["grupo_id", schemas.COMPANY], "left")
+    r = (r.withColumn("sk_tempo_criacao_reserva", calendar_key(F.col("criado_em"), settings))
+          .withColumn("sk_tempo_retirada_prevista", calendar_key(F.col("retirada_prevista"), settings))
+          .withColumn("sk_tempo_devolucao_prevista", calendar_key(F.col("devolucao_prevista"), settings)))
     in_calendar = F.when(F.col("sk_tempo_criacao_reserva").isNotNull()
                          & F.col("sk_tempo_retirada_prevista").isNotNull()
                          & F.col("sk_tempo_devolucao_prevista").isNotNull(), F.lit(1))
@@ -228,11 +230,11 @@ def resolved_movements(rentals: DataFrame) -> DataFrame:
 
 
 def rentals_current(stg_locacoes: DataFrame) -> DataFrame:
-    return current_rows(stg_locacoes, "locacao_id")
+    return current_rows(stg_locacoes, "locacao_id", RENTAL_SOURCE)
 
 
 def reservations_current(stg_reservas: DataFrame) -> DataFrame:
-    return current_rows(stg_reservas, "reserva_id")
+    return current_rows(stg_reservas, "reserva_id", RESERVATION_SOURCE)
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------

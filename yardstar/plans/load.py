@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from yardstar import schemas, store
 from yardstar.config import DEFAULT_SETTINGS
-from yardstar.operators.snapshot import current_rows
 from yardstar.plans import reports as rep
 from yardstar.plans.staging import stage_all
 from yardstar.plans.star import DIM_TABLES, FACT_TABLES, StarBuild
@@ -55,11 +54,11 @@ def _candidate_counts(wh: Warehouse, facts: dict[str, DataFrame]) -> dict[str, i
 
 
 def _dimension_rejects(b: StarBuild) -> DataFrame:
-    drivers = current_rows(b.staged("motoristas"), "motorista_id").select(
+    drivers = b.staged("motoristas").select("motorista_id").distinct().select(
         F.lit("Dim_Motorista").alias("tabela"), F.col("motorista_id").alias("id"),
         F.lit("cliente").alias("motivo"))
     drivers = drivers.join(b.driver.select(F.col("motorista_id_oltp").alias("id")), "id", "left_anti")
-    vehicles = current_rows(b.staged("veiculos"), "veiculo_id").select(
+    vehicles = b.staged("veiculos").select("veiculo_id").distinct().select(
         F.lit("Dim_Veiculo").alias("tabela"), F.col("veiculo_id").alias("id"),
         F.lit("grupo").alias("motivo"))
     vehicles = vehicles.join(b.vehicle.select(F.col("veiculo_id_oltp").alias("id")), "id",
