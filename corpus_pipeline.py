@@ -28,12 +28,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, that with the smallest doc_id."""
     rows = written(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
-    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
     doc_id = F.col("document.doc_id")
-    first = (rows.select("row", doc_id.isNull().alias("missing"), doc_id.alias("id"))
-             .join(groups.select(F.col("doc_id").alias("member"), "component_id"), F.col("row") == F.col("member"))
-             .groupBy("component_id").agg(F.min(F.struct("missing", "id", "row")).alias("least"))
-             .select(F.col("least.row").alias("first")))
+
+    def first_rows() -> DataFrame:
+        groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
+        return (rows.select("row", doc_id.isNull().alias("missing"), doc_id.alias("id"))
+                .join(groups.select(F.col("doc_id").alias("member"), "component_id"), F.col("row") == F.col("member"))
+                .groupBy("component_id").agg(F.min(F.struct("missing", "id", "row")).alias("least"))
+                .select(F.col("least.row").alias("first")))
+
+    first = written_alone(first_rows, "first-rows")
     return rows.join(first, F.col("row") == F.col("first"), "left_semi").select("document.*")
 
 

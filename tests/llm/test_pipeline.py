@@ -50,6 +50,15 @@ def test_tables_of_a_step_are_removed_once_its_result_is_written(spark):
     assert exists == [False, True]
 
 
+def test_near_duplicates_leave_no_signatures_on_storage(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * 30) for i in range(20)], "doc_id long, text string")
+    base = os.path.dirname(shared_folder(spark, "test-near-duplicates"))
+    tables = lambda: {os.path.basename(path).rsplit("-", 1)[0] for path in set(store.children(spark, base)) - before}
+    before = set(store.children(spark, base))
+    assert corpus_pipeline.remove_near_duplicates(spark, docs, "").count() == 20
+    assert tables() == {"rows", "first-rows"}
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(60))
     other, third = text.replace("w", "x"), text.replace("w", "y")

@@ -42,13 +42,14 @@ def written(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
 
 
 def written_alone(step: Callable[[], DataFrame], name: str) -> DataFrame:
-    """Write what ``step`` returns, then remove the tables that it wrote on its way."""
+    """Write what ``step`` returns, then remove the tables that it wrote on its way.
+    Within another such step, what it returns is a table on the way of that one."""
     before = _PASSING.set([])
     try:
-        result = written(step(), name, lasting=True)
-        passed = _PASSING.get()
+        result, passed = step(), _PASSING.get()
     finally:
         _PASSING.reset(before)
+    result = written(result, name)
     for path in passed:
         store.remove(result.sparkSession, path)
     return result
