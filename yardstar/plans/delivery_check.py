@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardstar import schemas
+from yardstar import schemas, store
 from yardstar.operators.merge import null_safe
 from yardstar.plans.staging import snapshot
+from yardstar.warehouse import run_together
 
 C = schemas.COMPANY
 
@@ -22,14 +23,21 @@ def _present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in cols))
 
 
-def _versions(staged: DataFrame, delivery: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Staged rows that the delivery leaves alone, those it sends again, and what these
-    and its new ones become."""
+REST, OLD, NEW = range(3)
+
+
+def _versions(staged: DataFrame, delivery: DataFrame, table: str) -> DataFrame:
+    """What the checks read of staged rows that the delivery leaves alone (``state`` REST),
+    of those it sends again (OLD), and of what these and its new ones become (NEW)."""
     ids = [schemas.key_of(table), C]
-    sent = delivery.select(*ids).distinct()
-    known = null_safe(staged, sent, ids)
-    old = staged.join(sent, known, "left_semi")
-    return staged.join(sent, known, "left_anti"), old, snapshot(old.unionByName(delivery), table)
+    columns = dict.fromkeys([*ids, schemas.EXTRACTED, *(c for rule in schemas.UNIQUE_RULES.get(table, []) for c in rule),
+                             *(col for child, col, _ in schemas.FOREIGN_KEYS if child == table)])
+    staged, delivery = staged.select(*columns), delivery.select(*columns)
+    sent = delivery.select(*ids).distinct().withColumn("sent", F.lit(True))
+    staged = staged.join(sent, null_safe(staged, sent, ids), "left").select(
+        *(staged[c] for c in columns), F.when(F.col("sent"), OLD).otherwise(REST).alias("state"))
+    old = staged.filter(F.col("state") == OLD).drop("state")
+    return staged.unionByName(snapshot(old.unionByName(delivery), table).withColumn("state", F.lit(NEW)))
 
 
 def _key_changes(staged: DataFrame, old: DataFrame, new: DataFrame, table: str, rule: list[str]) -> DataFrame:
@@ -71,12 +79,28 @@ def _reference_changes(child: tuple[DataFrame, DataFrame, DataFrame], table: str
 def delivery_violations(staged: dict[str, DataFrame], delivery: dict[str, DataFrame]) -> DataFrame:
     """Key and reference violations that differ without and with a delivery.
 
-    Takes the staged snapshot and the delivered rows of each feed, and writes nothing.
+    Takes the staged snapshot and the delivered rows of each feed, and changes neither.
     ``antes`` and ``depois`` are the holders of a repeated key value, or 1 for a missing
-    reference, and 0 where there is no violation."""
-    versions = {t: _versions(staged[t], delivery[t], t) for t in staged}
-    parts = [_key_changes(staged[t], *versions[t][1:], t, rule)
+    reference, and 0 where there is no violation. Each rule is a job of its own over versions
+    stored once: in one plan, every task would report on the steps of all rules."""
+    spark = next(iter(staged.values())).sparkSession
+    folder = store.new_folder(store.ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir")))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    marked = run_together({t: (lambda t=t: stored(_versions(staged[t], delivery[t], t), f"versions/{t}"))
+                           for t in staged})
+    state = lambda t, *states: marked[t].filter(F.col("state").isin(*states))
+    known = {t: state(t, REST, OLD) for t in marked}
+    versions = {t: tuple(state(t, s) for s in (REST, OLD, NEW)) for t in marked}
+    parts = [_key_changes(known[t], *versions[t][1:], t, rule)
              for t, rules in schemas.UNIQUE_RULES.items() for rule in rules]
-    parts += [_reference_changes(versions[child], child, col, staged[parent], delivery[parent], parent)
+    parts += [_reference_changes(versions[child], child, col, known[parent], versions[parent][2], parent)
               for child, col, parent in schemas.FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts).filter("antes <> depois")
+    schema = reduce(DataFrame.unionByName, parts).schema
+    changed = lambda df: df.filter("antes <> depois").select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    run_together({i: (lambda i=i, df=df: stored(changed(df), f"violations/{i}")) for i, df in enumerate(parts)})
+    store.remove(spark, f"{folder}/versions")
+    return spark.read.schema(schema).parquet(*(f"{folder}/violations/{i}" for i in range(len(parts))))
